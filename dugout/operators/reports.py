@@ -152,7 +152,8 @@ def weekend_splits(raw_games: DataFrame, team_id: int) -> DataFrame:
 def cumulative_run_diff(raw_games: DataFrame, team_id: int) -> DataFrame:
     """Running run differential of a team within each season, game by game."""
     v = one_team_views(raw_games, team_id)
-    w = (Window.partitionBy("season").orderBy("game_date", "game_pk")
+    # Copies of one game follow each other, the earlier load first.
+    w = (Window.partitionBy("season").orderBy("game_date", "game_pk", "loaded_at")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return v.select(
         F.lit(team_id).cast("bigint").alias("team_id"), "season", "game_pk", "game_date",
@@ -196,7 +197,7 @@ def _streak_lengths(df: DataFrame, part_cols, order_cols, flag_col: str, out: st
     df = df.withColumn(f"_grp_{out}", breaks)
     w2 = Window.partitionBy(*part_cols, f"_grp_{out}").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.when(F.col(flag_col), F.sum(F.lit(1)).over(w2)).otherwise(0))
+    return df.withColumn(out, F.when(F.col(flag_col), F.sum(F.col(flag_col).cast("int")).over(w2)).otherwise(0))
 
 
 def team_win_streaks(raw_games: DataFrame) -> DataFrame:
