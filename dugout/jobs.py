@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.operators import audit, history, marts, quality, reports, staging, star
 from dugout.operators.ingest import IngestParams
 from dugout.sources import landing
+from dugout.session import apply_session_conf
 from dugout.sources.tables import read_table
 
 TEAM_ID = 116
@@ -34,6 +35,8 @@ LANDING_RANGE = ("2026-07-01", "2026-08-15")
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    # Jobs rely on UTC and ANSI semantics whatever session they are given.
+    apply_session_conf(spark)
     return read_table(spark, root, name)
 
 
@@ -372,3 +375,61 @@ def missing_boxscores(spark, root):
     from dugout.operators import ingest
     batch = ingest.batch_entries(scan_schedule(spark, root), _t(spark, root, "raw_games"), ingest_params())
     return ingest.missing_boxscores(batch, _t(spark, root, "boxscore_files"))
+
+
+# ---------------------------------------------------------------------- ingest
+# An ingest job works on a copy: the given raw tables are adopted into a new
+# warehouse folder (partitioned by game bucket) below the shared folder, the
+# run loads into it, and the job returns the table it was asked for.
+
+RAW_TABLES = ("raw_games", "raw_batting", "raw_pitching")
+
+
+def ingest_into_copy(spark, root, lookback_days: int = 0, existing_tables: bool = True):
+    """Run one ingest over a copy of the given raw tables; returns (warehouse, report)."""
+    from dugout.plans.ingest_run import adopt_tables, run_ingest
+    from dugout.session import new_run_dir
+    run = new_run_dir(spark, "ingest")
+    warehouse = f"{run}/warehouse"
+    if existing_tables:
+        adopt_tables(spark, warehouse, {t: _t(spark, root, t) for t in RAW_TABLES})
+    report = run_ingest(spark, warehouse, _t(spark, root, "schedule_files"), _t(spark, root, "boxscore_files"),
+                        ingest_params(lookback_days), run_dir=f"{run}/run")
+    return warehouse, report
+
+
+def _warehouse_table(spark, warehouse, table):
+    from dugout.plans.ingest_run import read_raw
+    from dugout.schemas import TABLE_SCHEMAS
+    df = read_raw(spark, warehouse, table)
+    return df if df is not None else spark.createDataFrame([], TABLE_SCHEMAS[table])
+
+
+def incremental_ingest(spark, root):
+    warehouse, _ = ingest_into_copy(spark, root)
+    return _warehouse_table(spark, warehouse, "raw_games")
+
+
+def replace_by_key(spark, root):
+    warehouse, _ = ingest_into_copy(spark, root)
+    return _warehouse_table(spark, warehouse, "raw_batting")
+
+
+def replace_pitching_lines(spark, root):
+    warehouse, _ = ingest_into_copy(spark, root)
+    return _warehouse_table(spark, warehouse, "raw_pitching")
+
+
+def lookback_reingest(spark, root):
+    warehouse, _ = ingest_into_copy(spark, root, lookback_days=3)
+    return _warehouse_table(spark, warehouse, "raw_games")
+
+
+def create_or_append(spark, root):
+    warehouse, _ = ingest_into_copy(spark, root, existing_tables=False)
+    return _warehouse_table(spark, warehouse, "raw_games")
+
+
+def load_audit(spark, root):
+    _, report = ingest_into_copy(spark, root)
+    return report
