@@ -433,3 +433,49 @@ def create_or_append(spark, root):
 def load_audit(spark, root):
     _, report = ingest_into_copy(spark, root)
     return report
+
+
+# ------------------------------------------------------------------ warehouse
+
+def _raw_inputs(spark, root) -> dict:
+    return {t: _t(spark, root, t) for t in ("raw_games", "raw_batting", "raw_pitching", "player_versions")}
+
+
+def quality_report(spark, root):
+    from dugout.plans import warehouse
+    return warehouse.quality_report(_raw_inputs(spark, root), RUN_TS, TEAM_ID)
+
+
+def build_warehouse(spark, root):
+    """Rebuild every model into a new warehouse folder; returns the model statuses.
+
+    The check report is written beside the models as ``_checks_report``.
+    """
+    from dugout.plans import warehouse
+    from dugout.session import new_run_dir
+    out = new_run_dir(spark, "warehouse")
+    result = warehouse.build_warehouse(spark, _raw_inputs(spark, root), out, RUN_TS, TEAM_ID,
+                                       run_label=RUN_TS.strftime("%Y%m%dT%H%M%S"))
+    result.checks.write.mode("errorifexists").parquet(f"{out}/_checks_report")
+    result.models.write.mode("errorifexists").parquet(f"{out}/_models_report")
+    return spark.read.parquet(f"{out}/_models_report")
+
+
+# ------------------------------------------------------------------ streaming
+
+def stream_team_record(spark, root):
+    """Standings from a stream over the raw games table, stopped and restarted.
+
+    The first run processes what is there; the restart from the same
+    checkpoint finds nothing new and leaves the standings unchanged.
+    """
+    from dugout.session import new_run_dir
+    from dugout.sources.tables import table_path
+    from dugout.streaming.team_record_stream import current_standings, start_team_record_stream
+    _t(spark, root, "raw_games")
+    run = new_run_dir(spark, "standings-stream")
+    source = table_path(spark, root, "raw_games")
+    for _ in range(2):
+        q = start_team_record_stream(spark, source, f"{run}/updates", f"{run}/checkpoint")
+        q.awaitTermination()
+    return current_standings(spark, f"{run}/updates")
