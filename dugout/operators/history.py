@@ -54,12 +54,20 @@ def player_snapshot(history: DataFrame, current: DataFrame, run_ts: datetime) ->
     current_team_id, position).  Team and position are compared NULL-safely;
     name changes alone are not tracked.  Closed versions pass through
     untouched.  A change for a player whose open version does not start
-    before ``run_ts`` fails the job.
+    before ``run_ts`` fails the job.  Only the open versions and the current
+    rows are joined; both are keyed by player, so the join fans out nowhere.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     current = current.where(F.col("player_id").isNotNull())
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_v = history.where(F.col("valid_to").isNull())
+    # The open version compared is the latest one; in a broken history with
+    # several open versions the others pass through untouched (and remain
+    # visible to history_integrity).
+    latest_open = F.max(F.when(F.col("valid_to").isNull(), F.col("valid_from"))).over(
+        Window.partitionBy("player_id"))
+    flagged = history.withColumn("_is_open", F.col("valid_to").isNull()
+                                 & (F.col("valid_from") == latest_open))
+    closed = flagged.where(~F.col("_is_open")).drop("_is_open")
+    open_v = flagged.where(F.col("_is_open")).drop("_is_open")
     o, c = open_v.alias("o"), current.alias("c")
     joined = o.join(c, F.col("o.player_id") == F.col("c.player_id"), "full_outer")
     is_new = F.col("o.player_id").isNull()

@@ -9,7 +9,9 @@ r AS (
                      position ASC NULLS LAST, player_name ASC NULLS LAST) AS rn
   FROM a WHERE player_id IS NOT NULL),
 cur AS (SELECT player_id, player_name, team_id AS current_team_id, position FROM r WHERE rn = 1),
-op AS (SELECT * FROM player_versions WHERE valid_to IS NULL),
+lo AS (SELECT player_id, max(valid_from) AS lf FROM player_versions WHERE valid_to IS NULL GROUP BY player_id),
+op AS (SELECT v.* FROM player_versions v JOIN lo ON v.player_id IS NOT DISTINCT FROM lo.player_id
+       AND v.valid_from = lo.lf WHERE v.valid_to IS NULL),
 j AS (
   SELECT op.player_id AS o_id, op.player_name AS o_name, op.current_team_id AS o_team, op.position AS o_pos,
          op.valid_from AS o_from, cur.player_id AS c_id, cur.player_name AS c_name,
@@ -19,8 +21,9 @@ j AS (
            AND (op.current_team_id IS DISTINCT FROM cur.current_team_id
                 OR op.position IS DISTINCT FROM cur.position) AS changed
   FROM op FULL OUTER JOIN cur ON op.player_id = cur.player_id)
-SELECT player_id, player_name, current_team_id, position, valid_from, valid_to
-FROM player_versions WHERE valid_to IS NOT NULL
+SELECT v.player_id, v.player_name, v.current_team_id, v.position, v.valid_from, v.valid_to
+FROM player_versions v LEFT JOIN lo ON v.player_id IS NOT DISTINCT FROM lo.player_id
+WHERE v.valid_to IS NOT NULL OR v.valid_from <> lo.lf
 UNION ALL
 SELECT o_id, o_name, o_team, o_pos, o_from,
        CASE WHEN changed THEN TIMESTAMP '2026-10-01 12:00:00' END
