@@ -98,7 +98,11 @@ def missing_boxscores(batch: DataFrame, boxscore_files: DataFrame) -> DataFrame:
 
 def batch_lines(batch: DataFrame, boxscore_files: DataFrame, params: IngestParams) -> tuple[DataFrame, DataFrame]:
     """Batting and pitching lines of the batch games, dated from their entries."""
-    chosen = batch_boxscores(batch, boxscore_files)
+    return lines_from_chosen(batch_boxscores(batch, boxscore_files), batch, params)
+
+
+def lines_from_chosen(chosen: DataFrame, batch: DataFrame, params: IngestParams) -> tuple[DataFrame, DataFrame]:
+    """Lines from already chosen box scores (one per batch game)."""
     dates = batch.select("game_pk", "official_date")
     ts = run_timestamp(params.run_ts)
     bat = (landing.batting_lines(chosen).join(dates, "game_pk")
