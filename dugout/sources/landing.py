@@ -22,6 +22,32 @@ from dugout.schemas import (
 OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 
 
+def read_landed_schedules(spark, landing_dir: str) -> DataFrame:
+    """Landed schedule files (one JSON body per file) as (path, fetched_at, body).
+
+    ``fetched_at`` is the file's modification time.  Files are read whole
+    and nothing is parsed yet, so unusable bodies can still be quarantined.
+    """
+    raw = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+           .load(landing_dir))
+    return raw.select(F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_modification_time").alias("fetched_at"),
+                      F.col("value").alias("body"))
+
+
+def read_landed_boxscores(spark, landing_dir: str) -> DataFrame:
+    """Landed box-score files stored as ``<dir>/game_pk=<id>/<fetch>.json``.
+
+    The game id comes from the folder name (partition discovery), never
+    from the body, so a body that names another game cannot be misfiled.
+    """
+    raw = (spark.read.format("text").option("wholetext", True).option("basePath", landing_dir)
+           .load(landing_dir))
+    return raw.select(F.col("_metadata.file_path").alias("path"), F.col("game_pk").cast("bigint").alias("game_pk"),
+                      F.col("_metadata.file_modification_time").alias("fetched_at"),
+                      F.col("value").alias("body"))
+
+
 def body_reason(body="body"):
     """NULL for a usable body, else 'unparseable' or 'error_envelope'."""
     b = F.col(body) if isinstance(body, str) else body
