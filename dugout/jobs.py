@@ -165,8 +165,27 @@ def batting_totals(spark, root):
     return marts.batting_totals(marts.filter_team(_t(spark, root, "raw_batting"), TEAM_ID))
 
 
+def publish_with_checks(spark, df: DataFrame, model: str, player_versions: DataFrame) -> DataFrame:
+    """Write a mart as a table, run its declared checks, and return the table.
+
+    The check counts are written beside the table as ``_checks``; a failing
+    check is reported there, not raised, so the published mart stays usable.
+    """
+    from functools import reduce
+    from dugout.session import new_run_dir
+    out = new_run_dir(spark, model)
+    df.write.mode("errorifexists").parquet(f"{out}/{model}")
+    published = spark.read.parquet(f"{out}/{model}")
+    models = {model: published, "dim_player": player_versions.select("player_id")}
+    checks = reduce(DataFrame.unionByName, quality.model_check_failures(models, model))
+    checks.write.mode("errorifexists").parquet(f"{out}/_checks")
+    return published
+
+
 def mart_batting_season(spark, root):
-    return marts.mart_batting_season(_t(spark, root, "raw_batting"), _t(spark, root, "player_versions"), TEAM_ID)
+    pv = _t(spark, root, "player_versions")
+    mart = marts.mart_batting_season(_t(spark, root, "raw_batting"), pv, TEAM_ID)
+    return publish_with_checks(spark, mart, "mart_batting_season", pv)
 
 
 def pitching_totals(spark, root):
@@ -174,8 +193,9 @@ def pitching_totals(spark, root):
 
 
 def mart_pitching_season(spark, root):
-    return marts.mart_pitching_season(_t(spark, root, "raw_pitching"), _t(spark, root, "player_versions"),
-                                      TEAM_ID)
+    pv = _t(spark, root, "player_versions")
+    mart = marts.mart_pitching_season(_t(spark, root, "raw_pitching"), pv, TEAM_ID)
+    return publish_with_checks(spark, mart, "mart_pitching_season", pv)
 
 
 def batting_by_team_season(spark, root):

@@ -10,8 +10,9 @@ from __future__ import annotations
 import pytest
 
 from dugout import jobs
+from dugout.operators import marts
 
-ROW_JOBS = ["mart_batting_season", "mart_pitching_season", "batting_by_team_season", "standings_by_season",
+ROW_JOBS = ["batting_totals", "pitching_totals", "batting_by_team_season", "standings_by_season",
             "stg_player_current", "join_current_player", "score_reconciliation", "rolling_ops",
             "hitting_streaks", "batting_lines", "scan_schedule", "daily_snapshot_replay", "team_win_streaks",
             "landing_vs_raw_diff", "duplicate_game_loads", "player_career_totals", "league_season_totals"]
@@ -29,7 +30,9 @@ def test_no_python_and_no_single_partition_exchange(spark, data_dir, name):
 
 
 def test_team_mart_prunes_columns_and_pushes_the_team_filter(spark, data_dir):
-    plan = _plan(jobs.mart_batting_season(spark, str(data_dir / "sf0.001")))
+    root = str(data_dir / "sf0.001")
+    mart = marts.mart_batting_season(jobs._t(spark, root, "raw_batting"), jobs._t(spark, root, "player_versions"), 116)
+    plan = _plan(mart)
     scan = [line for line in plan.splitlines() if "raw_batting" in line and "FileScan" in line][0]
     assert "EqualTo(team_id,116)" in scan
     for unused in ("doubles", "caughtStealing", "leftOnBase", "player_name", "loaded_at"):

@@ -61,3 +61,14 @@ def test_quality_report_counts_failures(spark):
     assert rep[("mart_batting_season", "not_null", "player_id")] == 1
     assert rep[("fact_batting", "relationships", "player_id")] == 0
     assert len(quality.DECLARED_CHECKS) == 36
+
+
+def test_mart_job_publishes_table_and_check_counts(spark, data_dir):
+    from pathlib import Path
+    from dugout import jobs
+    mart = jobs.mart_batting_season(spark, str(data_dir / "sf0.001"))
+    folder = Path(mart.inputFiles()[0].replace("file:", "")).parent
+    checks = spark.read.parquet(str(folder.parent / "_checks"))
+    got = sorted((r.check_type, r.failures) for r in checks.collect())
+    assert got == [("not_null", 0), ("relationships", 0), ("unique", 0)]
+    assert mart.count() == 44
