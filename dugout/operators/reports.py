@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.functions.running import running_by_day
 from dugout.functions.expressions import (
     date_key, exact_rate, is_weekend, obp_slg_ops, parse_int32, parse_iso_date, preference_key,
 )
@@ -150,30 +151,32 @@ def weekend_splits(raw_games: DataFrame, team_id: int) -> DataFrame:
 
 
 def cumulative_run_diff(raw_games: DataFrame, team_id: int) -> DataFrame:
-    """Running run differential of a team within each season, game by game."""
-    v = one_team_views(raw_games, team_id)
-    # Copies of one game follow each other, the earlier load first.
-    w = (Window.partitionBy("season").orderBy("game_date", "game_pk", "loaded_at")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return v.select(
-        F.lit(team_id).cast("bigint").alias("team_id"), "season", "game_pk", "game_date",
-        F.col("run_diff").cast("int").alias("run_diff"),
-        F.sum(F.col("run_diff").cast("bigint")).over(w).alias("cum_run_diff"))
+    """Running run differential of a team within each season, game by game.
+
+    Copies of one game follow each other, the earlier load first.  The
+    running sum is computed per day and across days (see
+    ``functions.running``), so a team's season never sits in one task.
+    """
+    v = one_team_views(raw_games, team_id).withColumn("run_diff", F.col("run_diff").cast("bigint"))
+    run = running_by_day(v, ["season"], "game_date", ["game_pk", "loaded_at"],
+                         {"cum_run_diff": F.col("run_diff")})
+    return run.select(F.lit(team_id).cast("bigint").alias("team_id"), "season", "game_pk", "game_date",
+                      F.col("run_diff").cast("int").alias("run_diff"), "cum_run_diff")
 
 
 def game_log(raw_games: DataFrame, team_id: int) -> DataFrame:
-    """A team's game log: date, opponent, W or L and the score with its runs first."""
+    """A team's game log: date, opponent, W or L and the score with its runs first.
+
+    ``row_no`` is the position by date, then game (copies of one game in
+    load order), numbered per day and across days.
+    """
     v = one_team_views(raw_games, team_id)
-    w = Window.orderBy("game_date", "game_pk", "loaded_at")
-    return v.select(
-        F.row_number().over(w).alias("row_no"), "game_pk", "game_date", "opponent",
-        F.when(F.col("won"), F.lit("W")).otherwise(F.lit("L")).alias("result"),
-        F.concat_ws("-", F.col("team_runs").cast("string"), F.col("opponent_runs").cast("string"))
-         .alias("score_raw"),
-        "team_runs", "opponent_runs",
-    ).select("row_no", "game_pk", "game_date", "opponent", "result",
-             F.when(F.col("team_runs").isNotNull() & F.col("opponent_runs").isNotNull(),
-                    F.col("score_raw")).alias("score"))
+    v = running_by_day(v, [], "game_date", ["game_pk", "loaded_at"], {}, pos_col="row_no")
+    score = F.when(F.col("team_runs").isNotNull() & F.col("opponent_runs").isNotNull(),
+                   F.concat_ws("-", F.col("team_runs").cast("string"), F.col("opponent_runs").cast("string")))
+    return v.select(F.col("row_no").cast("int").alias("row_no"), "game_pk", "game_date", "opponent",
+                    F.when(F.col("won"), F.lit("W")).otherwise(F.lit("L")).alias("result"),
+                    score.alias("score"))
 
 
 def latest_copy_per_game(raw_games: DataFrame) -> DataFrame:
@@ -189,40 +192,48 @@ def latest_copy_per_game(raw_games: DataFrame) -> DataFrame:
     return best.select("game_pk", *[F.col(f"b.{c}").alias(c) for c in cols], F.col("b.loaded_at").alias("loaded_at"))
 
 
-def _streak_lengths(df: DataFrame, part_cols, order_cols, flag_col: str, out: str) -> DataFrame:
-    """Length of the run of consecutive True flags ending at each row."""
-    w = Window.partitionBy(*part_cols).orderBy(*order_cols)
-    breaks = F.sum(F.when(F.col(flag_col), 0).otherwise(1)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn(f"_grp_{out}", breaks)
-    w2 = Window.partitionBy(*part_cols, f"_grp_{out}").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.when(F.col(flag_col), F.sum(F.col(flag_col).cast("int")).over(w2)).otherwise(0))
-
-
 def team_win_streaks(raw_games: DataFrame) -> DataFrame:
     """Longest winning and losing streak of every team in every season.
 
     Copies of a game count once (the latest load).  Ties and NULL scores end
-    both kinds of streak.
+    both kinds of streak.  Every game that is not a win starts a new
+    win-group (a running count of non-wins); the wins of a group form one
+    streak, and likewise for losses.
     """
     v = team_views(latest_copy_per_game(raw_games))
-    v = _streak_lengths(v, ["team_id", "season"], ["game_date", "game_pk"], "won", "win_run")
-    v = _streak_lengths(v, ["team_id", "season"], ["game_date", "game_pk"], "lost", "loss_run")
-    return (v.groupBy("team_id", "season")
-            .agg(F.max("win_run").cast("int").alias("longest_win_streak"),
-                 F.max("loss_run").cast("int").alias("longest_loss_streak")))
+    v = running_by_day(v, ["team_id", "season"], "game_date", ["game_pk"],
+                       {"win_grp": F.when(F.col("won"), 0).otherwise(1),
+                        "loss_grp": F.when(F.col("lost"), 0).otherwise(1)})
+    def longest(flag: str, grp: str, name: str) -> DataFrame:
+        per_group = (v.groupBy("team_id", "season", grp)
+                     .agg(F.sum(F.col(flag).cast("int")).alias("n")))
+        return per_group.groupBy("team_id", "season").agg(F.max("n").cast("int").alias(name))
+    wins = longest("won", "win_grp", "longest_win_streak")
+    losses = longest("lost", "loss_grp", "longest_loss_streak").withColumnRenamed("team_id", "l_team") \
+        .withColumnRenamed("season", "l_season")
+    both = wins.join(losses, F.col("team_id").eqNullSafe(F.col("l_team"))
+                     & F.col("season").eqNullSafe(F.col("l_season")))
+    return both.select("team_id", "season", "longest_win_streak", "longest_loss_streak")
 
 
 def rolling_win_pct(raw_games: DataFrame, team_id: int, window_games: int = 10) -> DataFrame:
-    """A team's win percentage over its last ``window_games`` games of the season."""
+    """A team's win percentage over its last ``window_games`` games of the season.
+
+    Positions and running wins come from ``running_by_day``; the wins of the
+    last n games are the running wins minus those n games earlier, found by
+    an equi-join on (season, position - n).
+    """
     v = one_team_views(latest_copy_per_game(raw_games), team_id)
-    w = (Window.partitionBy("season").orderBy("game_date", "game_pk")
-         .rowsBetween(1 - window_games, Window.currentRow))
-    v = v.select("season", "game_pk", "game_date",
-                 F.count(F.lit(1)).over(w).cast("int").alias("games_in_window"),
-                 F.sum(F.col("won").cast("int")).over(w).cast("int").alias("wins_in_window"))
-    return v.withColumn("win_pct", exact_rate(F.col("wins_in_window"), F.col("games_in_window"), 3))
+    run = running_by_day(v, ["season"], "game_date", ["game_pk"], {"cum_wins": F.col("won").cast("int")})
+    run = run.select("season", "game_pk", "game_date", "pos", "cum_wins")
+    earlier = run.select(F.col("season").alias("e_season"), (F.col("pos") + window_games).alias("e_pos"),
+                         F.col("cum_wins").alias("e_wins"))
+    j = run.join(earlier, F.col("season").eqNullSafe(F.col("e_season")) & (F.col("pos") == F.col("e_pos")), "left")
+    games = F.least(F.col("pos"), F.lit(window_games)).cast("int")
+    wins = (F.col("cum_wins") - F.coalesce(F.col("e_wins"), F.lit(0))).cast("int")
+    return j.select("season", "game_pk", "game_date", games.alias("games_in_window"),
+                    wins.alias("wins_in_window"),
+                    exact_rate(wins, games, 3).alias("win_pct"))
 
 
 def runs_per_game(raw_batting: DataFrame, team_id: int) -> DataFrame:
