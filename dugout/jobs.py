@@ -98,7 +98,6 @@ def join_fact_date(spark, root):
 
 
 def innings_to_outs(spark, root):
-    from pyspark.sql import functions as F
     from dugout.functions.expressions import innings_to_outs as to_outs, parse_innings
     p = _t(spark, root, "raw_pitching")
     ip = parse_innings("inningsPitched")

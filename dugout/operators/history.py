@@ -9,7 +9,7 @@ cover the half-open interval ``[valid_from, valid_to)``.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

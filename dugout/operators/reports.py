@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.running import running_by_day
 from dugout.functions.expressions import (
-    date_key, exact_rate, is_weekend, obp_slg_ops, parse_int32, parse_iso_date, preference_key,
+    date_key, exact_rate, is_weekend, obp_slg_ops, parse_int32, parse_iso_date,
 )
 from dugout.operators.marts import (
     batting_by_team_season, mart_batting_season, mart_pitching_season, BATTING_SUMS,

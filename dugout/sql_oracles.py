@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for queries whose result SQL can state.
 
 Each ``<query>.sql`` file lives beside the module that implements the query
 and reads the stored tables under their own names (raw_games, raw_batting,

@@ -1,4 +1,4 @@
-"""Brute-force reference for the landing-zone and ingest queries.
+"""Brute-force results for the landing-zone and ingest queries.
 
 Plain Python over the stored rows (json module, dicts and sorting), written
 independently of the Spark code so the two can be compared row for row.

@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from dugout.session import build_session  # noqa: E402
+from dugout.session import build_session
 
 
 @pytest.fixture(scope="session")

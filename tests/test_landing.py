@@ -1,11 +1,11 @@
-"""Landing-zone and ingest queries against the brute-force reference."""
+"""Landing-zone and ingest queries against brute-force results."""
 
 from __future__ import annotations
 
 import pytest
 
 from dugout import jobs
-from tests import landing_reference as ref
+from tests import brute_force as ref
 from tests.compare import canon_rows, spark_rows
 
 FOLDERS = ["sf0.001", "odd"]
@@ -13,9 +13,9 @@ FOLDERS = ["sf0.001", "odd"]
 
 def assert_same(df, expected):
     got, want = canon_rows(spark_rows(df)), canon_rows(expected)
-    assert got == want, (f"spark {sum(got.values())} rows, reference {sum(want.values())}\n"
+    assert got == want, (f"spark {sum(got.values())} rows, brute force {sum(want.values())}\n"
                          f"only spark: {list((got - want).elements())[:3]}\n"
-                         f"only reference: {list((want - got).elements())[:3]}")
+                         f"only brute force: {list((want - got).elements())[:3]}")
 
 
 @pytest.fixture(params=FOLDERS)

@@ -11,7 +11,7 @@ import pytest
 from dugout import jobs
 from dugout.schemas import BOXSCORE_FILES
 from dugout.sources import landing
-from tests import landing_reference as ref
+from tests import brute_force as ref
 from tests.test_landing import assert_same
 
 REV = ["atBats", "runs", "hits", "doubles", "triples", "homeRuns", "rbi", "baseOnBalls", "strikeOuts", "totalBases"]

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what that SQL returns.
+"""Every job with expected-result SQL returns exactly what that SQL returns.
 
 Run on the small table folder and on the odd folder (nulls, repeated rows
 and repeated keys).
@@ -17,7 +17,7 @@ ORACLES = all_oracle_sql()
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_expected_sql(spark, data_dir, folder, name):
     root = str(data_dir / folder)
     df = getattr(jobs, name)(spark, root)
     problem = diff(df, root, ORACLES[name])
