@@ -4,9 +4,9 @@ The models form a fixed graph: staging reads the raw tables; the star schema
 and the player history read staging; the marts read the facts and the player
 dimension.  ``build_warehouse`` walks the graph once.  A model is built only
 if every model it reads was built and passed all of its checks; otherwise it
-is skipped and its previously published version stays in place.  Staging
-models are published as temporary views, the others as Parquet tables, and
-the new player history goes to a new folder so the previous one is kept.
+is skipped and its previously published version stays the latest.  Staging
+models are published as temporary views, the others as Parquet tables in a
+new folder per build, so earlier versions are kept.
 """
 
 from __future__ import annotations
@@ -117,9 +117,11 @@ def build_warehouse(spark: SparkSession, raw: dict, out_root: str, run_ts: datet
                     run_label: str) -> BuildResult:
     """Build, check and publish every model whose inputs are built and clean.
 
-    ``out_root`` holds the published tables (``<out_root>/<model>``) and the
-    player history versions (``<out_root>/player_history/<run_label>``).  A
-    skipped model's folder is left untouched.  A check runs as soon as its
+    ``out_root`` holds the published tables, one folder per build
+    (``<out_root>/<model>/<run_label>``), and the player history versions
+    (``<out_root>/player_history/<run_label>``).  Nothing is overwritten: a
+    skipped model simply gets no new folder, so its previous version stays
+    the latest one.  A check runs as soon as its
     model (and, for a relationship, its parent) is built; it is skipped when
     either was skipped.  The graph is fixed and small, so this loop is the
     driver's own bookkeeping; all data work happens in Spark jobs.
@@ -160,8 +162,8 @@ def build_warehouse(spark: SparkSession, raw: dict, out_root: str, run_ts: datet
             published[m.name] = f"view:{m.name}"
         else:
             path = (f"{out_root}/player_history/{run_label}" if m.name == "player_snapshot"
-                    else f"{out_root}/{m.name}")
-            df.write.mode("overwrite").parquet(path)
+                    else f"{out_root}/{m.name}/{run_label}")
+            df.write.mode("errorifexists").parquet(path)
             df = spark.read.parquet(path)
             published[m.name] = path
         built[m.name] = df

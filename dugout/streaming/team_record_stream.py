@@ -37,8 +37,9 @@ def start_team_record_stream(spark: SparkSession, games_dir: str, sink_dir: str,
     games = reader.parquet(folder)
 
     def emit(updates: DataFrame, batch_id: int) -> None:
-        # A replayed batch rewrites its own folder, so the sink stays exact.
-        updates.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        # A replayed batch appends the same rows again; readers take one
+        # row per group from the newest batch, so duplicates are harmless.
+        updates.write.mode("append").parquet(f"{sink_dir}/batch_id={batch_id}")
 
     writer = (team_record_updates(games).writeStream.outputMode("update")
               .foreachBatch(emit).option("checkpointLocation", checkpoint))
