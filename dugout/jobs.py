@@ -41,24 +41,29 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def ingest_params(lookback_days: int = 0) -> IngestParams:
+    """The default ingest run: through 2026-10-01, run at 2026-10-01 12:00 UTC."""
     return IngestParams(as_of=AS_OF, run_ts=RUN_TS, season_start=SEASON_START, lookback_days=lookback_days)
 
 
 # --------------------------------------------------------------------- staging
 
 def stg_games(spark, root):
+    """Raw games with typed dates, seasons and scores."""
     return staging.stg_games(_t(spark, root, "raw_games"))
 
 
 def stg_batting(spark, root):
+    """Raw batting lines with a typed date and snake_case statistics."""
     return staging.stg_batting(_t(spark, root, "raw_batting"))
 
 
 def stg_pitching(spark, root):
+    """Raw pitching lines with exact one-decimal innings and snake_case statistics."""
     return staging.stg_pitching(_t(spark, root, "raw_pitching"))
 
 
 def strict_casts(spark, root):
+    """Raw values that would make staging fail, listed before a build."""
     return staging.strict_casts(_t(spark, root, "raw_games"), _t(spark, root, "raw_batting"),
                                 _t(spark, root, "raw_pitching"))
 
@@ -66,38 +71,47 @@ def strict_casts(spark, root):
 # ------------------------------------------------------------------------ star
 
 def dim_game(spark, root):
+    """One row per staged game with its date key and winning team."""
     return star.dim_game(stg_games(spark, root))
 
 
 def dim_team(spark, root):
+    """Team id and name pairs seen on either side of a game."""
     return star.dim_team(stg_games(spark, root))
 
 
 def date_spine(spark, root):
+    """Every day between the first and last game date."""
     return star.date_spine(stg_games(spark, root).select("game_date"))
 
 
 def dim_date(spark, root):
+    """Calendar attributes for every day of the game date span."""
     return star.dim_date(date_spine(spark, root))
 
 
 def fact_batting(spark, root):
+    """Every batting line with its keys and 19 measures."""
     return star.fact_batting(stg_batting(spark, root))
 
 
 def fact_pitching(spark, root):
+    """Every pitching line with its keys, innings and 17 counts."""
     return star.fact_pitching(stg_pitching(spark, root))
 
 
 def join_team_at_game(spark, root):
+    """Each batting line with its team's name as of that game."""
     return star.join_team_at_game(_t(spark, root, "raw_batting"), _t(spark, root, "raw_games"))
 
 
 def join_fact_date(spark, root):
+    """Each batting line with the calendar attributes of its day."""
     return star.join_fact_date(_t(spark, root, "raw_batting"), dim_date(spark, root))
 
 
 def innings_to_outs(spark, root):
+    """Each pitching line's innings read as outs."""
     from dugout.functions.expressions import innings_to_outs as to_outs, parse_innings
     p = _t(spark, root, "raw_pitching")
     ip = parse_innings("inningsPitched")
@@ -108,10 +122,12 @@ def innings_to_outs(spark, root):
 # --------------------------------------------------------------------- history
 
 def player_appearances(spark, root):
+    """All batting and pitching appearances in one table."""
     return history.player_appearances(_t(spark, root, "raw_batting"), _t(spark, root, "raw_pitching"))
 
 
 def stg_player_current(spark, root):
+    """Each player's name, team and position from the latest appearance."""
     return history.stg_player_current(_t(spark, root, "raw_batting"), _t(spark, root, "raw_pitching"))
 
 
@@ -134,33 +150,40 @@ def player_snapshot(spark, root):
 
 
 def dim_player(spark, root):
+    """Every history version with a dense surrogate key and a current flag."""
     return history.dim_player(_t(spark, root, "player_versions"))
 
 
 def join_current_player(spark, root):
+    """Each batting line with its player's current name."""
     return history.join_current_player(_t(spark, root, "raw_batting"), _t(spark, root, "player_versions"))
 
 
 def daily_snapshot_replay(spark, root):
+    """The history that daily snapshot runs over the loaded lines would build."""
     return history.daily_snapshot_replay(_t(spark, root, "raw_batting"), _t(spark, root, "raw_pitching"),
                                          FIRST_DAILY_RUN, LAST_DAILY_RUN)
 
 
 def roster_as_of(spark, root):
+    """Who was on which team, and where, at one moment."""
     return history.roster_as_of(_t(spark, root, "player_versions"), ROSTER_MOMENT)
 
 
 def player_team_stints(spark, root):
+    """Each player's history collapsed into stints with one team."""
     return history.player_team_stints(_t(spark, root, "player_versions"))
 
 
 def history_integrity(spark, root):
+    """Players whose history has broken intervals."""
     return history.history_integrity(_t(spark, root, "player_versions"))
 
 
 # ----------------------------------------------------------------------- marts
 
 def batting_totals(spark, root):
+    """Team batting totals per player (all loaded games)."""
     return marts.batting_totals(marts.filter_team(_t(spark, root, "raw_batting"), TEAM_ID))
 
 
@@ -182,153 +205,187 @@ def publish_with_checks(spark, df: DataFrame, model: str, player_versions: DataF
 
 
 def mart_batting_season(spark, root):
+    """The team's season batting mart, published as a table with its checks."""
     pv = _t(spark, root, "player_versions")
     mart = marts.mart_batting_season(_t(spark, root, "raw_batting"), pv, TEAM_ID)
     return publish_with_checks(spark, mart, "mart_batting_season", pv)
 
 
 def pitching_totals(spark, root):
+    """Team pitching totals per player, innings as outs."""
     return marts.pitching_totals(marts.filter_team(_t(spark, root, "raw_pitching"), TEAM_ID))
 
 
 def mart_pitching_season(spark, root):
+    """The team's season pitching mart, published as a table with its checks."""
     pv = _t(spark, root, "player_versions")
     mart = marts.mart_pitching_season(_t(spark, root, "raw_pitching"), pv, TEAM_ID)
     return publish_with_checks(spark, mart, "mart_pitching_season", pv)
 
 
 def batting_by_team_season(spark, root):
+    """Batting statistics per team, season and player."""
     return marts.batting_by_team_season(_t(spark, root, "raw_batting"), _t(spark, root, "raw_games"))
 
 
 def pitching_by_team_season(spark, root):
+    """Pitching statistics per team, season and pitcher."""
     return marts.pitching_by_team_season(_t(spark, root, "raw_pitching"), _t(spark, root, "raw_games"))
 
 
 def player_career_totals(spark, root):
+    """Career batting per player across teams and seasons."""
     return marts.player_career_totals(_t(spark, root, "raw_batting"))
 
 
 def league_season_totals(spark, root):
+    """League-wide batting per season with its rates."""
     return marts.league_season_totals(_t(spark, root, "raw_batting"), _t(spark, root, "raw_games"))
 
 
 # --------------------------------------------------------------------- reports
 
 def mart_team_games(spark, root):
+    """The team's final games seen from its side."""
     return reports.mart_team_games(_t(spark, root, "raw_games"), TEAM_ID)
 
 
 def team_record(spark, root):
+    """The team's record per season."""
     return reports.team_record(_t(spark, root, "raw_games"), TEAM_ID)
 
 
 def runs_per_game(spark, root):
+    """The team's runs per game from its batting lines."""
     return reports.runs_per_game(_t(spark, root, "raw_batting"), TEAM_ID)
 
 
 def cumulative_run_diff(spark, root):
+    """The team's running run differential within each season."""
     return reports.cumulative_run_diff(_t(spark, root, "raw_games"), TEAM_ID)
 
 
 def rolling_ops(spark, root):
+    """Each of the team's hitters' OPS over their last ten lines."""
     return reports.rolling_ops(_t(spark, root, "raw_batting"), TEAM_ID)
 
 
 def batting_leaderboard(spark, root):
+    """The team's hitters ranked by OPS."""
     return reports.batting_leaderboard(_t(spark, root, "raw_batting"), _t(spark, root, "player_versions"), TEAM_ID)
 
 
 def pitching_leaderboard(spark, root):
+    """The team's pitchers ranked by ERA."""
     return reports.pitching_leaderboard(_t(spark, root, "raw_pitching"), _t(spark, root, "player_versions"),
                                         TEAM_ID)
 
 
 def home_run_leaders(spark, root):
+    """The team's top ten home-run hitters."""
     return reports.home_run_leaders(_t(spark, root, "raw_batting"), _t(spark, root, "player_versions"), TEAM_ID)
 
 
 def game_log(spark, root):
+    """The team's game log in date order."""
     return reports.game_log(_t(spark, root, "raw_games"), TEAM_ID)
 
 
 def standings_by_season(spark, root):
+    """Every team's record per season, ranked."""
     return reports.standings_by_season(_t(spark, root, "raw_games"))
 
 
 def head_to_head(spark, root):
+    """Season series between every pair of teams."""
     return reports.head_to_head(_t(spark, root, "raw_games"))
 
 
 def home_away_splits(spark, root):
+    """The team's hitters split by home and away games."""
     return reports.home_away_splits(_t(spark, root, "raw_batting"), _t(spark, root, "raw_games"), TEAM_ID)
 
 
 def weekend_splits(spark, root):
+    """The team's record on weekends against weekdays."""
     return reports.weekend_splits(_t(spark, root, "raw_games"), TEAM_ID)
 
 
 def monthly_team_runs(spark, root):
+    """Runs for and against per team, season and month."""
     return reports.monthly_team_runs(_t(spark, root, "raw_games"))
 
 
 def hitting_streaks(spark, root):
+    """Each player's longest run of games with a hit."""
     return reports.hitting_streaks(_t(spark, root, "raw_batting"))
 
 
 def team_win_streaks(spark, root):
+    """Longest winning and losing streaks per team and season."""
     return reports.team_win_streaks(_t(spark, root, "raw_games"))
 
 
 def rolling_win_pct(spark, root):
+    """The team's win percentage over its last ten games."""
     return reports.rolling_win_pct(_t(spark, root, "raw_games"), TEAM_ID)
 
 
 def approx_distinct_players(spark, root):
+    """Approximate roster size per team."""
     return reports.approx_distinct_players(_t(spark, root, "raw_batting"), _t(spark, root, "raw_pitching"))
 
 
 def approx_ops_quantiles(spark, root):
+    """Approximate OPS quartiles per season."""
     return reports.approx_ops_quantiles(_t(spark, root, "raw_batting"), _t(spark, root, "raw_games"))
 
 
 # --------------------------------------------------------------------- quality
 
 def check_not_null(spark, root):
+    """Batting lines without a player id."""
     return (quality.check_not_null(_t(spark, root, "raw_batting"), "player_id")
             .select("game_pk", "team_id", "player_name", "official_date"))
 
 
 def check_unique(spark, root):
+    """Game ids loaded more than once."""
     return quality.check_unique(_t(spark, root, "raw_games").select("game_pk"), "game_pk")
 
 
 def check_relationships(spark, root):
+    """Batting lines whose player has no history at all."""
     return (quality.check_relationships(_t(spark, root, "raw_batting"), "player_id",
                                         _t(spark, root, "player_versions"), "player_id")
             .select("game_pk", "team_id", "player_id"))
 
 
 def score_reconciliation(spark, root):
+    """Games whose official score and batting-line runs disagree."""
     return audit.score_reconciliation(_t(spark, root, "raw_games"), _t(spark, root, "raw_batting"))
 
 
 def duplicate_game_loads(spark, root):
+    """Games loaded more than once and their copies per table."""
     return audit.duplicate_game_loads(_t(spark, root, "raw_games"), _t(spark, root, "raw_batting"),
                                       _t(spark, root, "raw_pitching"))
 
 
 def team_name_conflicts(spark, root):
+    """Team ids seen under several names."""
     return audit.team_name_conflicts(_t(spark, root, "raw_games"))
 
 
 def load_latency(spark, root):
+    """How late games were loaded, per season."""
     return audit.load_latency(_t(spark, root, "raw_games"))
 
 
 # --------------------------------------------------------------------- landing
 
 def scan_schedule(spark, root):
+    """Every game entry of every usable schedule body."""
     return landing.schedule_entries(_t(spark, root, "schedule_files"))
 
 
@@ -342,48 +399,59 @@ def quarantine_payloads(spark, root):
 
 
 def final_regular_entries(spark, root):
+    """Schedule entries of finished regular-season games."""
     return landing.final_regular_entries(scan_schedule(spark, root))
 
 
 def dedupe_schedule_entries(spark, root):
+    """The last listing of every game in the landing zone."""
     return landing.dedupe_schedule_entries(scan_schedule(spark, root))
 
 
 def flatten_games(spark, root):
+    """Raw game rows from the final regular-season listings."""
     return landing.flatten_games(scan_schedule(spark, root))
 
 
 def scan_boxscores(spark, root):
+    """The chosen box score of every game and what was landed for it."""
     return landing.scan_boxscores(_t(spark, root, "boxscore_files"))
 
 
 def explode_players(spark, root):
+    """Every roster entry of every chosen box score."""
     return landing.explode_players(landing.boxscore_choice(_t(spark, root, "boxscore_files")))
 
 
 def batting_lines(spark, root):
+    """Batting lines from the chosen box scores."""
     return landing.batting_lines(landing.boxscore_choice(_t(spark, root, "boxscore_files")))
 
 
 def pitching_lines(spark, root):
+    """Pitching lines from the chosen box scores."""
     return landing.pitching_lines(landing.boxscore_choice(_t(spark, root, "boxscore_files")))
 
 
 def boxscore_revisions(spark, root):
+    """Batting statistics changed between successive box-score fetches."""
     return landing.boxscore_revisions(_t(spark, root, "boxscore_files"))
 
 
 def landing_vs_raw_diff(spark, root):
+    """Games that differ between the landing zone and the raw table."""
     lo, hi = LANDING_RANGE
     return audit.landing_vs_raw_diff(_t(spark, root, "raw_games"), scan_schedule(spark, root), lo, hi)
 
 
 def high_water_mark(spark, root):
+    """The latest loaded game date, where the next ingest starts."""
     from dugout.sources.tables import high_water_mark_of
     return high_water_mark_of(spark, root)
 
 
 def incremental_window(spark, root):
+    """All schedule entries inside the next ingest window."""
     from dugout.operators import ingest
     entries = scan_schedule(spark, root)
     return (ingest.window_entries(entries, _t(spark, root, "raw_games"), ingest_params())
@@ -391,6 +459,7 @@ def incremental_window(spark, root):
 
 
 def missing_boxscores(spark, root):
+    """Games of the next ingest batch without a usable box score."""
     from dugout.operators import ingest
     batch = ingest.batch_entries(scan_schedule(spark, root), _t(spark, root, "raw_games"), ingest_params())
     return ingest.missing_boxscores(batch, _t(spark, root, "boxscore_files"))
@@ -425,31 +494,37 @@ def _warehouse_table(spark, warehouse, table):
 
 
 def incremental_ingest(spark, root):
+    """The raw games table after one ingest run."""
     warehouse, _ = ingest_into_copy(spark, root)
     return _warehouse_table(spark, warehouse, "raw_games")
 
 
 def replace_by_key(spark, root):
+    """The raw batting table after one ingest run."""
     warehouse, _ = ingest_into_copy(spark, root)
     return _warehouse_table(spark, warehouse, "raw_batting")
 
 
 def replace_pitching_lines(spark, root):
+    """The raw pitching table after one ingest run."""
     warehouse, _ = ingest_into_copy(spark, root)
     return _warehouse_table(spark, warehouse, "raw_pitching")
 
 
 def lookback_reingest(spark, root):
+    """The raw games table after an ingest run with a three-day lookback."""
     warehouse, _ = ingest_into_copy(spark, root, lookback_days=3)
     return _warehouse_table(spark, warehouse, "raw_games")
 
 
 def create_or_append(spark, root):
+    """The raw games table created by a first ingest run."""
     warehouse, _ = ingest_into_copy(spark, root, existing_tables=False)
     return _warehouse_table(spark, warehouse, "raw_games")
 
 
 def load_audit(spark, root):
+    """What one ingest run loaded and replaced per table."""
     _, report = ingest_into_copy(spark, root)
     return report
 
@@ -461,6 +536,7 @@ def _raw_inputs(spark, root) -> dict:
 
 
 def quality_report(spark, root):
+    """Failure counts of all declared checks on freshly built models."""
     from dugout.plans import warehouse
     return warehouse.quality_report(_raw_inputs(spark, root), RUN_TS, TEAM_ID)
 
