@@ -143,23 +143,25 @@ def plan_ingest(schedule_files: DataFrame, boxscore_files: DataFrame, raw_games:
 
 
 def load_audit(old_tables: dict, batch_tables: dict, params: IngestParams) -> DataFrame:
-    """Rows appended, games loaded and rows replaced per raw table for one run."""
+    """Rows appended, games loaded and rows replaced per raw table for one run.
+
+    Per table, the batch rows and the old rows whose game is in the batch
+    are tagged and counted in one aggregate.
+    """
     from functools import reduce
     parts = []
     for name in ("games", "batting", "pitching"):
         batch = batch_tables[name]
         old = old_tables.get(name)
-        loaded = batch.agg(F.count(F.lit(1)).alias("rows_loaded"),
-                           F.countDistinct("game_pk").alias("games_loaded"))
-        if old is None:
-            replaced = loaded.select(F.lit(0).cast("bigint").alias("rows_replaced"))
-        else:
-            replaced = (old.join(batch.select("game_pk").distinct(), "game_pk", "left_semi")
-                        .agg(F.count(F.lit(1)).alias("rows_replaced")))
-        # Both sides are single-row aggregates; a row-number key pairs them.
-        parts.append(loaded.withColumn("_k", F.lit(1)).join(replaced.withColumn("_k", F.lit(1)), "_k")
-                     .select(F.lit(name).alias("table_name"),
-                             F.col("rows_loaded").cast("bigint"), F.col("games_loaded").cast("bigint"),
-                             F.col("rows_replaced").cast("bigint"),
-                             run_timestamp(params.run_ts).alias("loaded_at")))
+        rows = batch.select(F.lit(1).alias("loaded"), F.col("game_pk"), F.lit(0).alias("replaced"))
+        if old is not None:
+            gone = old.join(batch.select("game_pk").distinct(), "game_pk", "left_semi")
+            rows = rows.unionByName(gone.select(F.lit(0).alias("loaded"), F.lit(None).cast("bigint").alias("game_pk"),
+                                                F.lit(1).alias("replaced")))
+        parts.append(rows.agg(
+            F.coalesce(F.sum("loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+            F.countDistinct("game_pk").cast("bigint").alias("games_loaded"),
+            F.coalesce(F.sum("replaced"), F.lit(0)).cast("bigint").alias("rows_replaced"))
+            .select(F.lit(name).alias("table_name"), "rows_loaded", "games_loaded", "rows_replaced",
+                    run_timestamp(params.run_ts).alias("loaded_at")))
     return reduce(DataFrame.unionByName, parts)
