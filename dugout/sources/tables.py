@@ -61,3 +61,26 @@ def high_water_mark_of(spark: SparkSession, root: str) -> DataFrame:
     if table_path(spark, root, "raw_games") is None:
         return spark.createDataFrame([(None,)], "mark string")
     return high_water_mark(read_table(spark, root, "raw_games"))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a raw table kept in a relational database, cast to its declared schema.
+
+    ``table`` is the database table (``raw.games`` for example) and ``name``
+    the raw table it holds (``raw_games``).  For large tables pass a numeric
+    ``partition_column`` (such as ``game_pk``) with bounds, so Spark reads it
+    in parallel ranges instead of through one connection.  The database's
+    JDBC driver must be on the classpath.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or 8)))
+    df = reader.load()
+    schema = TABLE_SCHEMAS[name]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
