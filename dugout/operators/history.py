@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.expressions import parse_iso_date, preference_key
+from dugout.functions.numbering import number_rows
 
 HISTORY_COLUMNS = ["player_id", "player_name", "current_team_id", "position", "valid_from", "valid_to"]
 
@@ -94,31 +95,14 @@ def player_snapshot(history: DataFrame, current: DataFrame, run_ts: datetime) ->
 def dim_player(history: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Every version with a dense surrogate key ordered by (player_id, valid_from).
 
-    A global ``row_number`` would pull every version into one task.  Instead
-    the versions are range-partitioned on the ordering key (sampling balances
-    the ranges, so even a hot player id is split), each partition numbers its
-    rows locally, and a partition's offset is the row count of all earlier
-    partitions.  Only one count per partition passes through a single task;
-    that table's size is the number of partitions, so broadcasting it is
-    safe.  The numbered rows are checkpointed to the shared folder so the
-    count and the numbering see the same partitioning.
+    The key is a global row number computed by ``functions.numbering``
+    (range partitions plus per-partition offsets), never a single-partition
+    window.
     """
-    spark = history.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (history.repartitionByRange(n, "player_id", "valid_from")
-               .sortWithinPartitions("player_id", "valid_from")
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id()))
-    from dugout.session import shared_dir
-    shared_dir(spark)
-    ordered = ordered.checkpoint(eager=True)
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    keyed = ordered.join(F.broadcast(offsets), "_part")
+    keyed = number_rows(history, [F.col("player_id").asc(), F.col("valid_from").asc()], "player_key",
+                        num_partitions)
     return keyed.select(
-        (F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1).cast("bigint").alias("player_key"),
-        "player_id", "player_name", F.col("current_team_id").alias("team_id"), "position",
+        "player_key", "player_id", "player_name", F.col("current_team_id").alias("team_id"), "position",
         "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 

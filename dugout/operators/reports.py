@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.functions.numbering import number_rows
 from dugout.functions.running import running_by_day
 from dugout.functions.expressions import (
     date_key, exact_rate, is_weekend, obp_slg_ops, parse_int32, parse_iso_date,
@@ -315,25 +316,26 @@ def home_away_splits(raw_batting: DataFrame, raw_games: DataFrame, team_id: int)
 
 
 # --------------------------------------------------------------- leaderboards
-# A leaderboard is a ranking of one team's players: its size is that team's
-# roster, so numbering it with a single ordered window is bounded.
+# A leaderboard ranks one team's players.  Ranks come from range-partitioned
+# numbering (``functions.numbering``), since a team's roster over all loaded
+# seasons grows with the data.
 
 def batting_leaderboard(raw_batting: DataFrame, player_versions: DataFrame, team_id: int) -> DataFrame:
     """Batting leaderboard for one team ranked by OPS."""
     mart = mart_batting_season(raw_batting, player_versions, team_id)
-    w = Window.orderBy(F.desc_nulls_last("ops"), F.asc_nulls_last("player_id"))
-    return mart.select(F.row_number().over(w).alias("rank"), "player_id", "player_name", "g", "ab",
-                       "h", "hr", "rbi", "avg", "obp", "slg", "ops")
+    ranked = number_rows(mart, [F.desc_nulls_last("ops"), F.asc_nulls_last("player_id")], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "player_id", "player_name", "g", "ab",
+                         "h", "hr", "rbi", "avg", "obp", "slg", "ops")
 
 
 def pitching_leaderboard(raw_pitching: DataFrame, player_versions: DataFrame, team_id: int) -> DataFrame:
     """Pitching leaderboard for one team ranked by ERA."""
     mart = mart_pitching_season(raw_pitching, player_versions, team_id)
-    w = Window.orderBy(F.asc_nulls_last("era"), F.asc_nulls_last("player_id"))
     w_l = F.when(F.col("w").isNotNull() & F.col("l").isNotNull(),
                  F.concat_ws("-", F.col("w").cast("string"), F.col("l").cast("string")))
-    return mart.select(F.row_number().over(w).alias("rank"), "player_id", "player_name",
-                       F.col("ip_display").alias("ip"), w_l.alias("w_l"), "sv", "era", "whip", "k9")
+    ranked = number_rows(mart, [F.asc_nulls_last("era"), F.asc_nulls_last("player_id")], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "player_id", "player_name",
+                         F.col("ip_display").alias("ip"), w_l.alias("w_l"), "sv", "era", "whip", "k9")
 
 
 def home_run_leaders(raw_batting: DataFrame, player_versions: DataFrame, team_id: int, n: int = 10) -> DataFrame:

@@ -30,3 +30,15 @@ def test_running_by_day_without_groups(spark):
     got = {r.k: r.pos for r in running_by_day(df, [], "d", ["k"], {}).collect()}
     order = sorted(range(20), key=lambda k: (k % 5, k))
     assert got == {k: i + 1 for i, k in enumerate(order)}
+
+
+def test_number_rows_matches_sorted_positions(spark):
+    from dugout.functions.numbering import number_rows
+    rng = random.Random(3)
+    # Many equal and NULL leading values, so ranges split runs of equal keys.
+    rows = [(rng.choice([None, 0.5, 0.5, 0.75, 1.0]), i) for i in range(500)]
+    df = spark.createDataFrame(rows, "ops double, player_id int")
+    got = {r.player_id: r.rank for r in
+           number_rows(df, [F.desc_nulls_last("ops"), F.asc_nulls_last("player_id")], "rank", num_partitions=7).collect()}
+    order = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    assert got == {pid: i + 1 for i, (_, pid) in enumerate(order)}
