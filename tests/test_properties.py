@@ -7,6 +7,7 @@ import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dugout import jobs
 from dugout.functions.expressions import innings_to_outs, outs_to_innings
@@ -43,3 +44,16 @@ def test_two_incremental_runs_equal_one_run(spark, data_dir):
         b = read_raw(spark, twice, table)
         cols = [c for c in a.columns if c != "loaded_at"]
         assert canon_rows(spark_rows(a.select(cols))) == canon_rows(spark_rows(b.select(cols))), table
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=10**15), st.integers(min_value=1, max_value=10**15)),
+                min_size=1, max_size=40))
+def test_exact_rate_at_large_magnitudes(spark, pairs):
+    from decimal import Decimal
+    from fractions import Fraction
+    from dugout.functions.expressions import exact_rate
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r.v for r in df.select(exact_rate(F.col("n"), F.col("d"), 3).alias("v")).collect()]
+    want = [float(Decimal(int(Fraction(n, d) * 1000 + Fraction(1, 2))) / Decimal(1000)) for n, d in pairs]
+    assert got == want
