@@ -321,6 +321,11 @@ def hitting_streaks(spark, root):
     return reports.hitting_streaks(_t(spark, root, "raw_batting"))
 
 
+def player_game_log(spark, root):
+    """Every player's games with running season AVG and OPS."""
+    return reports.player_game_log(_t(spark, root, "raw_batting"), _t(spark, root, "raw_games"))
+
+
 def team_win_streaks(spark, root):
     """Longest winning and losing streaks per team and season."""
     return reports.team_win_streaks(_t(spark, root, "raw_games"))

@@ -18,7 +18,7 @@ from dugout.functions.expressions import (
 )
 from dugout.operators.marts import (
     batting_by_team_season, mart_batting_season, mart_pitching_season, BATTING_SUMS,
-    current_names, filter_team,
+    current_names, filter_team, with_season,
 )
 
 FINAL = "Final"
@@ -267,6 +267,35 @@ def rolling_ops(raw_batting: DataFrame, team_id: int, window_lines: int = 10) ->
     return df.select("player_id", "game_pk", "game_date", "lines_in_window", ops.alias("ops"))
 
 
+def player_game_log(raw_batting: DataFrame, raw_games: DataFrame) -> DataFrame:
+    """Every player's games in order, with running season AVG and OPS, for a player page.
+
+    A player's lines in one game are summed first (a partial aggregate, so a
+    hot player or game is combined before the shuffle).  The season comes
+    from the game (NULL when the game is absent) and the running totals are
+    taken over the player's games of that season in (date, game) order, so a
+    window holds at most one row per game the player played in a season.
+    Lines of every team count, so a traded player's season continues.
+    """
+    per_game = (raw_batting.where(F.col("player_id").isNotNull())
+                .groupBy("player_id", "game_pk")
+                .agg(F.min(parse_iso_date("official_date")).alias("game_date"),
+                     *[F.sum(F.col(BATTING_SUMS[k]).cast("bigint")).alias(k)
+                       for k in ("ab", "h", "hr", "rbi", "bb", "hbp", "sf", "tb")]))
+    games = with_season(per_game, raw_games)
+    w = (Window.partitionBy("player_id", "season").orderBy("game_date", "game_pk")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = {k: F.sum(k).over(w) for k in ("ab", "h", "bb", "hbp", "sf", "tb")}
+    df = games.select("player_id", "season", "game_pk", "game_date",
+                      F.row_number().over(w).cast("int").alias("game_of_season"),
+                      "ab", "h", "hr", "rbi",
+                      *[v.alias(f"season_{k}") for k, v in running.items()])
+    rates = obp_slg_ops("season_h", "season_bb", "season_hbp", "season_sf", "season_ab", "season_tb")
+    return df.select("player_id", "season", "game_pk", "game_date", "game_of_season",
+                     "ab", "h", "hr", "rbi", "season_ab", "season_h",
+                     rates["avg"].alias("season_avg"), rates["ops"].alias("season_ops"))
+
+
 def hitting_streaks(raw_batting: DataFrame) -> DataFrame:
     """Each player's longest run of consecutive games with a hit, and its dates.
 

@@ -15,7 +15,8 @@ from dugout.operators import marts
 ROW_JOBS = ["batting_totals", "pitching_totals", "batting_by_team_season", "standings_by_season",
             "stg_player_current", "join_current_player", "score_reconciliation", "rolling_ops",
             "hitting_streaks", "batting_lines", "scan_schedule", "daily_snapshot_replay", "team_win_streaks",
-            "landing_vs_raw_diff", "duplicate_game_loads", "player_career_totals", "league_season_totals"]
+            "landing_vs_raw_diff", "duplicate_game_loads", "player_career_totals", "league_season_totals",
+            "player_game_log"]
 
 
 def _plan(df) -> str:
