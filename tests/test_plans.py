@@ -44,3 +44,12 @@ def test_one_team_games_push_the_or_filter(spark, data_dir):
     plan = _plan(jobs.mart_team_games(spark, str(data_dir / "sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "Or(EqualTo(home_team_id,116),EqualTo(away_team_id,116))" in scan
+
+
+def test_one_player_page_pushes_the_player_filter(spark, data_dir):
+    log = jobs.player_game_log(spark, str(data_dir / "sf0.001")).where("player_id = 7")
+    plan = _plan(log)
+    scan = [line for line in plan.splitlines() if "raw_batting" in line and "FileScan" in line][0]
+    assert "EqualTo(player_id,7)" in scan
+    for unused in ("doubles", "caughtStealing", "player_name", "loaded_at"):
+        assert unused not in scan.split("ReadSchema")[1]
