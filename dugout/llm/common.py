@@ -50,11 +50,13 @@ def shingles(hashes: Column, n: int = SHINGLE_WORDS) -> Column:
     A text of fewer than ``n`` words has one shingle of all its words; a text
     without words has none.
     """
-    runs = F.transform(F.sequence(F.lit(0), F.size(hashes) - n),
-                       lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(n)]))
-    return (F.when(F.size(hashes) >= n, runs)
-            .when(F.size(hashes) > 0, F.array(F.xxhash64(hashes)))
-            .otherwise(F.array().cast("array<bigint>")))
+    def of(h: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), F.size(h) - n), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(n)]))
+        return (F.when(F.size(h) >= n, runs).when(F.size(h) > 0, F.array(F.xxhash64(h)))
+                .otherwise(F.array().cast("array<bigint>")))
+
+    # The lambda binds the hashes, so they are computed once however the plan is rewritten.
+    return F.get(F.transform(F.array(hashes), of), F.lit(0))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",

@@ -4,16 +4,17 @@ All documents start in one group.  Each pass reads the next run of bytes (the
 digit) of the documents still undecided and splits their groups by it.  A
 document is decided once it is alone in its group or its text has ended: texts
 that took equal digits up to their end are equal, so no digest is compared.
-Digits widen eightfold from pass to pass, so even very long copies need few
-passes, and only digits are shuffled, never whole texts.  Groups are counted
-by partial aggregation, so a group holding a third of all rows is no hot spot.
+Most documents are alone after the first pass; the others are stored with row
+numbers for the passes that follow.  Digits widen eightfold from pass to pass,
+so even very long copies need few passes.  Groups are counted by partial
+aggregation, so a group holding a third of all rows is no hot spot.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm.common import filled, numbered, saved
@@ -23,6 +24,19 @@ FIRST_DIGIT_BYTES = 64
 WIDENING = 8
 
 
+def _bytes(text: str = "text") -> Column:
+    return filled(F.col(text)).cast("binary")
+
+
+def split_by_first_digit(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose first bytes no other document has, and all others with row numbers."""
+    begun = docs.withColumn("first digit", F.substring(_bytes(), 1, FIRST_DIGIT_BYTES))
+    groups = begun.groupBy("first digit").agg(F.count(F.lit(1)).alias("rows so far"))
+    counted = begun.join(groups, "first digit")
+    alone = counted.where(F.col("rows so far") == 1).select(*docs.columns)
+    return alone, numbered(counted.where(F.col("rows so far") > 1).select(*docs.columns))
+
+
 def exact_groups(rows: DataFrame) -> DataFrame:
     """Groups of equal texts over numbered rows (``row_id``, ``doc`` with doc_id and text).
 
@@ -30,16 +44,14 @@ def exact_groups(rows: DataFrame) -> DataFrame:
     group), group_size, kept.  Null text equals empty text.  Null ids are the
     least; among rows that share the greatest id, one stays.
     """
-    body = filled(F.col("doc.text")).cast("binary")
-    start, width, undecided, decided = 0, FIRST_DIGIT_BYTES, None, []
+    body = _bytes("doc.text")
+    start, width, decided = 0, FIRST_DIGIT_BYTES, []
+    undecided = rows.select("row_id", F.lit(0).cast("bigint").alias("group_id"))
     while True:
         digits = (rows.where(F.octet_length(body) >= start)
                   .select("row_id", F.col("doc.doc_id").alias("doc_id"),
-                          F.substring(body, start + 1, width).alias("digit")))
-        if undecided is None:
-            digits = digits.withColumn("group_id", F.lit(0).cast("bigint"))
-        else:
-            digits = digits.join(undecided, "row_id")
+                          F.substring(body, start + 1, width).alias("digit"))
+                  .join(undecided, "row_id"))
         groups = digits.groupBy("group_id", "digit").agg(
             F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "row_id")).alias("keep"))
         split = saved(
@@ -58,12 +70,15 @@ def exact_groups(rows: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents without repeated texts, all columns kept; of equal texts the greatest doc_id stays."""
-    rows = numbered(docs)
-    return rows.join(exact_groups(rows).where("kept"), "row_id", "left_semi").select("doc.*")
+    alone, rows = split_by_first_digit(docs)
+    return alone.unionAll(rows.join(exact_groups(rows).where("kept"), "row_id", "left_semi").select("doc.*"))
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents repeat another's text exactly, and which copy stays."""
-    rows = numbered(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    texts = rows.select("row_id", "doc.doc_id", F.sha2(filled(F.col("doc.text")).cast("binary"), 256).alias("text_sha256"))
-    return texts.join(exact_groups(rows), "row_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", F.sha2(_bytes(), 256).alias("text_sha256"))
+    alone, rows = split_by_first_digit(docs)
+    single = alone.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
+                          F.lit(True).alias("kept"), "text_sha256")
+    grouped = rows.select("row_id", "doc.doc_id", "doc.text_sha256").join(exact_groups(rows), "row_id")
+    return single.unionAll(grouped.select(*single.columns))
