@@ -26,16 +26,22 @@ from dugout.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_000_000
+CHUNKS_A_LINE = 25
+SLICE_BYTES = 12 << 20
 SEPARATOR = "¶"
+# A single stop or comma after a letter or digit, at the end of a chunk.
+LAST_MARK = r"([\pL\pN])([.,])( |\n)"
 
 
 class ChunkEncoder:
     """Token ids of texts, encoding each distinct blank-separated chunk once.
 
     The tokenizer drops white space and never joins characters across it, so
-    chunks can be encoded on their own.  New chunks are encoded in long lines
-    with a separator between them; chunks that hold the separator go alone.
+    chunks can be encoded on their own.  It also folds case and cuts between
+    letters and marks, so doing both first leaves fewer distinct chunks.  New
+    chunks are encoded in lines with a separator between them; chunks that hold
+    the separator go alone.
     """
 
     def __init__(self, path: str):
@@ -46,7 +52,7 @@ class ChunkEncoder:
 
     def _encode_new(self, chunks: list[str]) -> None:
         plain = [c for c in chunks if SEPARATOR not in c and len(self.mark) == 1]
-        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
+        groups = [plain[i:i + CHUNKS_A_LINE] for i in range(0, len(plain), CHUNKS_A_LINE)]
         lines = self.tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(g) for g in groups], add_special_tokens=False)
         for group, line in zip(groups, lines, strict=True):
             ids = np.array(line.ids, dtype="<u4")
@@ -61,7 +67,9 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and each text's number of ids."""
-        texts = pc.replace_substring(texts, "\n", " ")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
+            texts = pc.ascii_lower(texts)
+        texts = pc.replace_substring(pc.replace_substring_regex(texts, LAST_MARK, r"\1 \2\3"), "\n", " ")
         lists = pc.split_pattern(texts, " ")
         coded = lists.flatten().dictionary_encode()
         chunks = coded.dictionary.to_pylist()
@@ -90,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(tokenizer_file)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, sizes = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(sizes), END_ID).astype("<u4")
             sizes = sizes + 1
