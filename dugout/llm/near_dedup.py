@@ -7,11 +7,13 @@ that arrived first.  A shingle stops as soon as its next point is later than
 all registers of its document.  Two documents agree in a register with their
 probability Jaccard similarity.
 
-Registers are grouped into bands.  Documents that agree in a band are compared
-with one leader of the band, never all with all, and a pair is linked when the
-exact Jaccard similarity of its shingle sets is at least 0.8.  Linked documents
-form classes.  Whatever still shares a band across two classes is then compared
-in full, so no link between classes is missed.
+Registers are grouped into bands.  Documents that agree in a band are first
+compared with one leader, the one that shares most bands with others: copies
+with different edits are closest to the text they were all made from.  A pair
+is linked when the exact Jaccard similarity of its shingle sets is at least
+0.8, and linked documents form classes.  Documents that share a band but are in
+different classes are then compared too, inside the join, so that only links
+become rows and no link between classes is missed.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm.common import numbered, saved, shingles, word_hashes
@@ -110,16 +112,40 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
             .select("row_id", F.coalesce("label", "row_id").alias("class_id")))
 
 
-def similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have a Jaccard similarity of at least 0.8."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
-    sets = saved(rows.join(ids, "row_id", "left_semi").select("row_id", word_hashes(F.col("doc.text")).alias("hashes"))
+def shingle_sets(ids: DataFrame, rows: DataFrame) -> DataFrame:
+    """row_id and ``held``, the different shingles of its text, for the given rows."""
+    return saved(rows.join(ids, "row_id", "left_semi").select("row_id", word_hashes(F.col("doc.text")).alias("hashes"))
                  .select("row_id", F.array_distinct(shingles(F.col("hashes"))).alias("held")), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("row_id").alias("a"), F.col("held").alias("of_a")), "a")
-            .join(sets.select(F.col("row_id").alias("b"), F.col("held").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-            .where(F.col("shared") >= SIMILARITY * (F.col("sizes") - F.col("shared"))).select("a", "b"))
+
+
+def alike(a: Column, b: Column) -> Column:
+    """Whether two sets have a Jaccard similarity of at least 0.8; sizes too different settle it early."""
+    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+    shared = F.size(F.array_intersect(a, b))
+    return (small >= SIMILARITY * large) & (shared >= SIMILARITY * (small + large - shared))
+
+
+def similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are alike."""
+    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct(), rows)
+    return (pairs.join(sets.select(F.col("row_id").alias("a"), F.col("held").alias("of_a")), "a")
+            .join(sets.select(F.col("row_id").alias("b"), F.col("held").alias("of_b")), "b")
+            .where(alike(F.col("of_a"), F.col("of_b"))).select("a", "b"))
+
+
+def links_across(open_rows: DataFrame, sets: DataFrame, bands: DataFrame) -> DataFrame:
+    """Links (a, b) between different classes among rows (band, key, row_id, class_id) that share a band.
+
+    A pair is compared in the first band that it shares.
+    """
+    full = open_rows.join(sets, "row_id").join(bands, "row_id")
+    left, right = (full.select("band", "key", *[F.col(c).alias(f"{c}_{side}") for c in ("row_id", "class_id", "held", "bands")])
+                   for side in "ab")
+    first_shared = F.array_position(F.zip_with("bands_a", "bands_b", lambda a, b: a == b), True) == left["band"] + 1
+    return (left.join(right, (left["band"] == right["band"]) & (left["key"] == right["key"])
+                      & (F.col("class_id_a") < F.col("class_id_b")) & first_shared
+                      & alike(F.col("held_a"), F.col("held_b")))
+            .select(F.col("row_id_a").alias("a"), F.col("row_id_b").alias("b")))
 
 
 def near_duplicate_classes(rows: DataFrame) -> DataFrame:
@@ -136,23 +162,21 @@ def near_duplicate_classes(rows: DataFrame) -> DataFrame:
     chosen = worded.join(member.where("row_id = first"), "row_id", "left_semi")
     bands = saved(band_keys(chosen.select("row_id", shingles(F.col("hashes")).alias("shingles"))), "bands")
     keyed = bands.select("row_id", F.posexplode("bands").alias("band", "key"))
-    leaders = (keyed.groupBy("band", "key").agg(F.min_by("row_id", F.xxhash64("row_id", "band")).alias("a"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").select("band", "key", "a"))
-    shared = saved(keyed.join(leaders, ["band", "key"]), "shared-bands")
+    sizes = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = saved(keyed.join(sizes, ["band", "key"]), "shared-bands")
+    central = shared.groupBy("row_id").agg(F.sum(F.log("n")).alias("weight"))
+    leaders = (shared.join(central, "row_id").groupBy("band", "key")
+               .agg(F.max(F.struct("weight", "row_id"))["row_id"].alias("a")))
+    led = shared.join(leaders, ["band", "key"])
     pair = F.least("a", "row_id").alias("a"), F.greatest("a", "row_id").alias("b")
-    links = saved(similar(saved(shared.where("a != row_id").select(*pair).distinct(), "pairs"), rows), "links")
+    links = saved(similar(saved(led.where("a != row_id").select(*pair).distinct(), "pairs"), rows), "links")
     classes = saved(connected(bands, links), "classes")
 
     placed = saved(shared.select("band", "key", "row_id").join(classes, "row_id"), "placed")
     mixed = (placed.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
              .where("low < high").select("band", "key"))
     open_rows = saved(placed.join(mixed, ["band", "key"]), "open-bands")
-    other = open_rows.select("band", "key", F.col("row_id").alias("b"), F.col("class_id").alias("class_b"))
-    apart = (open_rows.withColumnRenamed("row_id", "a")
-             .join(other, (open_rows["band"] == other["band"]) & (open_rows["key"] == other["key"])
-                   & (F.col("class_id") < F.col("class_b")))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = similar(saved(apart.join(links, ["a", "b"], "left_anti"), "pairs"), rows)
+    more = saved(links_across(open_rows, shingle_sets(open_rows.select("row_id").distinct(), rows), bands), "links")
     final = connected(bands, links.unionAll(more)).withColumnRenamed("row_id", "first")
     return (member.join(final, "first", "left")
             .select("row_id", F.coalesce("class_id", "first").alias("class_id")))
