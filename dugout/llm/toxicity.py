@@ -143,7 +143,7 @@ def learn_field(labelled: DataFrame) -> Field:
     labels = np.array([r["toxic"] for r in rows], dtype=float)
     truth = offending[codes] & (np.repeat(labels, sizes) > 0)
     first = _first_tokens(sizes)
-    weights, transitions = np.zeros(len(vocabulary) + 1), np.zeros((3, 2))
+    weights, transitions = np.full(len(vocabulary) + 1, -2.0), np.zeros((3, 2))  # clean unless learned otherwise
     speed_w, speed_t = np.full_like(weights, 1e-6), np.full_like(transitions, 1e-6)
     before = np.where(first, 2, np.append(0, truth[:-1].astype(int))) if len(truth) else np.empty(0, dtype=int)
     known = np.zeros((3, 2))
