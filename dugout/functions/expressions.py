@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
-INNINGS_PATTERN = r"^[+-]?([0-9]+\.?[0-9]?|\.[0-9])$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+INNINGS_PATTERN = r"^[+-]?([0-9]+\.?[0-9]?|\.[0-9])\z"
 
 
 def _col(c) -> Column:
@@ -119,11 +119,6 @@ def exact_rate(numerator, denominator, places: int) -> Column:
     return F.when(d != 0, F.when(negative & (q != 0), -value).otherwise(value))
 
 
-def sum_rate(parts_num: list, parts_den: list, places: int) -> Column:
-    """Rate whose numerator and denominator are sums of columns."""
-    return exact_rate(_add(parts_num), _add(parts_den), places)
-
-
 def _add(cols) -> Column:
     cols = [_col(c).cast("decimal(38,0)") for c in cols]
     total = cols[0]
@@ -151,10 +146,6 @@ def obp_slg_ops(h, bb, hbp, sf, ab, tb, places: int = 3) -> dict:
     }
 
 
-def ops_only(h, bb, hbp, sf, ab, tb, places: int = 3) -> Column:
-    return obp_slg_ops(h, bb, hbp, sf, ab, tb, places)["ops"]
-
-
 # ------------------------------------------------------------------- ordering
 
 def preference_key(*parts) -> Column:

@@ -29,10 +29,6 @@ class IngestParams:
     state: str = "Final"
     game_type: str = "R"
 
-    @staticmethod
-    def for_run(run_ts: datetime, **kw) -> "IngestParams":
-        return IngestParams(as_of=kw.pop("as_of", run_ts.date().isoformat()), run_ts=run_ts, **kw)
-
 
 def run_timestamp(run_ts: datetime) -> Column:
     """The run time as a timestamp literal, read as UTC whatever the session zone."""

@@ -196,12 +196,12 @@ def latest_copy_per_game(raw_games: DataFrame) -> DataFrame:
 def team_win_streaks(raw_games: DataFrame) -> DataFrame:
     """Longest winning and losing streak of every team in every season.
 
-    Copies of a game count once (the latest load).  Ties and NULL scores end
+    Copies of a final game count once (the latest load).  Ties and NULL scores end
     both kinds of streak.  Every game that is not a win starts a new
     win-group (a running count of non-wins); the wins of a group form one
     streak, and likewise for losses.
     """
-    v = team_views(latest_copy_per_game(raw_games))
+    v = team_views(latest_copy_per_game(final_games(raw_games)))
     v = running_by_day(v, ["team_id", "season"], "game_date", ["game_pk"],
                        {"win_grp": F.when(F.col("won"), 0).otherwise(1),
                         "loss_grp": F.when(F.col("lost"), 0).otherwise(1)})
@@ -220,11 +220,13 @@ def team_win_streaks(raw_games: DataFrame) -> DataFrame:
 def rolling_win_pct(raw_games: DataFrame, team_id: int, window_games: int = 10) -> DataFrame:
     """A team's win percentage over its last ``window_games`` games of the season.
 
-    Positions and running wins come from ``running_by_day``; the wins of the
+    Of the team's final games, a game loaded more than once counts once (the
+    latest load).  Positions and running wins come from ``running_by_day``; the wins of the
     last n games are the running wins minus those n games earlier, found by
     an equi-join on (season, position - n).
     """
-    v = one_team_views(latest_copy_per_game(raw_games), team_id)
+    of_team = final_games(raw_games).where((F.col("home_team_id") == team_id) | (F.col("away_team_id") == team_id))
+    v = one_team_views(latest_copy_per_game(of_team), team_id)
     run = running_by_day(v, ["season"], "game_date", ["game_pk"], {"cum_wins": F.col("won").cast("int")})
     run = run.select("season", "game_pk", "game_date", "pos", "cum_wins")
     earlier = run.select(F.col("season").alias("e_season"), (F.col("pos") + window_games).alias("e_pos"),

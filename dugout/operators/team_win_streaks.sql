@@ -1,7 +1,7 @@
 -- Longest winning and losing streaks per team and season.
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_pk ORDER BY loaded_at DESC) AS rn
-                 FROM raw_games WHERE game_pk IS NOT NULL) WHERE rn = 1 AND status = 'Final'),
+                 FROM raw_games WHERE game_pk IS NOT NULL AND status = 'Final') WHERE rn = 1),
 v AS (
   SELECT home_team_id AS team_id, CAST(season AS INTEGER) AS season, CAST(official_date AS DATE) AS d, game_pk,
          coalesce(home_score > away_score, false) AS won, coalesce(home_score < away_score, false) AS lost

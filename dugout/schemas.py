@@ -76,7 +76,6 @@ RAW_BATTING = _struct(_LINE_KEYS + [("batting_order", T.StringType())]
 RAW_PITCHING = _struct(_LINE_KEYS + [("inningsPitched", T.StringType())]
                        + [(f, T.IntegerType()) for f in PITCHING_FIELDS[1:]]
                        + [("loaded_at", T.TimestampType())])
-GAME_ROW = _struct(_GAME_COLUMNS)
 
 SCHEDULE_FILES = _struct([("path", T.StringType()), ("fetched_at", T.TimestampType()),
                           ("body", T.StringType())])

@@ -17,8 +17,6 @@ from dugout.schemas import (
     BATTING_FIELDS, BOX_DOC, ERROR_ENVELOPE_KEYS, PITCHING_FIELDS, SCHEDULE_DOC,
 )
 
-OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
-
 
 def read_landed_schedules(spark, landing_dir: str) -> DataFrame:
     """Landed schedule files (one JSON body per file) as (path, fetched_at, body).
@@ -47,10 +45,16 @@ def read_landed_boxscores(spark, landing_dir: str) -> DataFrame:
 
 
 def body_reason(body="body"):
-    """NULL for a usable body, else 'unparseable' or 'error_envelope'."""
+    """NULL for a usable body, else 'unparseable' or 'error_envelope'.
+
+    The body is parsed strictly as the first of two elements of an array, so
+    a body of several documents, or with text after the document, is rejected.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    keys = F.json_object_keys(b)
-    is_object = keys.isNotNull() & b.rlike(OBJECT_TEXT)
+    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit(",0]")))
+    keys = F.map_keys(F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+    alone = (F.try_variant_get(parsed, "$[1]", "int") == 0) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    is_object = keys.isNotNull() & alone
     envelope = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ERROR_ENVELOPE_KEYS]))) == 0
     return F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparseable")).when(envelope, F.lit("error_envelope"))
 

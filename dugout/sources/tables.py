@@ -41,13 +41,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table, or an empty frame of its schema when it does not exist."""
-    if table_path(spark, root, name) is None:
-        return spark.createDataFrame([], TABLE_SCHEMAS[name])
-    return read_table(spark, root, name)
-
-
 def high_water_mark(raw_games: DataFrame) -> DataFrame:
     """One row: the greatest loaded ``official_date``, compared as ISO text.
 

@@ -15,6 +15,7 @@ table, re-read by every micro-batch, decides which entries are loaded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +41,17 @@ def landed_schedule_stream(spark: SparkSession, landing_dir: str, max_files_per_
                       F.col("value").alias("body"))
 
 
-def start_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: str, boxscore_files: DataFrame,
+def start_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: str,
+                        read_boxscores: Callable[[], DataFrame],
                         params: IngestParams, checkpoint: str, runs_dir: str,
                         max_files_per_trigger: int = 50, bucket_width: int = 1000,
                         available_now: bool = True) -> StreamingQuery:
     """Start the streaming ingest; each micro-batch is one ingest run.
 
-    ``params.run_ts`` is replaced by the micro-batch's own start time, so a
+    ``read_boxscores`` is called in every micro-batch, so box scores that
+    landed after the start are seen.  With ``available_now`` off the stream
+    goes on running, and each micro-batch takes games up to its own day
+    instead of ``params.as_of``.  ``params.run_ts`` is replaced by the micro-batch's own start time, so a
     row's ``loaded_at`` tells which micro-batch last loaded it.
     """
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
@@ -55,10 +60,10 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: str, b
             if files.isEmpty():
                 return
             now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-            batch_params = IngestParams(as_of=params.as_of, run_ts=now, season_start=params.season_start,
+            batch_params = IngestParams(as_of=params.as_of if available_now else f"{now:%Y-%m-%d}", run_ts=now, season_start=params.season_start,
                                         lookback_days=params.lookback_days, state=params.state,
                                         game_type=params.game_type)
-            run_ingest(spark, warehouse, files, boxscore_files, batch_params, bucket_width=bucket_width,
+            run_ingest(spark, warehouse, files, read_boxscores(), batch_params, bucket_width=bucket_width,
                        run_dir=f"{runs_dir}/batch-{batch_id:06d}-{now:%Y%m%dT%H%M%S}")
         finally:
             files.unpersist()

@@ -1,4 +1,4 @@
-"""Hand-worked results on a seed-sized game, and edge cases of each rule."""
+"""Hand-worked results on an invented game, and edge cases of each rule."""
 
 from __future__ import annotations
 
@@ -10,47 +10,56 @@ from dugout.operators import history, marts, quality, reports, star, staging
 from tests import rows as R
 
 
-def _seed(spark):
-    # One made-up game: home team 116 beats away team 147 by 5 to 3.
-    g = R.games(spark, [{"game_pk": 1001}])
+def _game(spark):
+    # An invented game: home team 116 beats away team 147 by 7 to 2.
+    g = R.games(spark, [{"game_pk": 1001, "home_score": 7, "away_score": 2}])
     b = R.batting(spark, [
-        dict(player_id=656716, team_id=116, position="SS", batting_order="100", atBats=4, runs=1, hits=2,
-             doubles=1, rbi=1, strikeOuts=1, plateAppearances=4, totalBases=3, leftOnBase=1),
-        dict(player_id=600001, team_id=116, position="CF", batting_order="200", atBats=4, runs=2, hits=3,
-             homeRuns=1, rbi=2, baseOnBalls=1, stolenBases=1, plateAppearances=5, totalBases=6),
-        dict(player_id=500001, team_id=147, position="RF", batting_order="300", atBats=4, runs=1, hits=1,
-             homeRuns=1, rbi=1, strikeOuts=2, plateAppearances=4, totalBases=4, leftOnBase=2),
+        dict(player_id=12, team_id=116, position="2B", atBats=5, runs=3, hits=2, totalBases=4),
+        dict(player_id=11, team_id=116, position="LF", atBats=3, runs=4, hits=1, homeRuns=1, baseOnBalls=2, totalBases=4),
+        dict(player_id=21, team_id=147, position="C", atBats=4, runs=2, hits=1, totalBases=2),
     ])
     p = R.pitching(spark, [
-        dict(player_id=700001, team_id=116, inningsPitched="7.0", hits=4, runs=3, earnedRuns=3, homeRuns=1,
-             baseOnBalls=1, strikeOuts=9, battersFaced=26, numberOfPitches=95, strikes=65, balls=30, wins=1),
-        dict(player_id=700002, team_id=147, inningsPitched="6.0", hits=8, runs=5, earnedRuns=5, homeRuns=1,
-             baseOnBalls=2, strikeOuts=6, battersFaced=27, numberOfPitches=98, strikes=66, balls=32, losses=1),
+        dict(player_id=31, team_id=116, inningsPitched="8.1", hits=5, earnedRuns=2, baseOnBalls=1, strikeOuts=10),
+        dict(player_id=22, team_id=147, inningsPitched="4.0", hits=9, earnedRuns=6),
     ])
     return g, b, p
 
 
-def test_seed_marts(spark):
-    g, b, p = _seed(spark)
+def test_marts_of_one_game(spark):
+    g, b, p = _game(spark)
     current = history.stg_player_current(b, p)
     hist = history.player_snapshot(R.versions(spark, []), current, dt.datetime(2026, 6, 2, 12))
     bat = {r.player_id: r for r in marts.mart_batting_season(b, hist, 116).collect()}
-    assert (bat[600001].avg, bat[600001].obp, bat[600001].slg, bat[600001].ops) == (0.75, 0.8, 1.5, 2.3)
-    assert (bat[656716].avg, bat[656716].obp, bat[656716].slg, bat[656716].ops) == (0.5, 0.5, 0.75, 1.25)
-    assert bat[600001].player_name == "Test Player"
-    pit = {r.player_id: r for r in marts.mart_pitching_season(p, hist, 116).collect()}
-    r = pit[700001]
-    assert (str(r.ip_display), r.true_ip, r.era, r.whip, r.k9) == ("7.0", 7.0, 3.86, 0.71, 11.57)
-    keys = [r.player_id for r in history.dim_player(hist).orderBy("player_key").collect()]
-    assert keys == [500001, 600001, 656716, 700001, 700002]
+    assert (bat[12].avg, bat[12].obp, bat[12].slg, bat[12].ops) == (0.4, 0.4, 0.8, 1.2)
+    assert (bat[11].avg, bat[11].obp, bat[11].slg, bat[11].ops) == (0.333, 0.6, 1.333, 1.933)
+    r = marts.mart_pitching_season(p, hist, 116).collect()[0]
+    assert (str(r.ip_display), r.true_ip, r.era, r.whip, r.k9) == ("8.1", 8.33, 2.16, 0.72, 10.8)
+    assert [r.player_id for r in history.dim_player(hist).orderBy("player_key").collect()] == [11, 12, 21, 22, 31]
     tg = reports.mart_team_games(g, 116).collect()[0]
-    assert (tg.home_away, tg.team_runs, tg.opponent_runs, tg.is_win, tg.run_diff) == ("home", 5, 3, 1, 2)
-    assert reports.runs_per_game(b, 116).collect()[0].runs == 3
-    dd = star.dim_date(star.date_spine(staging.stg_games(g).select("game_date"))).collect()
-    assert [(d.date_key, d.day_of_week, d.is_weekend) for d in dd] == [(20260601, "Monday", False)]
+    assert (tg.home_away, tg.team_runs, tg.opponent_runs, tg.is_win, tg.run_diff) == ("home", 7, 2, 1, 5)
+    assert reports.runs_per_game(b, 116).collect()[0].runs == 7
     assert star.dim_team(staging.stg_games(g)).count() == 2
 
 
+def test_a_game_counts_by_its_latest_final_copy_of_the_team(spark):
+    loads = [dt.datetime(2026, 6, 2), dt.datetime(2026, 6, 3)]
+    g = R.games(spark, [
+        {"game_pk": 1, "home_score": 3, "away_score": 1, "loaded_at": loads[0]},
+        {"game_pk": 1, "home_team_id": 105, "home_score": 0, "away_score": 1, "loaded_at": loads[1]},
+        {"game_pk": 2, "home_score": 4, "away_score": 1, "loaded_at": loads[0]},
+        {"game_pk": 2, "status": "Suspended", "home_score": 0, "away_score": 1, "loaded_at": loads[1]}])
+    got = [(r.game_pk, r.wins_in_window, r.win_pct) for r in reports.rolling_win_pct(g, 116).orderBy("game_pk").collect()]
+    assert got == [(1, 1, 1.0), (2, 2, 1.0)]
+    streaks = {r.team_id: (r.longest_win_streak, r.longest_loss_streak) for r in reports.team_win_streaks(g).collect()}
+    assert streaks == {116: (1, 0), 105: (0, 1), 147: (1, 1)}
+
+
+def test_final_line_breaks_are_no_part_of_a_value(spark):
+    g = R.games(spark, [{"game_pk": 1, "season": "2026\n"}])
+    p = R.pitching(spark, [dict(player_id=1, inningsPitched="6.2\n")])
+    assert staging.strict_casts(g, R.batting(spark, [dict(player_id=1)]), p).count() == 2
+
+
 def test_rate_edge_cases(spark):
     b = R.batting(spark, [
         dict(player_id=1, atBats=3, hits=1, totalBases=1),

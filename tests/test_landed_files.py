@@ -27,3 +27,15 @@ def test_landed_files_read_whole_with_game_ids_from_folders(spark, tmp_path):
     assert rows == [("1.json", 7), ("2.json", 7)]
     chosen = landing.boxscore_choice(b).collect()
     assert [(c.game_pk, os.path.basename(c.path), c.valid_files, c.invalid_files) for c in chosen] == [(7, "2.json", 1, 1)]
+
+
+def test_only_one_strict_json_object_is_usable(spark):
+    # Bodies broken on purpose for the test.
+    from dugout.sources.landing import body_reason
+    game = '{"dates":[]}'
+    bodies = {game: None, f" {game}\n": None, '{"a":1,"a":2}': None, "{}": "error_envelope", '{"message":"x"}': "error_envelope",
+              game + game: "unparseable", game + "," + game: "unparseable", game + ",0": "unparseable", '{"a":1} }': "unparseable",
+              "{'a':1}": "unparseable", '{"a":"x\ny"}': "unparseable", "[]": "unparseable", "": "unparseable",
+              '{"a":': "unparseable", None: "unparseable"}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.reason for r in df.select("body", body_reason().alias("reason")).collect()} == bodies

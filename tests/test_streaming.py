@@ -51,13 +51,13 @@ def test_ingest_stream_replays_a_failed_micro_batch(spark, tmp_path):
     params = IngestParams(as_of="2026-10-01", run_ts=dt.datetime(2026, 10, 1, 12))
     no_box = spark.createDataFrame([], BOXSCORE_FILES)
     args = dict(checkpoint=str(tmp_path / "ck"), runs_dir=str(tmp_path / "runs"), max_files_per_trigger=1)
-    q = start_ingest_stream(spark, str(landing), wh, no_box, params, **args)
+    q = start_ingest_stream(spark, str(landing), wh, lambda: no_box, params, **args)
     with pytest.raises(StreamingQueryException):
         q.awaitTermination()
     assert sorted(r.game_pk for r in read_raw(spark, wh, "raw_games").collect()) == [5]
     box = spark.createDataFrame([("b/game_pk=6/1.json", 6, dt.datetime(2026, 9, 2),
                                   _box([(3, {"atBats": 4})], []))], BOXSCORE_FILES)
-    q = start_ingest_stream(spark, str(landing), wh, box, params, **args)
+    q = start_ingest_stream(spark, str(landing), wh, lambda: box, params, **args)
     q.awaitTermination()
     assert sorted(r.game_pk for r in read_raw(spark, wh, "raw_games").collect()) == [5, 6]
     assert sorted(r.player_id for r in read_raw(spark, wh, "raw_batting").collect()) == [1, 3]
