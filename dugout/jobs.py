@@ -22,7 +22,7 @@ from dugout.operators import audit, history, marts, quality, reports, staging, s
 from dugout.operators.ingest import IngestParams
 from dugout.sources import landing
 from dugout.session import apply_session_conf
-from dugout.sources.tables import read_table
+from dugout.sources.tables import read_table, table_path
 
 TEAM_ID = 116
 RUN_TS = datetime(2026, 10, 1, 12, 0, 0)
@@ -478,14 +478,14 @@ def missing_boxscores(spark, root):
 RAW_TABLES = ("raw_games", "raw_batting", "raw_pitching")
 
 
-def ingest_into_copy(spark, root, lookback_days: int = 0, existing_tables: bool = True):
-    """Run one ingest over a copy of the given raw tables; returns (warehouse, report)."""
-    from dugout.plans.ingest_run import adopt_tables, run_ingest
+def ingest_over_tables(spark, root, lookback_days: int = 0, existing_tables: bool = True):
+    """Run one ingest over the given raw tables, which are read in place; returns (warehouse, report)."""
+    from dugout.plans.ingest_run import link_tables, run_ingest
     from dugout.session import new_run_dir
     run = new_run_dir(spark, "ingest")
     warehouse = f"{run}/warehouse"
     if existing_tables:
-        adopt_tables(spark, warehouse, {t: _t(spark, root, t) for t in RAW_TABLES})
+        link_tables(spark, warehouse, {t: table_path(spark, root, t) for t in RAW_TABLES})
     report = run_ingest(spark, warehouse, _t(spark, root, "schedule_files"), _t(spark, root, "boxscore_files"),
                         ingest_params(lookback_days), run_dir=f"{run}/run")
     return warehouse, report
@@ -500,37 +500,37 @@ def _warehouse_table(spark, warehouse, table):
 
 def incremental_ingest(spark, root):
     """The raw games table after one ingest run."""
-    warehouse, _ = ingest_into_copy(spark, root)
+    warehouse, _ = ingest_over_tables(spark, root)
     return _warehouse_table(spark, warehouse, "raw_games")
 
 
 def replace_by_key(spark, root):
     """The raw batting table after one ingest run."""
-    warehouse, _ = ingest_into_copy(spark, root)
+    warehouse, _ = ingest_over_tables(spark, root)
     return _warehouse_table(spark, warehouse, "raw_batting")
 
 
 def replace_pitching_lines(spark, root):
     """The raw pitching table after one ingest run."""
-    warehouse, _ = ingest_into_copy(spark, root)
+    warehouse, _ = ingest_over_tables(spark, root)
     return _warehouse_table(spark, warehouse, "raw_pitching")
 
 
 def lookback_reingest(spark, root):
     """The raw games table after an ingest run with a three-day lookback."""
-    warehouse, _ = ingest_into_copy(spark, root, lookback_days=3)
+    warehouse, _ = ingest_over_tables(spark, root, lookback_days=3)
     return _warehouse_table(spark, warehouse, "raw_games")
 
 
 def create_or_append(spark, root):
     """The raw games table created by a first ingest run."""
-    warehouse, _ = ingest_into_copy(spark, root, existing_tables=False)
+    warehouse, _ = ingest_over_tables(spark, root, existing_tables=False)
     return _warehouse_table(spark, warehouse, "raw_games")
 
 
 def load_audit(spark, root):
     """What one ingest run loaded and replaced per table."""
-    _, report = ingest_into_copy(spark, root)
+    _, report = ingest_over_tables(spark, root)
     return report
 
 

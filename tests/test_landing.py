@@ -77,7 +77,7 @@ def test_pitching_lines(spark, folder):
 
 def test_incremental_ingest_tables(spark, folder):
     games, bat, pit, report = ref.ingest(folder)
-    warehouse, rep = jobs.ingest_into_copy(spark, folder)
+    warehouse, rep = jobs.ingest_over_tables(spark, folder)
     assert_same(jobs._warehouse_table(spark, warehouse, "raw_games"), games)
     assert_same(jobs._warehouse_table(spark, warehouse, "raw_batting"), bat)
     assert_same(jobs._warehouse_table(spark, warehouse, "raw_pitching"), pit)
