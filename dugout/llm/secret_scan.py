@@ -81,8 +81,9 @@ def candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Documents that may match the indexed rules: id, kinds."""
     queries = [(rule.kind, n, q) for rule in rules for n, q in enumerate(trigram_query(rule) or [])]
     needed = sorted({t for _, _, q in queries for t in q})
-    text = F.lower(F.col("text"))
-    held = F.filter(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in needed]), lambda t: t.isNotNull())
+    # The outer lambda binds the lower-case text, so it is made once for all trigrams.
+    held = F.flatten(F.transform(F.array(F.lower(F.col("text"))), lambda text: F.filter(
+        F.array(*map(F.lit, needed)).cast("array<string>"), lambda t: F.contains(text, t))))
     postings = docs.select(F.col("doc_id").alias("id"), F.explode(held).alias("trigram")).distinct()
     terms = docs.sparkSession.createDataFrame(
         [(kind, n, len(q), t) for kind, n, q in queries for t in q], "kind string, n int, terms int, trigram string")
