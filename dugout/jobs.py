@@ -14,12 +14,14 @@ through 2026-08-16.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.operators import audit, history, marts, quality, reports, staging, star
-from dugout.operators.ingest import IngestParams
+from dugout.operators.ingest import IngestParams, run_timestamp
 from dugout.sources import landing
 from dugout.session import apply_session_conf
 from dugout.sources.tables import read_table, table_path
@@ -31,6 +33,8 @@ SEASON_START = "2026-03-01"
 FIRST_DAILY_RUN = date(2026, 3, 1)
 LAST_DAILY_RUN = date(2026, 8, 16)
 ROSTER_MOMENT = datetime(2026, 7, 4, 0, 0, 0)
+DAILY_RUNS = [datetime(2026, 8, 1, 12), datetime(2026, 10, 1, 12)]
+SNAPSHOT_RUNS = [datetime(year, month, 1, 12) for year in range(2022, 2027) for month in (7, 10)]
 LANDING_RANGE = ("2026-07-01", "2026-08-15")
 
 
@@ -561,6 +565,39 @@ def build_warehouse(spark, root):
     return spark.read.parquet(f"{out}/_models_report")
 
 
+def daily_run(spark, root):
+    """The player dimension after two daily runs: one on 1 August, one on 1 October 2026.
+
+    Each run sees the files fetched by then.  A run whose ingest fails builds
+    nothing, and the next day's run goes on from the tables as they stand.
+    """
+    from dugout.plans import daily_run as daily, warehouse
+    from dugout.plans.ingest_run import MissingBoxScores
+    from dugout.session import new_run_dir
+    out = new_run_dir(spark, "daily")
+    schedules, boxscores = _t(spark, root, "schedule_files"), _t(spark, root, "boxscore_files")
+    for run_ts in DAILY_RUNS:
+        params = IngestParams(as_of=run_ts.date().isoformat(), run_ts=run_ts, season_start=SEASON_START)
+        landed = F.col("fetched_at") <= run_timestamp(run_ts)
+        try:
+            daily.daily_run(spark, out, schedules.where(landed), boxscores.where(landed), params, TEAM_ID)
+        except MissingBoxScores as failed:
+            logging.getLogger(__name__).warning("daily run of %s stopped: %s", run_ts, failed)
+    published = warehouse.latest_version(spark, daily.models_dir(out), "dim_player")
+    if published is None:
+        raise RuntimeError("no daily run published the player dimension")
+    return published
+
+
+def snapshot_run_sequence(spark, root):
+    """The history of ten half-yearly snapshot runs against the one derived from the lines in one pass."""
+    from dugout.session import new_run_dir
+    lines = _t(spark, root, "raw_batting"), _t(spark, root, "raw_pitching")
+    return history.compare_histories(
+        history.snapshot_runs(*lines, SNAPSHOT_RUNS, new_run_dir(spark, "snapshot-runs")),
+        history.snapshot_runs_replay(*lines, SNAPSHOT_RUNS))
+
+
 # ------------------------------------------------------------------ streaming
 
 def stream_team_record(spark, root):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.expressions import parse_iso_date, preference_key
 from dugout.functions.numbering import number_rows
+from dugout.schemas import PLAYER_VERSIONS
 
 HISTORY_COLUMNS = ["player_id", "player_name", "current_team_id", "position", "valid_from", "valid_to"]
 
@@ -59,37 +60,28 @@ def player_snapshot(history: DataFrame, current: DataFrame, run_ts: datetime) ->
     rows are joined; both are keyed by player, so the join fans out nowhere.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    current = current.where(F.col("player_id").isNotNull())
     # The open version compared is the latest one; in a broken history with
     # several open versions the others pass through untouched (and remain
     # visible to history_integrity).
-    latest_open = F.max(F.when(F.col("valid_to").isNull(), F.col("valid_from"))).over(
-        Window.partitionBy("player_id"))
-    flagged = history.withColumn("_is_open", F.col("valid_to").isNull()
-                                 & (F.col("valid_from") == latest_open))
-    closed = flagged.where(~F.col("_is_open")).drop("_is_open")
-    open_v = flagged.where(F.col("_is_open")).drop("_is_open")
-    o, c = open_v.alias("o"), current.alias("c")
-    joined = o.join(c, F.col("o.player_id") == F.col("c.player_id"), "full_outer")
-    is_new = F.col("o.player_id").isNull()
-    in_current = F.col("c.player_id").isNotNull()
-    changed = in_current & ~is_new & ~(
-        F.col("o.current_team_id").eqNullSafe(F.col("c.current_team_id"))
-        & F.col("o.position").eqNullSafe(F.col("c.position")))
-    checked = joined.select("*", changed.alias("_changed"), is_new.alias("_new"))
-    closing = (F.when(F.col("_changed") & (F.col("o.valid_from") >= ts),
-                      F.raise_error(F.concat(F.lit("run time is not later than the open version of player "),
-                                             F.col("o.player_id").cast("string"))))
-               .when(F.col("_changed"), ts))
-    old_side = checked.where(~F.col("_new")).select(
-        F.col("o.player_id").alias("player_id"), F.col("o.player_name").alias("player_name"),
-        F.col("o.current_team_id").alias("current_team_id"), F.col("o.position").alias("position"),
-        F.col("o.valid_from").alias("valid_from"), closing.cast("timestamp_ntz").alias("valid_to"))
-    new_side = checked.where(F.col("_new") | F.col("_changed")).select(
-        F.col("c.player_id").alias("player_id"), F.col("c.player_name").alias("player_name"),
-        F.col("c.current_team_id").alias("current_team_id"), F.col("c.position").alias("position"),
-        ts.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    return closed.select(*HISTORY_COLUMNS).unionByName(old_side).unionByName(new_side)
+    latest = F.max("valid_from").over(Window.partitionBy("player_id"))
+    known = (history.where(F.col("valid_to").isNull())
+             .select("player_id", F.col("valid_from").eqNullSafe(latest).alias("latest"), F.struct(*HISTORY_COLUMNS).alias("old")))
+    seen = (current.where(F.col("player_id").isNotNull())
+            .select("player_id", F.lit(True).alias("latest"),
+                    F.struct("player_id", "player_name", "current_team_id", "position", ts.alias("valid_from"),
+                             F.lit(None).cast("timestamp_ntz").alias("valid_to")).alias("new")))
+    changed = (F.col("new").isNotNull()
+               & ~(F.col("old.current_team_id").eqNullSafe(F.col("new.current_team_id"))
+                   & F.col("old.position").eqNullSafe(F.col("new.position"))))
+    too_late = F.raise_error(F.concat(F.lit("run time is not later than the open version of player "),
+                                      F.col("old.player_id").cast("string")))
+    closed_now = F.col("old").withField(
+        "valid_to", F.when(F.col("old.valid_from") >= ts, too_late.cast("timestamp_ntz")).otherwise(ts))
+    versions = (F.when(F.col("old").isNull(), F.array("new"))
+                .when(changed, F.array(closed_now, F.col("new")))
+                .otherwise(F.array("old")))
+    updated = known.join(seen, ["player_id", "latest"], "full_outer").select(F.inline(versions))
+    return history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS).unionByName(updated)
 
 
 def dim_player(history: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -133,6 +125,11 @@ def daily_snapshot_replay(raw_batting: DataFrame, raw_pitching: DataFrame,
     apps = apps.where(F.col("game_date") < F.lit(last_run))
     seen_by = F.greatest(F.date_add("game_date", 1), F.lit(first_run))
     apps = apps.withColumn("run_date", seen_by)
+    return _versions_of_runs(apps, run_time)
+
+
+def _versions_of_runs(apps: DataFrame, run_time: time) -> DataFrame:
+    """Versions from appearances that carry ``run_date``, the day of the first run that sees them."""
     states = _latest_state(apps, extra_keys=("run_date",))
     w = Window.partitionBy("player_id").orderBy("run_date")
     prev_team = F.lag("current_team_id").over(w)
@@ -149,6 +146,45 @@ def daily_snapshot_replay(raw_batting: DataFrame, raw_pitching: DataFrame,
                            F.lead("valid_from").over(w2).alias("valid_to"))
 
 
+def snapshot_runs(raw_batting: DataFrame, raw_pitching: DataFrame, runs: list[datetime], folder: str) -> DataFrame:
+    """The history after snapshot runs at the given times, each continuing the one before.
+
+    A run sees the lines dated before its day, the last run all lines.  Every
+    run's history is written to ``folder`` and stays there.
+    """
+    spark = raw_batting.sparkSession
+    known = spark.createDataFrame([], PLAYER_VERSIONS)
+    for run_ts in runs:
+        seen = F.lit(True) if run_ts == runs[-1] else F.col("official_date") < run_ts.date().isoformat()
+        path = f"{folder}/{run_ts:%Y%m%dT%H%M%S}"
+        current = stg_player_current(raw_batting.where(seen), raw_pitching.where(seen))
+        player_snapshot(known, current, run_ts).write.mode("errorifexists").parquet(path)
+        known = spark.read.parquet(path)
+    return known
+
+
+def snapshot_runs_replay(raw_batting: DataFrame, raw_pitching: DataFrame, runs: list[datetime]) -> DataFrame:
+    """The history that ``snapshot_runs`` builds, derived from the lines in one pass.
+
+    All runs are at the same time of day.  Lines without a date are seen by
+    the last run and count only for players without a dated line.
+    """
+    apps = player_appearances(raw_batting, raw_pitching).where(F.col("player_id").isNotNull())
+    dated = apps.where(F.col("game_date").isNotNull())
+    undated = apps.where(F.col("game_date").isNull()).join(dated.select("player_id"), "player_id", "left_anti")
+    days = [F.when(F.col("game_date") < F.lit(r.date()), F.lit(r.date())) for r in runs[:-1]]
+    first_seen = F.coalesce(*days, F.lit(runs[-1].date()))
+    return _versions_of_runs(dated.unionByName(undated).withColumn("run_date", first_seen), runs[0].time())
+
+
+def compare_histories(from_runs: DataFrame, from_lines: DataFrame) -> DataFrame:
+    """Every version of either history with ``found_in``: both, runs or lines."""
+    sides = (from_runs.select(*HISTORY_COLUMNS, F.lit("runs").alias("side"))
+             .unionByName(from_lines.select(*HISTORY_COLUMNS, F.lit("lines").alias("side"))))
+    found = F.when(F.min("side") == F.max("side"), F.min("side")).otherwise("both")
+    return sides.groupBy(*HISTORY_COLUMNS).agg(found.alias("found_in"))
+
+
 def roster_as_of(history: DataFrame, at: datetime) -> DataFrame:
     """Versions valid at moment ``at``: one row per player on a team's roster."""
     t = F.lit(at).cast("timestamp_ntz")

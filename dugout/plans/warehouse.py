@@ -12,7 +12,7 @@ new folder per build, so earlier versions are kept.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import reduce
 from typing import Callable
 
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import history, marts, quality, reports, staging, star
+from dugout.schemas import PLAYER_VERSIONS
+from dugout.sources.tables import committed_folders
 
 
 @dataclass(frozen=True)
@@ -106,6 +108,31 @@ def quality_report(raw: dict, run_ts: datetime, team_id: int) -> DataFrame:
     return quality.quality_report(build_all(raw, run_ts, team_id))
 
 
+def model_dir(out_root: str, model: str) -> str:
+    """The folder that holds all published versions of a model."""
+    return f"{out_root}/{'player_history' if model == 'player_snapshot' else model}"
+
+
+def new_run_label(run_ts: datetime) -> str:
+    """A label for one build: labels sort by run time, then by the moment they are made.
+
+    A repeated run thus gets a folder of its own, which is newer than that of
+    the run it repeats.
+    """
+    return f"{run_ts:%Y%m%dT%H%M%S}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
+def latest_label(spark: SparkSession, out_root: str, model: str) -> str | None:
+    """The run label of a model's latest published version; None if it was never published."""
+    return max(committed_folders(spark, model_dir(out_root, model)), default=None)
+
+
+def latest_version(spark: SparkSession, out_root: str, model: str) -> DataFrame | None:
+    """A model's latest published version; None if it was never published."""
+    label = latest_label(spark, out_root, model)
+    return None if label is None else spark.read.parquet(f"{model_dir(out_root, model)}/{label}")
+
+
 @dataclass
 class BuildResult:
     models: DataFrame
@@ -161,8 +188,7 @@ def build_warehouse(spark: SparkSession, raw: dict, out_root: str, run_ts: datet
             df.createOrReplaceTempView(m.name)
             published[m.name] = f"view:{m.name}"
         else:
-            path = (f"{out_root}/player_history/{run_label}" if m.name == "player_snapshot"
-                    else f"{out_root}/{m.name}/{run_label}")
+            path = f"{model_dir(out_root, m.name)}/{run_label}"
             df.write.mode("errorifexists").parquet(path)
             df = spark.read.parquet(path)
             published[m.name] = path
@@ -178,3 +204,17 @@ def build_warehouse(spark: SparkSession, raw: dict, out_root: str, run_ts: datet
         [(c[0], c[1], c[2], results[c[:3]][0], results[c[:3]][1]) for c in quality.DECLARED_CHECKS],
         "model string, check_type string, column_name string, failures bigint, result string")
     return BuildResult(models=model_df, checks=check_df, published=published)
+
+
+def build_next(spark: SparkSession, raw_tables: dict, out_root: str, run_ts: datetime, team_id: int) -> BuildResult:
+    """Build from the three raw tables, continuing the player history that the last build published.
+
+    The statuses of models and checks are kept below ``<out_root>/_reports``.
+    """
+    label = new_run_label(run_ts)
+    known = latest_version(spark, out_root, "player_snapshot")
+    versions = spark.createDataFrame([], PLAYER_VERSIONS) if known is None else known
+    result = build_warehouse(spark, raw_tables | {"player_versions": versions}, out_root, run_ts, team_id, label)
+    result.models.write.mode("errorifexists").parquet(f"{out_root}/_reports/{label}/models")
+    result.checks.write.mode("errorifexists").parquet(f"{out_root}/_reports/{label}/checks")
+    return result

@@ -29,6 +29,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` whose write has finished, in order; none if ``path`` does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema (extra columns dropped)."""
     path = table_path(spark, root, name)
