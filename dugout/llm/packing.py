@@ -27,9 +27,10 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 CACHED_CHUNKS = 1_000_000
-CHUNKS_A_LINE = 25
+CHUNKS_A_LINE = 100
 SLICE_BYTES = 12 << 20
-SEPARATOR = "¶"
+# One token of its own in the vocabulary, and rare in texts.
+SEPARATOR = "•"
 # A single stop or comma after a letter or digit, at the end of a chunk.
 LAST_MARK = r"([\pL\pN])([.,])( |\n)"
 
@@ -46,6 +47,7 @@ class ChunkEncoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.known: dict[str, np.ndarray] = {}

@@ -33,7 +33,7 @@ def test_plan_fills_sequences_without_gaps(counts):
 def test_all_ids_come_back_from_the_sequences(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    texts = ["It's 3.14, a.b.c. d, e.. f., ¶ x¶y. <|endoftext|> A", "İstanbul ÉCOLE. Σας.\n\nnew\tline \x1c x, Ǆ.", None, "",
+    texts = ["It's 3.14, a.b.c. d, e.. f., ¶ x¶y, • x•y ~. <|endoftext|> A", "İstanbul ÉCOLE. Σας.\n\nnew\tline \x1c x, Ǆ.", None, "",
              "A <|STARTOFTEXT|>. ok. " * 900, prose(1, 9000), "don't. WE'LL, 'S, 's. ₂. ½, "]
     pieces = token_pieces(documents(spark, texts), path)
     found = pack_pieces(pieces).orderBy("sequence_id", "offset").collect()
