@@ -82,12 +82,11 @@ def batch_boxscores(batch: DataFrame, boxscore_files: DataFrame) -> DataFrame:
 
 def missing_boxscores(batch: DataFrame, boxscore_files: DataFrame) -> DataFrame:
     """Batch games without a usable landed box score; non-empty means stop the run."""
-    chosen = batch_boxscores(batch, boxscore_files).select("game_pk")
     landed = (boxscore_files.join(batch.select("game_pk"), "game_pk", "left_semi")
-              .groupBy("game_pk").agg(F.count(F.lit(1)).alias("landed_files")))
-    return (batch.select("game_pk", "official_date")
-            .join(chosen, "game_pk", "left_anti")
-            .join(landed, "game_pk", "left")
+              .select("game_pk", landing.body_reason().isNull().alias("usable"))
+              .groupBy("game_pk").agg(F.count(F.lit(1)).alias("landed_files"), F.max("usable").alias("usable")))
+    return (batch.select("game_pk", "official_date").join(landed, "game_pk", "left")
+            .where(~F.coalesce("usable", F.lit(False)))
             .select("game_pk", "official_date",
                     F.coalesce("landed_files", F.lit(0)).cast("bigint").alias("landed_files")))
 

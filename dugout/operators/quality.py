@@ -79,7 +79,8 @@ def model_check_failures(models: dict, model: str, checks=None) -> list[DataFram
     """Failure counts of the declared checks on one model, as one-row frames.
 
     All not-null checks of a model share one aggregate, each unique check is
-    one grouped count, each relationship check one anti-join count.
+    one grouped count.  A relationship check counts the rows of each key first,
+    so that only keys are joined.
     """
     checks = [c for c in (checks or DECLARED_CHECKS) if c[0] == model]
     df = models[model]
@@ -99,8 +100,9 @@ def model_check_failures(models: dict, model: str, checks=None) -> list[DataFram
                        .select(F.lit(model).alias("model"), F.lit("unique").alias("check_type"),
                                F.lit(c[2]).alias("column_name"), "failures"))
         elif c[1] == "relationships":
-            orphans = check_relationships(df.select(c[2]), c[2], models[c[3]], c[4])
-            out.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+            keys = df.groupBy(c[2]).agg(F.count(F.lit(1)).alias("rows"))
+            orphans = check_relationships(keys, c[2], models[c[3]], c[4])
+            out.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failures"))
                        .select(F.lit(model).alias("model"), F.lit("relationships").alias("check_type"),
                                F.lit(c[2]).alias("column_name"), "failures"))
     return out

@@ -253,18 +253,25 @@ def rolling_ops(raw_batting: DataFrame, team_id: int, window_lines: int = 10) ->
     """Each hitter's OPS over their last ``window_lines`` lines, at every line.
 
     Ties in (date, game) among a player's duplicated lines are broken by the
-    line's own statistics so the frame is a total order and the result
-    deterministic.
+    line's own statistics so that the order is total and the result
+    deterministic.  The sums of the last n lines are the running sums minus
+    those n lines earlier; a sum is NULL when all its values are.
     """
     lines = (filter_team(raw_batting, team_id).where(F.col("player_id").isNotNull())
              .withColumn("game_date", parse_iso_date("official_date")))
-    order = ["game_date", "game_pk", "loaded_at", "batting_order", "hits", "atBats", "totalBases",
+    order = ["game_pk", "loaded_at", "batting_order", "hits", "atBats", "totalBases",
              "baseOnBalls", "hitByPitch", "sacFlies"]
-    w = Window.partitionBy("player_id").orderBy(*order).rowsBetween(1 - window_lines, Window.currentRow)
-    parts = {k: F.sum(F.col(BATTING_SUMS[k]).cast("bigint")).over(w) for k in ("h", "bb", "hbp", "sf", "ab", "tb")}
-    df = lines.select("player_id", "game_pk", "game_date",
-                      F.count(F.lit(1)).over(w).cast("int").alias("lines_in_window"),
-                      *[v.alias(k) for k, v in parts.items()])
+    stats = {k: F.col(BATTING_SUMS[k]).cast("bigint") for k in ("h", "bb", "hbp", "sf", "ab", "tb")}
+    known = {f"n_{k}": v.isNotNull().cast("int") for k, v in stats.items()}
+    run = running_by_day(lines, ["player_id"], "game_date", order, stats | known)
+    run = run.select("player_id", "game_pk", "game_date", "pos", *stats, *known)
+    earlier = run.select(F.col("player_id").alias("e_player"), (F.col("pos") + window_lines).alias("e_pos"),
+                         *[F.col(k).alias(f"e_{k}") for k in (*stats, *known)])
+    both = run.join(earlier, (F.col("player_id") == F.col("e_player")) & (F.col("pos") == F.col("e_pos")), "left")
+    since = {k: F.col(k) - F.coalesce(F.col(f"e_{k}"), F.lit(0)) for k in (*stats, *known)}
+    df = both.select("player_id", "game_pk", "game_date",
+                     F.least("pos", F.lit(window_lines)).cast("int").alias("lines_in_window"),
+                     *[F.when(since[f"n_{k}"] > 0, since[k]).alias(k) for k in stats])
     ops = obp_slg_ops("h", "bb", "hbp", "sf", "ab", "tb")["ops"]
     return df.select("player_id", "game_pk", "game_date", "lines_in_window", ops.alias("ops"))
 
@@ -275,8 +282,8 @@ def player_game_log(raw_batting: DataFrame, raw_games: DataFrame) -> DataFrame:
     A player's lines in one game are summed first (a partial aggregate, so a
     hot player or game is combined before the shuffle).  The season comes
     from the game (NULL when the game is absent) and the running totals are
-    taken over the player's games of that season in (date, game) order, so a
-    window holds at most one row per game the player played in a season.
+    taken over the player's games of that season in (date, game) order, by
+    ``running_by_day``.
     Lines of every team count, so a traded player's season continues.
     """
     per_game = (raw_batting.where(F.col("player_id").isNotNull())
@@ -285,13 +292,9 @@ def player_game_log(raw_batting: DataFrame, raw_games: DataFrame) -> DataFrame:
                      *[F.sum(F.col(BATTING_SUMS[k]).cast("bigint")).alias(k)
                        for k in ("ab", "h", "hr", "rbi", "bb", "hbp", "sf", "tb")]))
     games = with_season(per_game, raw_games)
-    w = (Window.partitionBy("player_id", "season").orderBy("game_date", "game_pk")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = {k: F.sum(k).over(w) for k in ("ab", "h", "bb", "hbp", "sf", "tb")}
-    df = games.select("player_id", "season", "game_pk", "game_date",
-                      F.row_number().over(w).cast("int").alias("game_of_season"),
-                      "ab", "h", "hr", "rbi",
-                      *[v.alias(f"season_{k}") for k, v in running.items()])
+    df = running_by_day(games, ["player_id", "season"], "game_date", ["game_pk"],
+                        {f"season_{k}": F.col(k) for k in ("ab", "h", "bb", "hbp", "sf", "tb")}, pos_col="game_of_season")
+    df = df.withColumn("game_of_season", F.col("game_of_season").cast("int"))
     rates = obp_slg_ops("season_h", "season_bb", "season_hbp", "season_sf", "season_ab", "season_tb")
     return df.select("player_id", "season", "game_pk", "game_date", "game_of_season",
                      "ab", "h", "hr", "rbi", "season_ab", "season_h",
@@ -311,10 +314,8 @@ def hitting_streaks(raw_batting: DataFrame) -> DataFrame:
              .agg(F.min(parse_iso_date("official_date")).alias("game_date"),
                   F.max("hits").alias("hits")))
     hit = F.coalesce(F.col("hits") > 0, F.lit(False))
-    w = (Window.partitionBy("player_id").orderBy("game_date", "game_pk")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    games = games.select("player_id", "game_pk", "game_date", hit.alias("hit"),
-                         F.sum(F.when(hit, 0).otherwise(1)).over(w).alias("grp"))
+    games = running_by_day(games.select("player_id", "game_pk", "game_date", hit.alias("hit")), ["player_id"],
+                           "game_date", ["game_pk"], {"grp": F.when(F.col("hit"), 0).otherwise(1)})
     streaks = (games.groupBy("player_id", "grp")
                .agg(F.sum(F.col("hit").cast("int")).alias("len"),
                     F.min(F.when(F.col("hit"), F.struct("game_date", "game_pk"))).alias("first"),

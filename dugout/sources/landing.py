@@ -10,7 +10,7 @@ then game position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.schemas import (
@@ -153,41 +153,41 @@ def flatten_games(entries: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- box scores
 
-def boxscore_choice(boxscore_files: DataFrame) -> DataFrame:
-    """Per game_pk: the usable body with the greatest path, and file counts.
+def boxscore_choice(boxscore_files: DataFrame, **wanted: Column) -> DataFrame:
+    """Per game_pk: the usable box score with the greatest path, and file counts.
 
-    The game id is the ``game_pk`` column, never anything in the body.
+    The game id is the ``game_pk`` column, never anything in the body.  Bodies
+    are parsed before the shuffle, which carries ``doc``, or the ``wanted``
+    columns made of it, and never a body.
     """
-    valid = body_reason().isNull()
-    agg = boxscore_files.groupBy("game_pk").agg(
-        F.max(F.when(valid, F.struct("path", "fetched_at", "body"))).alias("best"),
-        F.count_if(valid).cast("bigint").alias("valid_files"),
-        F.count_if(~valid).cast("bigint").alias("invalid_files"))
-    return agg.where(F.col("best").isNotNull()).select(
-        "game_pk", F.col("best.path").alias("path"), F.col("best.fetched_at").alias("fetched_at"),
-        F.col("best.body").alias("body"), "valid_files", "invalid_files")
+    parsed = boxscore_files.select("game_pk", "path", "fetched_at", body_reason().isNull().alias("valid"),
+                                   F.from_json("body", BOX_DOC).alias("doc"))
+    wanted = wanted or {"doc": F.col("doc")}
+    kept = parsed.select("game_pk", "valid", F.when(F.col("valid"), F.col("path")).alias("order"),
+                         F.struct("path", "fetched_at", *[c.alias(name) for name, c in wanted.items()]).alias("fetch"))
+    agg = kept.groupBy("game_pk").agg(
+        F.max_by("fetch", "order").alias("best"),
+        F.count_if("valid").cast("bigint").alias("valid_files"),
+        F.count_if(~F.col("valid")).cast("bigint").alias("invalid_files"))
+    return agg.where(F.col("valid_files") > 0).select("game_pk", "best.*", "valid_files", "invalid_files")
 
 
 def scan_boxscores(boxscore_files: DataFrame) -> DataFrame:
     """One row per game with a usable box score, summarising what was landed."""
-    chosen = boxscore_choice(boxscore_files).withColumn("doc", F.from_json("body", BOX_DOC))
     # size() of a NULL map is NULL under ANSI; coalesce keeps absent maps at 0.
     players = (F.coalesce(F.when(F.col("doc.teams.away.players").isNotNull(),
                                  F.size("doc.teams.away.players")), F.lit(0))
                + F.coalesce(F.when(F.col("doc.teams.home.players").isNotNull(),
                                    F.size("doc.teams.home.players")), F.lit(0)))
-    return chosen.select("game_pk", "path", "fetched_at",
-                         F.col("doc.teams.away.team.id").alias("away_team_id"),
-                         F.col("doc.teams.home.team.id").alias("home_team_id"),
-                         players.cast("int").alias("player_entries"), "valid_files", "invalid_files")
+    return boxscore_choice(boxscore_files, away_team_id=F.col("doc.teams.away.team.id"),
+                           home_team_id=F.col("doc.teams.home.team.id"), player_entries=players.cast("int"))
 
 
 def roster_entries(chosen: DataFrame) -> DataFrame:
     """One row per players-map value of both sides of each chosen box score."""
-    doc = chosen.select("game_pk", F.from_json("body", BOX_DOC).alias("doc"))
     side = lambda s: F.struct(F.lit(s).alias("side"), F.col(f"doc.teams.{s}.team.id").alias("team_id"),
                               F.col(f"doc.teams.{s}.players").alias("players"))
-    sides = doc.select("game_pk", F.inline(F.array(side("home"), side("away"))))
+    sides = chosen.select("game_pk", F.inline(F.array(side("home"), side("away"))))
     return sides.select("game_pk", "side", "team_id", F.explode("players").alias("entry_key", "p"))
 
 
@@ -238,32 +238,23 @@ REVISION_STATS = ["atBats", "runs", "hits", "doubles", "triples", "homeRuns", "r
 def boxscore_revisions(boxscore_files: DataFrame) -> DataFrame:
     """Batting statistics that changed between successive usable fetches of a game.
 
-    Bodies are numbered per game by path with a window (a game has only a
-    handful of fetches), each body's batting blocks are flattened once, and a
-    body is joined to its predecessor on (game, sequence, player).
+    Each body is parsed once, into its players' statistics, and set beside
+    those of the fetch before it (a game has only a handful of fetches).  A
+    player listed twice in one body keeps one block.
     """
-    from pyspark.sql import Window
-    valid = valid_bodies(boxscore_files).select("game_pk", "path", "body")
-    w = Window.partitionBy("game_pk").orderBy("path")
-    return _revisions_from(valid.withColumn("seq", F.row_number().over(w)))
-
-
-def _revisions_from(seq: DataFrame) -> DataFrame:
-    doc = seq.select("game_pk", "path", "seq", F.from_json("body", BOX_DOC).alias("doc"))
-    side = lambda s: F.col(f"doc.teams.{s}.players")
-    players = doc.select("game_pk", "path", "seq",
-                         F.explode(F.array(side("home"), side("away"))).alias("players"))
-    flat = (players.select("game_pk", "path", "seq", F.explode("players").alias("k", "p"))
-            .where(_nonempty(F.col("p.stats.batting")) & F.col("p.person.id").isNotNull())
-            .select("game_pk", "path", "seq", F.col("p.person.id").alias("player_id"),
-                    *[_stat("batting", f).alias(f) for f in REVISION_STATS]))
-    # A player listed on both sides (or twice) of one body keeps one block.
-    flat = (flat.groupBy("game_pk", "path", "seq", "player_id")
-            .agg(F.min(F.struct(*REVISION_STATS)).alias("s")))
-    new = flat.alias("n")
-    old = flat.select("game_pk", (F.col("seq") + 1).alias("seq"), "player_id", F.col("s").alias("s")).alias("o")
-    pairs = new.join(old, ["game_pk", "seq", "player_id"])
-    diffs = pairs.select("game_pk", F.col("n.path").alias("path"), "player_id", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("stat"), F.col(f"o.s.{f}").alias("old_value"), F.col(f"n.s.{f}").alias("new_value"))
+    doc = valid_bodies(boxscore_files).select("game_pk", "path", F.from_json("body", BOX_DOC).alias("doc"))
+    blocks = F.flatten(F.array_compact(F.array(*[F.map_values(f"doc.teams.{s}.players") for s in ("home", "away")])))
+    batted = F.filter(blocks, lambda p: _nonempty(p["stats"]["batting"]) & p["person"]["id"].isNotNull())
+    stats = F.transform(batted, lambda p: F.struct(p["person"]["id"].alias("player_id"), *[
+        F.try_element_at(p["stats"]["batting"], F.lit(f)).cast("int").alias(f) for f in REVISION_STATS]))
+    fetches = doc.select("game_pk", "path", stats.alias("new"))
+    before = F.lag("new").over(Window.partitionBy("game_pk").orderBy("path"))
+    pairs = (fetches.withColumn("old", before).where(F.col("old").isNotNull())
+             .withColumn("player_id", F.explode(F.array_distinct(F.transform("new", lambda n: n["player_id"])))))
+    block = lambda side: F.array_min(F.filter(side, lambda b: b["player_id"] == F.col("player_id")))
+    pairs = (pairs.select("game_pk", "path", "player_id", block("old").alias("o"), block("new").alias("n"))
+             .where(F.col("o").isNotNull()))
+    diffs = pairs.select("game_pk", "path", "player_id", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("stat"), F.col(f"o.{f}").alias("old_value"), F.col(f"n.{f}").alias("new_value"))
         for f in REVISION_STATS])))
     return diffs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
