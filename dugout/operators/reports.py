@@ -2,8 +2,8 @@
 
 Team-level reports start from one row per final game and unpivot it into the
 home and the away team's view with a generator (``inline``), which needs no
-shuffle.  Windows are partitioned by team and season or by player, whose
-sizes are bounded by the length of a season or a career.
+shuffle.  Running series of teams and players are totalled by day first, so
+no window holds all rows of a team or player.
 """
 
 from __future__ import annotations

@@ -156,13 +156,14 @@ def flatten_games(entries: DataFrame) -> DataFrame:
 def boxscore_choice(boxscore_files: DataFrame, **wanted: Column) -> DataFrame:
     """Per game_pk: the usable box score with the greatest path, and file counts.
 
-    The game id is the ``game_pk`` column, never anything in the body.  Bodies
-    are parsed before the shuffle, which carries ``doc``, or the ``wanted``
-    columns made of it, and never a body.
+    The game id is the ``game_pk`` column, never anything in the body.  The
+    shuffle carries the ``wanted`` columns, made of the parsed ``doc``, or else
+    the body, which is smaller than its parsed players and then parsed once a
+    game.
     """
-    parsed = boxscore_files.select("game_pk", "path", "fetched_at", body_reason().isNull().alias("valid"),
+    parsed = boxscore_files.select("game_pk", "path", "fetched_at", "body", body_reason().isNull().alias("valid"),
                                    F.from_json("body", BOX_DOC).alias("doc"))
-    wanted = wanted or {"doc": F.col("doc")}
+    wanted = wanted or {"body": F.col("body")}
     kept = parsed.select("game_pk", "valid", F.when(F.col("valid"), F.col("path")).alias("order"),
                          F.struct("path", "fetched_at", *[c.alias(name) for name, c in wanted.items()]).alias("fetch"))
     agg = kept.groupBy("game_pk").agg(
@@ -185,9 +186,10 @@ def scan_boxscores(boxscore_files: DataFrame) -> DataFrame:
 
 def roster_entries(chosen: DataFrame) -> DataFrame:
     """One row per players-map value of both sides of each chosen box score."""
+    doc = chosen.select("game_pk", F.from_json("body", BOX_DOC).alias("doc"))
     side = lambda s: F.struct(F.lit(s).alias("side"), F.col(f"doc.teams.{s}.team.id").alias("team_id"),
                               F.col(f"doc.teams.{s}.players").alias("players"))
-    sides = chosen.select("game_pk", F.inline(F.array(side("home"), side("away"))))
+    sides = doc.select("game_pk", F.inline(F.array(side("home"), side("away"))))
     return sides.select("game_pk", "side", "team_id", F.explode("players").alias("entry_key", "p"))
 
 
