@@ -10,7 +10,8 @@ windows have equal anchors.  Neighbouring windows with one anchor form a run.
 Runs whose anchor occurs nowhere else are unique.  Runs equal as a whole are
 repeated as a whole.  Only one copy of each remaining run is sent, as text, to
 the task of its anchor, which sorts the runs' suffixes by their hashes and
-verifies the bytes of neighbours in that order.
+verifies the bytes of neighbours in that order.  An anchor with more different
+runs than a task should hold has its windows dealt out by their own hashes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from dugout.sources.tables import read_table
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 40
-RUNS_A_TASK = 100_000
+RUNS_A_TASK = 10_000
 SLICE_BYTES = 2 << 20
 BYTE_VALUES = np.random.default_rng(11).integers(1, 2 ** 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
@@ -105,24 +106,24 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = text.encode("utf-8", "surrogatepass")
             rows += [{"row_id": row, **r, "passage": data[r["start"]:r["start"] + r["windows"] + PASSAGE_BYTES - 1]} for r in runs]
         if rows:
-            yield pa.RecordBatch.from_pylist(rows).select(["row_id", "start", "anchor", "parts", "passage"])
+            yield pa.RecordBatch.from_pylist(rows).select(["row_id", "start", "anchor", "passage"])
 
 
-def repeated_windows(passages: list[bytes], part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, offset) of every window that occurs twice or more among the passages.
-
-    Of ``parts`` tasks that share the passages, each judges the windows whose
-    hash falls to it.
-    """
+def hashed_windows(passages: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The passages' bytes end to end and, for every window, its passage, offset there, start in the bytes and hash."""
     data = np.frombuffer(b"".join(passages), dtype=np.uint8)
     sizes = np.fromiter(map(len, passages), dtype=np.int64, count=len(passages))
     counts = sizes - PASSAGE_BYTES + 1
     owner = np.repeat(np.arange(len(sizes)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     start = (np.cumsum(sizes) - sizes)[owner] + offset
-    hashed = PrefixHashes(data).of(start, start + PASSAGE_BYTES)
-    mine = np.flatnonzero(hashed % np.uint64(parts) == part)
-    order = mine[np.argsort(hashed[mine], kind="stable")]
+    return data, owner, offset, start, PrefixHashes(data).of(start, start + PASSAGE_BYTES)
+
+
+def repeated_windows(passages: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(passage, offset) of every window that occurs twice or more among the passages."""
+    data, owner, offset, start, hashed = hashed_windows(passages)
+    order = np.argsort(hashed, kind="stable")
     close = np.flatnonzero(hashed[order][1:] == hashed[order][:-1])
     views = np.lib.stride_tricks.sliding_window_view(data, PASSAGE_BYTES)
     same = np.concatenate([np.empty(0, dtype=bool), *[
@@ -132,10 +133,10 @@ def repeated_windows(passages: list[bytes], part: int, parts: int) -> tuple[np.n
 
 
 def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive ordered by anchor and part; whole groups are judged together, many small ones at once."""
+    """Rows arrive ordered by anchor; whole groups are judged together, many small ones at once."""
 
     def judged(rows: list[tuple]) -> pa.RecordBatch:
-        owner, offset = repeated_windows([r[4] for r in rows], rows[0][2], rows[0][3])
+        owner, offset = repeated_windows([r[2] for r in rows])
         new = np.append(True, (np.diff(owner) != 0) | (np.diff(offset) != 1))[:len(owner)]
         first = np.flatnonzero(new)
         of = owner[first]
@@ -145,19 +146,40 @@ def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "windows": np.diff(np.append(first, len(owner)))})
 
     held: list[tuple] = []
-    last = None
     for batch in batches:
-        for r in zip(*(batch.column(c).to_pylist() for c in ("row_id", "start", "part", "parts", "passage", "anchor")), strict=True):
-            group = (r[5], r[2])
-            if held and group != last and (len(held) >= 5000 or r[3] > 1 or held[0][3] > 1):
+        for r in zip(*(batch.column(c).to_pylist() for c in ("row_id", "start", "passage", "anchor")), strict=True):
+            if len(held) >= 5000 and r[3] != held[-1][3]:
                 yield judged(held)
                 held = []
-            last = group
             held.append(r)
     if held:
         yield judged(held)
 
 
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "passage", SLICE_BYTES):
+        _, owner, offset, _, hashed = hashed_windows(batch.column("passage").to_pylist())
+        of = pa.array(owner)
+        yield pa.RecordBatch.from_pydict({"row_id": batch.column("row_id").take(of), "start": batch.column("start").take(of),
+                                          "offset": offset.astype(np.int32), "hash": hashed.view(np.int64)})
+
+
+def windows_repeated_anywhere(passages: DataFrame) -> DataFrame:
+    """row_id, start and windows (1) of every window that occurs twice or more among stored passages.
+
+    Windows are counted by their hashes first; only those whose hash occurs
+    again are cut out and counted by their bytes.
+    """
+    hashed = passages.mapInArrow(_hash_windows, "row_id bigint, start bigint, offset int, hash bigint")
+    again = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    close = hashed.join(again, "hash").groupBy("row_id", "start").agg(F.collect_list("offset").alias("offsets"))
+    cut = saved(passages.join(close, ["row_id", "start"]).select("row_id", "start", "passage", F.explode("offsets").alias("offset"))
+                .select("row_id", (F.col("start") + F.col("offset")).alias("start"),
+                        F.substr("passage", F.col("offset") + 1, F.lit(PASSAGE_BYTES)).alias("window")), "close-windows")
+    same = cut.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    return cut.join(same, "window").select("row_id", "start", F.lit(1).cast("bigint").alias("windows"))
+
+
 def repeated_stretches(rows: DataFrame) -> DataFrame:
     """row_id and ``found``: where windows that also occur elsewhere start (start, windows), over numbered rows."""
     texts = rows.select("row_id", filled(F.col("doc.text")).alias("text"))
@@ -169,14 +191,17 @@ def repeated_stretches(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_id", "start", "windows")).alias("one")), "kinds-of-runs")
     whole = shared.join(kinds.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select("row_id", "start", "windows")
 
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    wanted = (kinds.join(mixed, "anchor").select("one.*", "anchor", F.ceil(F.col("kinds") / RUNS_A_TASK).alias("parts"))
-              .groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "parts")).alias("runs")))
-    cut = (texts.join(wanted, "row_id").mapInArrow(
-        _cut_runs, "row_id bigint, start bigint, anchor bigint, parts bigint, passage binary")
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))))
-    some = (cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    def passages(anchors: DataFrame) -> DataFrame:
+        wanted = (kinds.join(anchors.select("anchor"), "anchor").select("one.*", "anchor")
+                  .groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")))
+        return texts.join(wanted, "row_id").mapInArrow(_cut_runs, "row_id bigint, start bigint, anchor bigint, passage binary")
+
+    mixed = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-anchors")
+    some = (passages(mixed.where(F.col("kinds") <= RUNS_A_TASK)).repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(_judge_runs, "row_id bigint, start bigint, windows bigint"))
+    frequent = mixed.where(F.col("kinds") > RUNS_A_TASK)
+    if not frequent.isEmpty():
+        some = some.unionAll(windows_repeated_anywhere(saved(passages(frequent), "frequent-passages")))
     return whole.unionAll(some).groupBy("row_id").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from dugout.llm import repeated_passages
 from dugout.llm.common import numbered
 from dugout.llm.exact_dedup import drop_exact_copies
 from dugout.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -54,10 +55,7 @@ def test_a_large_group_of_different_copies_is_one_class(spark):
     assert drop_near_duplicates(documents(spark, texts)).count() == 1
 
 
-def test_repeated_passages_match_brute_force(spark):
-    passage, other = prose(6, 50), prose(7, 40)
-    texts = [f"é{prose(8)} {passage} end", f"{passage}{prose(9)}", f"{other} {other} {other}", passage[:PASSAGE_BYTES - 1],
-             "ab" * 300, None, "", prose(10), prose(11) + passage[5:5 + PASSAGE_BYTES], prose(10)]
+def check_repeats(spark, texts):
     rows = numbered(documents(spark, texts))
     got = {r.doc_id: r for r in remove_repeats(rows).join(rows.select("row_id", "doc.doc_id"), "row_id").collect()}
     data = [(t or "").encode() for t in texts]
@@ -68,3 +66,26 @@ def test_repeated_passages_match_brute_force(spark):
         assert bytes(got[i].kept) == bytes(b for k, b in enumerate(d) if k not in gone)
         assert (got[i].n_bytes, got[i].n_removed) == (len(d), len(gone))
         assert got[i].n_spans == sum(k - 1 not in gone for k in gone)
+
+
+def test_repeated_passages_match_brute_force(spark):
+    passage, other = prose(6, 50), prose(7, 40)
+    texts = [f"é{prose(8)} {passage} end", f"{passage}{prose(9)}", f"{other} {other} {other}", passage[:PASSAGE_BYTES - 1],
+             "ab" * 300, None, "", prose(10), prose(11) + passage[5:5 + PASSAGE_BYTES], prose(10)]
+    check_repeats(spark, texts)
+
+
+def test_no_task_holds_all_passages_of_a_frequent_line(spark, monkeypatch):
+    judge, most = repeated_passages._judge_runs, 20
+
+    def judge_few(batches):
+        held = Counter()
+        for batch in batches:
+            held.update(batch.column("anchor").to_pylist())
+            assert max(held.values()) <= most
+            yield from judge([batch])
+
+    monkeypatch.setattr(repeated_passages, "RUNS_A_TASK", most)
+    monkeypatch.setattr(repeated_passages, "_judge_runs", judge_few)
+    line, longer = prose(12, 27)[:150], prose(13, 60)[:205]
+    check_repeats(spark, [f"{prose(100 + i, 40)} {line if i % 2 else longer} {prose(300 + i % 70, 40)}" for i in range(120)])
