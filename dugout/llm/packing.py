@@ -183,11 +183,11 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
 
 
 def packed(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Documents packed into sequences: one row per piece with the checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_file)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """Documents packed into sequences: one row per piece with its token ids and its place."""
+    return pack_pieces(token_pieces(docs, tokenizer_file))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 4096 tokens."""
-    return packed(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """All documents packed into training sequences of 4096 tokens, with a checksum of each piece's ids."""
+    pieces = packed(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

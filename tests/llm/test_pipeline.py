@@ -14,3 +14,4 @@ def test_stages_over_small_odd_tables(spark, data_dir):
     assert 0.7 * before < docs.count() < before
     packed = corpus_pipeline.pack(spark, docs, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+    assert packed.where("ids is null or octet_length(ids) != 4 * length").count() == 0
