@@ -1,9 +1,11 @@
 """Replaces personal data by surrogates of the same type, script and format.
 
-A surrogate depends on a secret key and on the entity alone, so an entity gets
-the same surrogate wherever it occurs.  Digits stay digits, vowels stay vowels
-and consonants stay consonants of their script and case; titled names keep
-their title, and a given name is drawn from names of the title's gender.
+A surrogate depends on a secret key and on the entity alone, however it is
+written: an address in any letter case, a number in any grouping, and a family
+name with or without a given name get the same surrogate, in the format of each
+mention.  Digits stay digits, vowels stay vowels and consonants stay consonants
+of their script and case.  Titled names keep their title, and a given name is drawn from names of
+the title's gender.
 Surrogates are checked over the whole corpus: where two entities would get the
 same one, or one that is itself an entity of the corpus, all but the first are
 drawn again, until every entity has a surrogate of its own.
@@ -29,6 +31,10 @@ PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
 NAME = r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 PATTERN = "|".join([EMAIL, IBAN, ADDRESS, SOCIAL, CARD, PHONE, NAME])
 
+# The calling codes of countries have one to three digits.
+CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+MARKS = " \u00a0.-/()+"
+
 FEMALE_TITLE = r"^(Mrs|Ms|Frau|Madame|Señora)\b"
 FEMALE_NAMES = ["Anna", "Clara", "Elena", "Irene", "Julia", "Laura", "Maria", "Sofia"]
 MALE_NAMES = ["Adam", "Daniel", "Felix", "Hugo", "Lucas", "Martin", "Oscar", "Simon"]
@@ -48,39 +54,79 @@ def _number(hexes: Column, place: Column | int) -> Column:
 
 
 def like_for_like(text: Column, hexes: Column) -> Column:
-    """Digits, vowels and consonants replaced by others of their kind; everything else stays."""
+    """Digits, vowels and consonants replaced by others of their kind; everything else stays.
+
+    Places are counted from the end and without marks, so they do not depend on grouping.
+    """
 
     def drawn(i: Column) -> Column:
         letter = F.substr(text, i, F.lit(1))
         small = F.translate(F.lower(letter), ACCENTED, PLAIN)
-        number = _number(hexes, i * 7)
+        number = _number(hexes, F.length(F.translate(F.substr(text, i), MARKS, "")) * 7)
         new = F.when(small.between("0", "9"), F.pmod(number, F.lit(10)).cast("string"))
+        cased = lambda picked: F.when(letter == F.lower(letter), picked).otherwise(F.upper(picked))
         for alphabet in ALPHABETS:
             picked = F.substr(F.lit(alphabet), F.lit(1) + F.pmod(number, F.lit(len(alphabet))), F.lit(1))
-            new = new.when(F.contains(F.lit(alphabet), small), F.when(letter == F.lower(letter), picked).otherwise(F.upper(picked)))
+            new = new.when(F.contains(F.lit(alphabet), small), cased(picked))
         return new.otherwise(letter)
 
     return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), drawn), "")
 
 
-def surrogate(entity: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity at the given attempt."""
-    hexes = draws(F.lit("surrogate"), entity, attempt, key)
-    local = like_for_like(F.substring_index(entity, "@", 1), hexes)
-    email = F.concat(local, F.lit("@mail"), F.pmod(_number(hexes, 3), F.lit(100)).cast("string"), F.lit(".example."),
-                     F.get(F.array(*map(F.lit, ["com", "net", "org"])), F.pmod(_number(hexes, 11), F.lit(3))))
-    octets = F.array_join(F.array(*[F.lit(1) + F.pmod(_number(hexes, 4 * i), F.lit(223)) for i in range(4)]).cast("array<string>"), ".")
+def entity_key(entity: Column) -> Column:
+    """What all ways of writing an entity share: the lower-case address, the family name, or the letters and digits."""
+    number = F.regexp_replace(entity, r"^\+1(?=\D*(?:\d\D*){10}$)|\(0\)|[^\p{L}\p{N}+]", "")
+    return (F.when(F.contains(entity, F.lit("@")), F.lower(entity)).when(entity.rlike(f"^{ADDRESS}$"), entity)
+            .when(entity.rlike(f"^{NAME}$"), F.concat(F.lit("family "), F.lower(F.substring_index(entity, " ", -1))))
+            .otherwise(number))
+
+
+def person_key(entity: Column) -> Column:
+    """Gender, given and family name of a name that has both; null for all else."""
+    parts = F.split(entity, " ")
+    return F.when(entity.rlike(f"^{NAME}$") & (F.size(parts) > 2), F.concat_ws(
+        " ", F.lit("person"), F.when(entity.rlike(FEMALE_TITLE), "f").otherwise("m"), F.lower(F.get(parts, F.lit(1))), F.lower(F.get(parts, F.lit(2)))))
+
+
+def given_name(person: Column, attempt: Column, key: str) -> Column:
+    """A given name of the person's gender; from the fourth attempt on a compound one, so that they never run out."""
+
+    def of(hexes: Column) -> Column:
+        names = F.when(person.startswith("person f "), F.array(*map(F.lit, FEMALE_NAMES))).otherwise(F.array(*map(F.lit, MALE_NAMES)))
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(attempt - 1, F.lit(1))),
+                                        lambda i: F.get(names, F.pmod(_number(hexes, i * 5), F.lit(8)))), "-")
+
+    return F.get(F.transform(F.array(draws(F.lit("given"), person, attempt, key)), of), F.lit(0))
+
+
+def surrogate(entity: Column, attempt: Column, given_attempt: Column, key: str) -> Column:
+    """The replacement of a mention, at the given attempts for its entity and for its given name."""
+
+    def of(hexes: Column) -> Column:
+        local = like_for_like(F.substring_index(entity, "@", 1), hexes)
+        email = F.concat(local, F.lit("@mail"), F.pmod(_number(hexes, 3), F.lit(100)).cast("string"), F.lit(".example."),
+                         F.get(F.array(*map(F.lit, ["com", "net", "org"])), F.pmod(_number(hexes, 11), F.lit(3))))
+        octets = F.array_join(F.array(*[F.lit(1) + F.pmod(_number(hexes, 4 * i), F.lit(223)) for i in range(4)]).cast("array<string>"), ".")
+        parts = F.split(entity, " ")
+        family = like_for_like(F.element_at(parts, -1), hexes)
+        given = F.when(F.size(parts) > 2, given_name(person_key(entity), given_attempt, key))
+        name = F.concat_ws(" ", F.get(parts, F.lit(0)), given, family)
+        prefix = F.regexp_extract(
+            entity, rf"^({CALLING_CODE}[ .-]?(?:\(0\)[ .-]?)?|[A-Z]{{2}}|\d(?=\d{{3}}[ -]?\d{{4}}[ -]?\d{{4}}[ -]?\d{{4}}$))?", 0)
+        number = F.concat(prefix, like_for_like(F.substr(entity, F.length(prefix) + 1), hexes))
+        return (F.when(F.contains(entity, F.lit("@")), email).when(entity.rlike(f"^{ADDRESS}$"), octets)
+                .when(entity.rlike(f"^{NAME}$"), name).otherwise(number))
+
+    # The lambda binds the draws, so they are computed once for all letters.
+    return F.get(F.transform(F.array(draws(F.lit("surrogate"), entity_key(entity), attempt, key)), of), F.lit(0))
+
+
+def surrogate_key(entity: Column, mention: Column, attempt: Column, key: str) -> Column:
+    """The key that the surrogate of a key has, given one of its mentions."""
     parts = F.split(entity, " ")
-    female = entity.rlike(FEMALE_TITLE)
-    given = F.get(F.when(female, F.array(*map(F.lit, FEMALE_NAMES))).otherwise(F.array(*map(F.lit, MALE_NAMES))),
-                  F.pmod(_number(hexes, 5), F.lit(8)))
-    family = like_for_like(F.element_at(parts, -1), hexes)
-    name = F.when(F.size(parts) > 2, F.concat_ws(" ", F.get(parts, F.lit(0)), given, family)).otherwise(
-        F.concat_ws(" ", F.get(parts, F.lit(0)), family))
-    prefix = F.regexp_extract(entity, r"^(\+\d{1,3}[ .-]?|[A-Z]{2}|\d(?=\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}$))?", 0)
-    number = F.concat(prefix, like_for_like(F.substr(entity, F.length(prefix) + 1), hexes))
-    return (F.when(F.contains(entity, F.lit("@")), email).when(entity.rlike(f"^{ADDRESS}$"), octets)
-            .when(entity.rlike(f"^{NAME}$"), name).otherwise(number))
+    person = F.concat_ws(" ", F.get(parts, F.lit(0)), F.get(parts, F.lit(1)), F.lower(given_name(entity, attempt, key)), F.get(parts, F.lit(3)))
+    return F.when(entity.startswith("person "), person).otherwise(
+        F.get(F.transform(F.array(surrogate(mention, attempt, F.lit(0), key)), entity_key), F.lit(0)))
 
 
 def found_entities(text: Column) -> Column:
@@ -90,20 +136,21 @@ def found_entities(text: Column) -> Column:
 def redrawn(entities: DataFrame, key: str) -> DataFrame:
     """The entities (entity, attempt) whose first surrogate is taken, with the attempt that gives a free one.
 
-    An entity keeps its surrogate if no other entity has the same text as it
-    and it is the first of those that drew it; the others draw again.
+    Entities are given by their keys, each with one mention.  An entity keeps
+    its surrogate if no entity has the same key as it and it is the first of
+    those that drew it; the others draw again.
     """
     drawn = saved(entities.withColumn("attempt", F.lit(0))
-                  .withColumn("surrogate", surrogate(F.col("entity"), F.col("attempt"), key)), "surrogates")
+                  .withColumn("surrogate", surrogate_key(F.col("entity"), F.col("mention"), F.col("attempt"), key)), "surrogates")
     while True:
         firsts = drawn.groupBy("surrogate").agg(F.min(F.struct("attempt", "entity")).alias("first"))
         real = drawn.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
         judged = drawn.join(firsts, "surrogate").join(real, "surrogate", "left")
         taken = saved(judged.where(F.col("real").isNotNull() | (F.col("first.entity") != F.col("entity")))
-                      .select("entity", (F.col("attempt") + 1).alias("attempt")), "taken-surrogates")
+                      .select("entity", "mention", (F.col("attempt") + 1).alias("attempt")), "taken-surrogates")
         if taken.isEmpty():
             return drawn.where("attempt > 0").select("entity", "attempt")
-        again = taken.withColumn("surrogate", surrogate(F.col("entity"), F.col("attempt"), key))
+        again = taken.withColumn("surrogate", surrogate_key(F.col("entity"), F.col("mention"), F.col("attempt"), key))
         drawn = saved(drawn.join(taken.select("entity"), "entity", "left_anti").unionByName(again), "surrogates")
 
 
@@ -114,14 +161,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced alike.
     """
     entities = saved(docs.select("doc_id", found_entities(F.col("text")).alias("entities")).where(F.size("entities") > 0), "entities")
-    each = entities.select("doc_id", F.explode("entities").alias("entity"))
-    moved = (each.join(redrawn(each.select("entity").distinct(), key), "entity")
+    mentions = entities.select("doc_id", F.explode("entities").alias("mention"))
+    each = mentions.select("doc_id", "mention", F.explode(F.array_compact(F.array(
+        entity_key(F.col("mention")), person_key(F.col("mention"))))).alias("entity"))
+    moved = (each.join(redrawn(each.groupBy("entity").agg(F.min("mention").alias("mention")), key), "entity")
              .groupBy(F.col("doc_id").alias("id")).agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("attempts")))
     moved = saved(moved, "redrawn-entities")
     rows = docs.select("doc_id", "text").join(moved, F.col("doc_id").eqNullSafe(F.col("id")), "left")
     found = rows.select("doc_id", "text", "attempts", found_entities(F.col("text")).alias("entities"))
-    attempt = lambda e: F.coalesce(F.get(F.map_values(F.map_filter("attempts", lambda k, _: k == e)), F.lit(0)), F.lit(0))
-    new = F.transform("entities", lambda e: surrogate(e, attempt(e), key))
+    attempt = lambda k: F.coalesce(F.try_element_at("attempts", k), F.lit(0))
+    new = F.transform("entities", lambda e: surrogate(e, attempt(entity_key(e)), attempt(person_key(e)), key))
     between = F.split(F.col("text"), PATTERN, -1)
     text = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, filled(b))), "")
     return found.select("doc_id", F.when(F.size("entities") > 0, text).otherwise(F.col("text")).alias("text"),

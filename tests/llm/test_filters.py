@@ -107,3 +107,13 @@ def test_surrogates_keep_type_and_stay_apart(spark):
     cards = [got[i].text for i in range(4, 204)]
     assert len(set(cards)) == 200 and not set(cards) & set(texts) and all(re.fullmatch(r"card 4\d{15}", c) for c in cards)
     assert replace_personal_data(spark.createDataFrame([], SCHEMA), "key").count() == 0
+
+
+def test_one_entity_has_one_surrogate_however_it_is_written(spark):
+    # All personal data here is made up for the test.
+    texts = ["Frau Anna Weber; Frau Weber; Frau Clara Weber", "Jo.Doe@Mail.example.org; jo.doe@mail.example.org",
+             "+1 (469) 555-0100; 469-555-0100; +1.469.555.0100"]
+    names, mails, phones = (r.text.split("; ") for r in replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect())
+    assert len({n.split()[-1] for n in names}) == 1 and "Weber" not in names[0] and len(set(names)) == 3
+    assert mails[0] != mails[1] and mails[0].lower() == mails[1]
+    assert len({re.sub(r"\D", "", n)[-10:] for n in phones}) == 1
