@@ -4,7 +4,8 @@ A surrogate depends on a secret key and on the entity alone, however it is
 written: an address in any letter case, a number in any grouping, and a family
 name with or without a given name get the same surrogate, in the format of each
 mention.  Digits stay digits, vowels stay vowels and consonants stay consonants
-of their script and case.  Titled names keep their title, and a given name is drawn from names of
+of their script and case; letters of further scripts become others of their
+script.  Titled names keep their title, and a given name is drawn from names of
 the title's gender.
 Surrogates are checked over the whole corpus: where two entities would get the
 same one, or one that is itself an entity of the corpus, all but the first are
@@ -22,14 +23,16 @@ from dugout.sources.tables import read_table
 KEY = "replace this key in production"
 
 # The forms of personal data that are recognised, tried in this order at each place.
-EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+EMAIL = r"[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+"
 IBAN = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 SOCIAL = r"\b\d{3}-\d{2}-\d{4}\b"
 CARD = r"(?<!\w)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
+PHONE = r"(?<!\w)(?:\+1[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
+# A plus and 8 to 15 digits, however they are grouped.
+INTERNATIONAL = r"(?<!\w)\+\d(?:(?:[ .-]?\(|\)[ .-]?|[ .\u00a0/-])?\d){7,14}(?!\w)"
 NAME = r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
-PATTERN = "|".join([EMAIL, IBAN, ADDRESS, SOCIAL, CARD, PHONE, NAME])
+PATTERN = "|".join([EMAIL, IBAN, ADDRESS, SOCIAL, CARD, PHONE, INTERNATIONAL, NAME])
 
 # The calling codes of countries have one to three digits.
 CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
@@ -53,6 +56,14 @@ def _number(hexes: Column, place: Column | int) -> Column:
     return F.conv(F.substr(hexes, start, F.lit(4)), 16, 10).cast("int")
 
 
+def script_letters(letter: Column) -> Column:
+    """The letters, or for a digit the digits, in the same row of 32 of the code chart, where one script stands."""
+    row = F.ascii(letter) - F.pmod(F.ascii(letter), F.lit(32))
+    signs = F.transform(F.sequence(row, row + 31), lambda c: F.decode(F.unhex(F.lpad(F.hex(c), 8, "0")), "UTF-32"))
+    return F.when(letter.rlike(r"\p{Nd}"), F.filter(signs, lambda c: c.rlike(r"\p{Nd}"))).otherwise(
+        F.filter(signs, lambda c: c.rlike(r"[\p{Ll}\p{Lo}\p{Lm}]")))
+
+
 def like_for_like(text: Column, hexes: Column) -> Column:
     """Digits, vowels and consonants replaced by others of their kind; everything else stays.
 
@@ -68,7 +79,8 @@ def like_for_like(text: Column, hexes: Column) -> Column:
         for alphabet in ALPHABETS:
             picked = F.substr(F.lit(alphabet), F.lit(1) + F.pmod(number, F.lit(len(alphabet))), F.lit(1))
             new = new.when(F.contains(F.lit(alphabet), small), cased(picked))
-        return new.otherwise(letter)
+        further = F.get(F.transform(F.array(script_letters(small)), lambda of: F.get(of, F.pmod(number, F.size(of)))), F.lit(0))
+        return new.when((F.ascii(small) > 127) & small.rlike(r"[\p{L}\p{Nd}]"), cased(further)).otherwise(letter)
 
     return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), drawn), "")
 

@@ -112,8 +112,22 @@ def test_surrogates_keep_type_and_stay_apart(spark):
 def test_one_entity_has_one_surrogate_however_it_is_written(spark):
     # All personal data here is made up for the test.
     texts = ["Frau Anna Weber; Frau Weber; Frau Clara Weber", "Jo.Doe@Mail.example.org; jo.doe@mail.example.org",
-             "+1 (469) 555-0100; 469-555-0100; +1.469.555.0100"]
-    names, mails, phones = (r.text.split("; ") for r in replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect())
+             "+1 (469) 555-0100; 469-555-0100; +1.469.555.0100", "+49 30 12345678; +49 (0)30 1234-5678; +493012345678"]
+    names, mails, phones, german = (r.text.split("; ") for r in replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect())
     assert len({n.split()[-1] for n in names}) == 1 and "Weber" not in names[0] and len(set(names)) == 3
     assert mails[0] != mails[1] and mails[0].lower() == mails[1]
-    assert len({re.sub(r"\D", "", n)[-10:] for n in phones}) == 1
+    for numbers in (phones, german):
+        assert len({re.sub(r"\(0\)|\D", "", n)[-10:] for n in numbers}) == 1
+    assert re.fullmatch(r"\+49 \(0\)\d\d \d{4}-\d{4}", german[1]) and not german[0].endswith("12345678")
+
+
+def test_foreign_numbers_and_scripts_are_replaced(spark):
+    # All personal data here is made up for the test.
+    texts = ["Tel. +49 30 12345678.", "Tel. +33 1 23 45 67 89, 5 Uhr", "王小明@mail.example.org", "محمد@mail.example.org", "łőž@mail.example.org"]
+    found = replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()
+    assert [r.n_entities for r in found] == [1] * 5
+    assert re.fullmatch(r"Tel\. \+49 \d\d \d{8}\.", found[0].text) and "12345678" not in found[0].text
+    assert re.fullmatch(r"Tel\. \+33 \d( \d\d){4}, 5 Uhr", found[1].text) and "23 45 67 89" not in found[1].text
+    for r, script in zip(found[2:], ["[\u4e00-\u9fff]{3}", "[\u0620-\u06ff]{4}", "[a-z\u0100-\u017f]{3}"], strict=True):
+        local = r.text.split("@")[0]
+        assert re.fullmatch(script, local) and local != texts[r.doc_id].split("@")[0]
