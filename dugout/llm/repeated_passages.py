@@ -171,12 +171,12 @@ def windows_repeated_anywhere(passages: DataFrame) -> DataFrame:
     again are cut out and counted by their bytes.
     """
     hashed = passages.mapInArrow(_hash_windows, "row_id bigint, start bigint, offset int, hash bigint")
-    again = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    again = saved(hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
     close = hashed.join(again, "hash").groupBy("row_id", "start").agg(F.collect_list("offset").alias("offsets"))
     cut = saved(passages.join(close, ["row_id", "start"]).select("row_id", "start", "passage", F.explode("offsets").alias("offset"))
                 .select("row_id", (F.col("start") + F.col("offset")).alias("start"),
                         F.substr("passage", F.col("offset") + 1, F.lit(PASSAGE_BYTES)).alias("window")), "close-windows")
-    same = cut.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    same = saved(cut.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "repeated-windows")
     return cut.join(same, "window").select("row_id", "start", F.lit(1).cast("bigint").alias("windows"))
 
 
@@ -185,7 +185,8 @@ def repeated_stretches(rows: DataFrame) -> DataFrame:
     texts = rows.select("row_id", filled(F.col("doc.text")).alias("text"))
     runs = saved(texts.where(F.octet_length("text") >= PASSAGE_BYTES).mapInArrow(
         _find_runs, "row_id bigint, start bigint, windows bigint, anchor bigint, digest bigint"), "runs")
-    anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Keys are stored before they are joined: only then does Spark split a frequent key over several tasks.
+    anchors = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     shared = saved(runs.join(anchors, "anchor"), "shared-runs")
     kinds = saved(shared.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_id", "start", "windows")).alias("one")), "kinds-of-runs")
