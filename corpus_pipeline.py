@@ -9,12 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dugout.llm.common import numbered, saved
 from dugout.llm.decontamination import drop_contaminated
 from dugout.llm.exact_dedup import drop_exact_copies
-from dugout.llm.language_id import UNKNOWN, identify_language, language_prototypes
+from dugout.llm.language_id import identify_language, language_prototypes
 from dugout.llm.near_dedup import drop_near_duplicates
 from dugout.llm.packing import VOCABULARY, packed
 from dugout.sources.tables import read_table
@@ -24,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drops documents in no known language: those without a letter or unlike every language learned."""
     rows = numbered(docs)
     found = identify_language(rows.select("row_id", "doc.text"), language_prototypes(docs), ["row_id"])
-    known = saved(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select("row_id"), "known-languages")
+    known = saved(found.where("known").select("row_id"), "known-languages")
     return rows.join(known, "row_id", "left_semi").select("doc.*")
 
 

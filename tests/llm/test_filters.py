@@ -5,6 +5,7 @@ from datetime import datetime
 
 import numpy as np
 
+import corpus_pipeline
 from dugout.llm.decontamination import benchmark_matches, drop_contaminated
 from dugout.llm.language_id import identify_language, language_prototypes
 from dugout.llm.pii import replace_personal_data
@@ -21,6 +22,15 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_dir):
     assert sum(r.lang == r.lang_pred for r in found) / len(found) > 0.97
 
 
+def test_texts_in_no_learned_language_are_dropped(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
+    found = identify_language(docs.where("doc_id % 4 = 0"), language_prototypes(docs.where("doc_id % 4 > 0")), ["doc_id"]).collect()
+    assert sum(r.known for r in found) / len(found) > 0.98
+    unlearned = docs.selectExpr("doc_id", "text", "if(lang = 'de', null, lang) lang", "source", "lang = 'de' and length(text) >= 128 german")
+    kept = corpus_pipeline.keep_known_languages(spark, unlearned, "")
+    assert kept.where("german").count() < 0.05 * unlearned.where("german").count()
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = documents(spark, [None, "", "12 $ 3", "abc"])
     known = identify_language(docs, {"en": np.ones(1024)}, ["doc_id"]).collect()
