@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,11 +16,24 @@ SHINGLE_WORDS = 5
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` to the cluster's shared folder and reads it back, which cuts its lineage."""
     path = new_run_dir(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes the files of tables returned by ``saved`` that nothing will read any more."""
+    for table in tables:
+        spark, path = table.sparkSession, _folders.pop(table)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def numbered(docs: DataFrame, label: str = "documents") -> DataFrame:
