@@ -20,11 +20,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators import audit, history, marts, quality, reports, staging, star
+from dugout.operators import audit, history, marts, quality, ratings, reports, staging, star
 from dugout.operators.ingest import IngestParams, run_timestamp
 from dugout.sources import landing
 from dugout.session import apply_session_conf
-from dugout.sources.tables import read_table, table_path
+from dugout.sources.tables import read_bodies, read_table, table_path
 
 TEAM_ID = 116
 RUN_TS = datetime(2026, 10, 1, 12, 0, 0)
@@ -44,6 +44,11 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _bodies(spark: SparkSession, root: str, name: str) -> DataFrame:
+    apply_session_conf(spark)
+    return read_bodies(spark, root, name)
+
+
 def ingest_params(lookback_days: int = 0) -> IngestParams:
     """The default ingest run: through 2026-10-01, run at 2026-10-01 12:00 UTC."""
     return IngestParams(as_of=AS_OF, run_ts=RUN_TS, season_start=SEASON_START, lookback_days=lookback_days)
@@ -163,6 +168,16 @@ def join_current_player(spark, root):
     return history.join_current_player(_t(spark, root, "raw_batting"), _t(spark, root, "player_versions"))
 
 
+def join_player_at_game(spark, root):
+    """Each batting line with the team and position its player was known to have that day."""
+    return history.join_player_at_game(_t(spark, root, "raw_batting"), _t(spark, root, "player_versions"))
+
+
+def team_change_impact(spark, root):
+    """How hitters did with their new team and with the one before."""
+    return history.team_change_impact(_t(spark, root, "raw_batting"))
+
+
 def daily_snapshot_replay(spark, root):
     """The history that daily snapshot runs over the loaded lines would build."""
     return history.daily_snapshot_replay(_t(spark, root, "raw_batting"), _t(spark, root, "raw_pitching"),
@@ -300,6 +315,11 @@ def standings_by_season(spark, root):
     return reports.standings_by_season(_t(spark, root, "raw_games"))
 
 
+def team_ratings(spark, root):
+    """Every season's teams rated by run differential and strength of schedule."""
+    return ratings.team_ratings(_t(spark, root, "raw_games"))
+
+
 def head_to_head(spark, root):
     """Season series between every pair of teams."""
     return reports.head_to_head(_t(spark, root, "raw_games"))
@@ -395,14 +415,14 @@ def load_latency(spark, root):
 
 def scan_schedule(spark, root):
     """Every game entry of every usable schedule body."""
-    return landing.schedule_entries(_t(spark, root, "schedule_files"))
+    return landing.schedule_entries(_bodies(spark, root, "schedule_files"))
 
 
 def quarantine_payloads(spark, root):
     """Rejected bodies, written to a quarantine folder and returned from it."""
     from dugout.session import new_run_dir
     out = f"{new_run_dir(spark, 'quarantine')}/rejected"
-    (landing.quarantine_payloads(_t(spark, root, "schedule_files"), _t(spark, root, "boxscore_files"))
+    (landing.quarantine_payloads(_bodies(spark, root, "schedule_files"), _bodies(spark, root, "boxscore_files"))
         .write.mode("errorifexists").parquet(out))
     return spark.read.parquet(out)
 
@@ -424,27 +444,32 @@ def flatten_games(spark, root):
 
 def scan_boxscores(spark, root):
     """The chosen box score of every game and what was landed for it."""
-    return landing.scan_boxscores(_t(spark, root, "boxscore_files"))
+    return landing.scan_boxscores(_bodies(spark, root, "boxscore_files"))
 
 
 def explode_players(spark, root):
     """Every roster entry of every chosen box score."""
-    return landing.explode_players(landing.boxscore_choice(_t(spark, root, "boxscore_files")))
+    return landing.explode_players(_bodies(spark, root, "boxscore_files"))
 
 
 def batting_lines(spark, root):
     """Batting lines from the chosen box scores."""
-    return landing.batting_lines(landing.boxscore_choice(_t(spark, root, "boxscore_files")))
+    return landing.batting_lines(_bodies(spark, root, "boxscore_files"))
 
 
 def pitching_lines(spark, root):
     """Pitching lines from the chosen box scores."""
-    return landing.pitching_lines(landing.boxscore_choice(_t(spark, root, "boxscore_files")))
+    return landing.pitching_lines(_bodies(spark, root, "boxscore_files"))
 
 
 def boxscore_revisions(spark, root):
     """Batting statistics changed between successive box-score fetches."""
-    return landing.boxscore_revisions(_t(spark, root, "boxscore_files"))
+    return landing.boxscore_revisions(_bodies(spark, root, "boxscore_files"))
+
+
+def stat_field_drift(spark, root):
+    """Which statistics the box scores of each month carry."""
+    return landing.stat_field_drift(_bodies(spark, root, "boxscore_files"))
 
 
 def landing_vs_raw_diff(spark, root):
@@ -471,35 +496,40 @@ def missing_boxscores(spark, root):
     """Games of the next ingest batch without a usable box score."""
     from dugout.operators import ingest
     batch = ingest.batch_entries(scan_schedule(spark, root), _t(spark, root, "raw_games"), ingest_params())
-    return ingest.missing_boxscores(batch, _t(spark, root, "boxscore_files"))
+    return ingest.missing_boxscores(batch, _bodies(spark, root, "boxscore_files"))
 
 
 # ---------------------------------------------------------------------- ingest
-# An ingest job works on a copy: the given raw tables are adopted into a new
-# warehouse folder (partitioned by game bucket) below the shared folder, the
-# run loads into it, and the job returns the table it was asked for.
+# An ingest job starts a new warehouse folder below the shared folder.  The given
+# raw tables are read in place, the run's games are loaded beside them, and the job
+# returns the table it was asked for.
 
 RAW_TABLES = ("raw_games", "raw_batting", "raw_pitching")
 
 
+def linked_warehouse(spark, root) -> str:
+    """A new warehouse that starts from the given raw tables, read in place."""
+    from dugout.plans.raw_store import link_tables
+    from dugout.session import new_run_dir
+    warehouse = new_run_dir(spark, "warehouse")
+    link_tables(spark, warehouse, {t: table_path(spark, root, t) for t in RAW_TABLES})
+    return warehouse
+
+
 def ingest_over_tables(spark, root, lookback_days: int = 0, existing_tables: bool = True):
-    """Run one ingest over the given raw tables, which are read in place; returns (warehouse, report)."""
-    from dugout.plans.ingest_run import link_tables, run_ingest
+    """Run one ingest over the given raw tables; returns (warehouse, report)."""
+    from dugout.plans.ingest_run import run_ingest
     from dugout.session import new_run_dir
-    run = new_run_dir(spark, "ingest")
-    warehouse = f"{run}/warehouse"
-    if existing_tables:
-        link_tables(spark, warehouse, {t: table_path(spark, root, t) for t in RAW_TABLES})
-    report = run_ingest(spark, warehouse, _t(spark, root, "schedule_files"), _t(spark, root, "boxscore_files"),
-                        ingest_params(lookback_days), run_dir=f"{run}/run")
+    apply_session_conf(spark)
+    warehouse = linked_warehouse(spark, root) if existing_tables else new_run_dir(spark, "warehouse")
+    report = run_ingest(spark, warehouse, _bodies(spark, root, "schedule_files"), _bodies(spark, root, "boxscore_files"),
+                        ingest_params(lookback_days))
     return warehouse, report
 
 
 def _warehouse_table(spark, warehouse, table):
-    from dugout.plans.ingest_run import read_raw
-    from dugout.schemas import TABLE_SCHEMAS
-    df = read_raw(spark, warehouse, table)
-    return df if df is not None else spark.createDataFrame([], TABLE_SCHEMAS[table])
+    from dugout.plans.raw_store import read_raw_tables
+    return read_raw_tables(spark, warehouse)[table]
 
 
 def incremental_ingest(spark, root):
@@ -526,6 +556,41 @@ def lookback_reingest(spark, root):
     return _warehouse_table(spark, warehouse, "raw_games")
 
 
+def repair_raw_tables(spark, root):
+    """The raw batting table after a repair of all raw tables: one row per key, lines without a player set aside."""
+    from dugout.plans import repair_run
+    apply_session_conf(spark)
+    warehouse = linked_warehouse(spark, root)
+    repair_run.repair_raw_tables(spark, warehouse)
+    return _warehouse_table(spark, warehouse, "raw_batting")
+
+
+def fill_player_ids(spark, root):
+    """The lines loaded without a player id, and the ids found for them."""
+    from dugout.plans import repair_run
+    apply_session_conf(spark)
+    return repair_run.fill_player_ids(spark, linked_warehouse(spark, root))
+
+
+def reload_corrected_games(spark, root):
+    """The loaded games that the source has corrected since, which are loaded again."""
+    from dugout.plans import repair_run
+    return repair_run.reload_corrected_games(
+        spark, linked_warehouse(spark, root), _bodies(spark, root, "schedule_files"), _bodies(spark, root, "boxscore_files"), ingest_params())
+
+
+def refresh_season_marts(spark, root):
+    """The league's batting mart, brought up to date after an ingest that reads back 45 days."""
+    from dugout.plans.ingest_run import run_ingest
+    from dugout.plans.mart_refresh import read_mart, refresh_season_marts as refresh
+    apply_session_conf(spark)
+    warehouse = linked_warehouse(spark, root)
+    refresh(spark, warehouse, f"{warehouse}/marts")
+    run_ingest(spark, warehouse, _bodies(spark, root, "schedule_files"), _bodies(spark, root, "boxscore_files"), ingest_params(45))
+    refresh(spark, warehouse, f"{warehouse}/marts")
+    return read_mart(spark, f"{warehouse}/marts", "batting")
+
+
 def create_or_append(spark, root):
     """The raw games table created by a first ingest run."""
     warehouse, _ = ingest_over_tables(spark, root, existing_tables=False)
@@ -575,7 +640,7 @@ def daily_run(spark, root):
     from dugout.plans.ingest_run import MissingBoxScores
     from dugout.session import new_run_dir
     out = new_run_dir(spark, "daily")
-    schedules, boxscores = _t(spark, root, "schedule_files"), _t(spark, root, "boxscore_files")
+    schedules, boxscores = _bodies(spark, root, "schedule_files"), _bodies(spark, root, "boxscore_files")
     for run_ts in DAILY_RUNS:
         params = IngestParams(as_of=run_ts.date().isoformat(), run_ts=run_ts, season_start=SEASON_START)
         landed = F.col("fetched_at") <= run_timestamp(run_ts)

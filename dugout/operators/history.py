@@ -14,8 +14,9 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.functions.expressions import parse_iso_date, preference_key
+from dugout.functions.expressions import obp_slg_ops, parse_iso_date, preference_key
 from dugout.functions.numbering import number_rows
+from dugout.operators.marts import BATTING_SUMS
 from dugout.schemas import PLAYER_VERSIONS
 
 HISTORY_COLUMNS = ["player_id", "player_name", "current_team_id", "position", "valid_from", "valid_to"]
@@ -236,3 +237,45 @@ def history_integrity(history: DataFrame) -> DataFrame:
     return (per.select("player_id", "versions", F.explode(problems).alias("problem"))
             .where(F.col("problem").isNotNull())
             .select("player_id", "problem", "versions"))
+
+
+def join_player_at_game(raw_batting: DataFrame, player_versions: DataFrame) -> DataFrame:
+    """Every batting line with the player version in force when its day began.
+
+    A player's versions (one per change of team or position) are gathered
+    first, so the join keeps exactly one row per line.  Of several versions in
+    force the one that began last counts.
+    """
+    known = F.struct("valid_from", "valid_to", F.col("current_team_id").alias("team_id"), "position")
+    versions = (player_versions.where("player_id is not null").groupBy("player_id").agg(F.collect_set(known).alias("versions")))
+    lines = raw_batting.select("game_pk", parse_iso_date("official_date").alias("game_date"), "team_id", "player_id")
+    day = F.col("game_date").cast("timestamp_ntz")
+    in_force = F.array_max(F.filter("versions", lambda v: (v["valid_from"] <= day) & F.coalesce(day < v["valid_to"], F.lit(True))))
+    return lines.join(versions, "player_id", "left").withColumn("known", in_force).select(
+        "game_pk", "game_date", "team_id", "player_id", F.col("known.team_id").alias("known_team_id"),
+        F.col("known.position").alias("known_position"), F.col("known.valid_from").alias("valid_from"),
+        (F.col("team_id") == F.col("known.team_id")).alias("team_agrees"))
+
+
+def team_change_impact(raw_batting: DataFrame) -> DataFrame:
+    """Games, at-bats and OPS of every stint with a team beside those of the player's stint before.
+
+    Lines are first totalled per game, so a player's windows hold one row per
+    game played.
+    """
+    sums = {k: BATTING_SUMS[k] for k in ("h", "bb", "hbp", "sf", "ab", "tb")}
+    games = (raw_batting.where("player_id is not null").groupBy("player_id", "official_date", "game_pk", "team_id")
+             .agg(*[F.sum(F.col(column).cast("bigint")).alias(k) for k, column in sums.items()]))
+    career = Window.partitionBy("player_id").orderBy("official_date", "game_pk", "team_id")
+    moved = ~F.col("team_id").eqNullSafe(F.lag("team_id").over(career))
+    stint = F.sum(F.col("moved").cast("int")).over(career.rowsBetween(Window.unboundedPreceding, 0))
+    stints = (games.withColumn("moved", moved).withColumn("stint", stint).groupBy("player_id", "stint", "team_id")
+              .agg(F.countDistinct("game_pk").alias("g"), F.min(F.struct("official_date", "game_pk")).alias("first"),
+                   *[F.sum(k).alias(k) for k in sums]))
+    shown = stints.select("player_id", "stint", "team_id", "first", F.struct(
+        "g", "ab", obp_slg_ops("h", "bb", "hbp", "sf", "ab", "tb")["ops"].alias("ops")).alias("after"))
+    before = F.lag(F.struct("team_id", "after")).over(Window.partitionBy("player_id").orderBy("stint"))
+    return shown.withColumn("last", before).where("last is not null").select(
+        "player_id", parse_iso_date("first.official_date").alias("moved_on"), F.col("first.game_pk").alias("first_game_pk"),
+        F.col("last.team_id").alias("from_team_id"), F.col("team_id").alias("to_team_id"),
+        *[F.col(f"{source}.{c}").alias(f"{side}_{c}") for side, source in (("before", "last.after"), ("after", "after")) for c in ("g", "ab", "ops")])

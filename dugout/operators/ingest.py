@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,18 @@ from dugout.sources import landing
 
 @dataclass(frozen=True)
 class IngestParams:
-    """Parameters of one ingest run.  ``run_ts`` is a UTC wall-clock time."""
+    """Parameters of one ingest run.  ``run_ts`` is a UTC wall-clock time.
+
+    ``since`` (YYYY-MM-DD) sets the first day of the window; otherwise it is the
+    latest day loaded, less ``lookback_days``.
+    """
     as_of: str
     run_ts: datetime
     season_start: str = "2026-03-01"
     lookback_days: int = 0
     state: str = "Final"
     game_type: str = "R"
+    since: str | None = None
 
 
 def run_timestamp(run_ts: datetime) -> Column:
@@ -43,6 +49,8 @@ def window_start(raw_games: DataFrame | None, params: IngestParams) -> Column:
     The mark is a scalar subquery over the raw games, so it is computed
     inside the same plan and never collected by hand.
     """
+    if params.since:
+        return F.lit(params.since)
     if raw_games is None:
         start = F.lit(params.season_start)
     else:
@@ -70,16 +78,6 @@ def batch_game_rows(batch: DataFrame, params: IngestParams) -> DataFrame:
     return rows.withColumn("loaded_at", run_timestamp(params.run_ts)).select(*RAW_GAMES.fieldNames())
 
 
-def batch_boxscores(batch: DataFrame, boxscore_files: DataFrame) -> DataFrame:
-    """Chosen box scores of the batch games only.
-
-    The landing zone is semi-joined to the batch keys before any body is
-    parsed, so a run parses only its own games' fetches.
-    """
-    keys = batch.select("game_pk")
-    return landing.boxscore_choice(boxscore_files.join(keys, "game_pk", "left_semi"))
-
-
 def missing_boxscores(batch: DataFrame, boxscore_files: DataFrame) -> DataFrame:
     """Batch games without a usable landed box score; non-empty means stop the run."""
     landed = (boxscore_files.join(batch.select("game_pk"), "game_pk", "left_semi")
@@ -91,20 +89,17 @@ def missing_boxscores(batch: DataFrame, boxscore_files: DataFrame) -> DataFrame:
                     F.coalesce("landed_files", F.lit(0)).cast("bigint").alias("landed_files")))
 
 
-def batch_lines(batch: DataFrame, boxscore_files: DataFrame, params: IngestParams) -> tuple[DataFrame, DataFrame]:
-    """Batting and pitching lines of the batch games, dated from their entries."""
-    return lines_from_chosen(batch_boxscores(batch, boxscore_files), batch, params)
+def boxscore_lines(boxscore_files: DataFrame) -> DataFrame:
+    """game_pk, batting and pitching: the lines of each game's chosen box score."""
+    return (landing.boxscore_choice(boxscore_files, batting=landing.batting_rows(), pitching=landing.pitching_rows())
+            .select("game_pk", "batting", "pitching"))
 
 
-def lines_from_chosen(chosen: DataFrame, batch: DataFrame, params: IngestParams) -> tuple[DataFrame, DataFrame]:
-    """Lines from already chosen box scores (one per batch game)."""
-    dates = batch.select("game_pk", "official_date")
-    ts = run_timestamp(params.run_ts)
-    bat = (landing.batting_lines(chosen).join(dates, "game_pk")
-           .withColumn("loaded_at", ts).select(*RAW_BATTING.fieldNames()))
-    pit = (landing.pitching_lines(chosen).join(dates, "game_pk")
-           .withColumn("loaded_at", ts).select(*RAW_PITCHING.fieldNames()))
-    return bat, pit
+def batch_lines(boxscores: DataFrame, batch: DataFrame, kind: str, params: IngestParams) -> DataFrame:
+    """The raw lines of one ``kind`` (batting or pitching), dated from the games' entries."""
+    columns = {"batting": RAW_BATTING, "pitching": RAW_PITCHING}[kind].fieldNames()
+    return (boxscores.select("game_pk", F.inline(kind)).join(batch.select("game_pk", "official_date"), "game_pk")
+            .withColumn("loaded_at", run_timestamp(params.run_ts)).select(*columns))
 
 
 def replace_by_key(old: DataFrame, batch: DataFrame, key: str = "game_pk") -> DataFrame:
@@ -117,46 +112,9 @@ def replace_by_key(old: DataFrame, batch: DataFrame, key: str = "game_pk") -> Da
     return old.join(keys, key, "left_anti").unionByName(batch.select(*old.columns))
 
 
-@dataclass
-class IngestFrames:
-    """Every frame of one ingest run, all lazy."""
-    entries: DataFrame
-    batch: DataFrame
-    games: DataFrame
-    batting: DataFrame
-    pitching: DataFrame
-    missing: DataFrame
-
-
-def plan_ingest(schedule_files: DataFrame, boxscore_files: DataFrame, raw_games: DataFrame | None,
-                params: IngestParams) -> IngestFrames:
-    entries = landing.schedule_entries(schedule_files)
-    batch = batch_entries(entries, raw_games, params)
-    bat, pit = batch_lines(batch, boxscore_files, params)
-    return IngestFrames(entries=entries, batch=batch, games=batch_game_rows(batch, params),
-                        batting=bat, pitching=pit, missing=missing_boxscores(batch, boxscore_files))
-
-
-def load_audit(old_tables: dict, batch_tables: dict, params: IngestParams) -> DataFrame:
-    """Rows appended, games loaded and rows replaced per raw table for one run.
-
-    Per table, the batch rows and the old rows whose game is in the batch
-    are tagged and counted in one aggregate.
-    """
-    from functools import reduce
-    parts = []
-    for name in ("games", "batting", "pitching"):
-        batch = batch_tables[name]
-        old = old_tables.get(name)
-        rows = batch.select(F.lit(1).alias("loaded"), F.col("game_pk"), F.lit(0).alias("replaced"))
-        if old is not None:
-            gone = old.join(batch.select("game_pk").distinct(), "game_pk", "left_semi")
-            rows = rows.unionByName(gone.select(F.lit(0).alias("loaded"), F.lit(None).cast("bigint").alias("game_pk"),
-                                                F.lit(1).alias("replaced")))
-        parts.append(rows.agg(
-            F.coalesce(F.sum("loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-            F.countDistinct("game_pk").cast("bigint").alias("games_loaded"),
-            F.coalesce(F.sum("replaced"), F.lit(0)).cast("bigint").alias("rows_replaced"))
-            .select(F.lit(name).alias("table_name"), "rows_loaded", "games_loaded", "rows_replaced",
-                    run_timestamp(params.run_ts).alias("loaded_at")))
-    return reduce(DataFrame.unionByName, parts)
+def replaced_rows(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Per table (name -> rows): how many old rows belong to games with new rows."""
+    counts = [old[table].join(new[table].select("game_pk").distinct(), "game_pk", "left_semi")
+              .agg(F.count(F.lit(1)).alias("rows_replaced")).withColumn("table", F.lit(table))
+              for table in new if table in old]
+    return reduce(DataFrame.unionAll, counts)

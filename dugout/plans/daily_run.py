@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators.ingest import IngestParams
-from dugout.plans.ingest_run import read_raw_tables, run_ingest
+from dugout.plans.ingest_run import run_ingest
+from dugout.plans.raw_store import read_raw_tables
 from dugout.plans.warehouse import BuildResult, build_next
 
 

@@ -100,7 +100,7 @@ TABLE_SCHEMAS = {
 _TEAM_SIDE = T.StructType([
     T.StructField("team", T.StructType([T.StructField("id", T.LongType()),
                                         T.StructField("name", T.StringType())])),
-    T.StructField("score", T.IntegerType()),
+    T.StructField("score", T.StringType()),  # a number or text, read strictly later
 ])
 SCHEDULE_GAME = T.StructType([
     T.StructField("gamePk", T.LongType()),

@@ -1,7 +1,7 @@
 """The landing zone: fetched schedule and box-score bodies as text.
 
-Bodies are parsed with declared schemas (``from_json``), never inferred.  A
-body is usable when it is one JSON object that is not an API error envelope
+Bodies are parsed with declared schemas, never inferred ones, where they are
+read; only the fields taken from them are shuffled.  A body is usable when it is one JSON object that is not an API error envelope
 (an object whose keys are all among messageNumber, message, timestamp and
 traceId, ``{}`` included).  Entries keep their 0-based array positions so
 that "the last listing" is well defined: by file path, then date position,
@@ -10,9 +10,13 @@ then game position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dugout.functions.expressions import parse_int32
 from dugout.schemas import (
     BATTING_FIELDS, BOX_DOC, ERROR_ENVELOPE_KEYS, PITCHING_FIELDS, SCHEDULE_DOC,
 )
@@ -44,23 +48,35 @@ def read_landed_boxscores(spark, landing_dir: str) -> DataFrame:
                       F.col("value").alias("body"))
 
 
-def body_reason(body="body"):
-    """NULL for a usable body, else 'unparseable' or 'error_envelope'.
+def _parsed(body: str) -> Column:
+    """The body as the first of two elements of an array, the second being its own hash.
 
-    The body is parsed strictly as the first of two elements of an array, so
-    a body of several documents, or with text after the document, is rejected.
+    A body of several documents, or with text after the document, cannot end
+    in the right hash.
     """
-    b = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit(",0]")))
+    b = F.col(body)
+    return F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), F.xxhash64(b).cast("string"), F.lit("]")))
+
+
+def _reason(parsed: Column, body: str) -> Column:
     keys = F.map_keys(F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
-    alone = (F.try_variant_get(parsed, "$[1]", "int") == 0) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    is_object = keys.isNotNull() & alone
+    whole = keys.isNotNull() & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(body))
     envelope = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ERROR_ENVELOPE_KEYS]))) == 0
-    return F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparseable")).when(envelope, F.lit("error_envelope"))
+    return F.when(~whole, F.lit("unparseable")).when(envelope, F.lit("error_envelope"))
 
 
-def valid_bodies(files: DataFrame) -> DataFrame:
-    return files.where(body_reason().isNull())
+def body_reason(body: str = "body") -> Column:
+    """NULL for a usable body, else 'unparseable' or 'error_envelope'."""
+    return F.get(F.transform(F.array(_parsed(body)), lambda p: _reason(p, body)), F.lit(0))
+
+
+def usable_doc(schema: StructType, body: str = "body") -> Column:
+    """The fields of ``schema`` of a usable body; NULL for any other body.
+
+    Reading them with ``from_json`` takes half as long as casting the value
+    that the check has parsed.
+    """
+    return F.when(body_reason(body).isNull(), F.from_json(body, schema))
 
 
 def quarantine_payloads(schedule_files: DataFrame, boxscore_files: DataFrame) -> DataFrame:
@@ -76,9 +92,10 @@ def quarantine_payloads(schedule_files: DataFrame, boxscore_files: DataFrame) ->
 def schedule_entries(schedule_files: DataFrame) -> DataFrame:
     """One row per dates[].games[] element of every usable schedule body.
 
-    Nothing is filtered or deduplicated; absent scores are NULL.
+    Nothing is filtered or deduplicated; absent scores are NULL.  A score may be
+    a number or text, and one that is not an integer fails the job.
     """
-    doc = valid_bodies(schedule_files).select("path", F.from_json("body", SCHEDULE_DOC).alias("doc"))
+    doc = schedule_files.select("path", usable_doc(SCHEDULE_DOC).alias("doc"))
     dates = doc.select("path", F.posexplode("doc.dates").alias("date_index", "d"))
     games = dates.select("path", "date_index", F.posexplode("d.games").alias("game_index", "g"))
     g = lambda f: F.col(f"g.{f}")
@@ -87,9 +104,9 @@ def schedule_entries(schedule_files: DataFrame) -> DataFrame:
         g("gamePk").alias("game_pk"), g("officialDate").alias("official_date"), g("season").alias("season"),
         g("gameType").alias("game_type"), g("status.detailedState").alias("status"),
         g("teams.away.team.id").alias("away_team_id"), g("teams.away.team.name").alias("away_team_name"),
-        g("teams.away.score").alias("away_score"),
+        parse_int32(g("teams.away.score")).alias("away_score"),
         g("teams.home.team.id").alias("home_team_id"), g("teams.home.team.name").alias("home_team_name"),
-        g("teams.home.score").alias("home_score"),
+        parse_int32(g("teams.home.score")).alias("home_score"),
     )
 
 
@@ -156,15 +173,13 @@ def flatten_games(entries: DataFrame) -> DataFrame:
 def boxscore_choice(boxscore_files: DataFrame, **wanted: Column) -> DataFrame:
     """Per game_pk: the usable box score with the greatest path, and file counts.
 
-    The game id is the ``game_pk`` column, never anything in the body.  The
-    shuffle carries the ``wanted`` columns, made of the parsed ``doc``, or else
-    the body, which is smaller than its parsed players and then parsed once a
-    game.
+    The game id is the ``game_pk`` column, never anything in the body.  Each
+    body is parsed where it is read; only the ``wanted`` columns, made of its
+    ``doc``, are shuffled.
     """
-    parsed = boxscore_files.select("game_pk", "path", "fetched_at", "body", body_reason().isNull().alias("valid"),
-                                   F.from_json("body", BOX_DOC).alias("doc"))
-    wanted = wanted or {"body": F.col("body")}
-    kept = parsed.select("game_pk", "valid", F.when(F.col("valid"), F.col("path")).alias("order"),
+    parsed = boxscore_files.select("game_pk", "path", "fetched_at", usable_doc(BOX_DOC).alias("doc"))
+    valid = F.col("doc").isNotNull()
+    kept = parsed.select("game_pk", valid.alias("valid"), F.when(valid, F.col("path")).alias("order"),
                          F.struct("path", "fetched_at", *[c.alias(name) for name, c in wanted.items()]).alias("fetch"))
     agg = kept.groupBy("game_pk").agg(
         F.max_by("fetch", "order").alias("best"),
@@ -175,62 +190,77 @@ def boxscore_choice(boxscore_files: DataFrame, **wanted: Column) -> DataFrame:
 
 def scan_boxscores(boxscore_files: DataFrame) -> DataFrame:
     """One row per game with a usable box score, summarising what was landed."""
-    # size() of a NULL map is NULL under ANSI; coalesce keeps absent maps at 0.
-    players = (F.coalesce(F.when(F.col("doc.teams.away.players").isNotNull(),
-                                 F.size("doc.teams.away.players")), F.lit(0))
-               + F.coalesce(F.when(F.col("doc.teams.home.players").isNotNull(),
-                                   F.size("doc.teams.home.players")), F.lit(0)))
     return boxscore_choice(boxscore_files, away_team_id=F.col("doc.teams.away.team.id"),
-                           home_team_id=F.col("doc.teams.home.team.id"), player_entries=players.cast("int"))
+                           home_team_id=F.col("doc.teams.home.team.id"), player_entries=F.size(_roster(lambda e: e["key"])))
+
+
+def _nonempty(m: Column) -> Column:
+    return F.coalesce(F.size(m) > 0, F.lit(False))
 
 
-def roster_entries(chosen: DataFrame) -> DataFrame:
-    """One row per players-map value of both sides of each chosen box score."""
-    doc = chosen.select("game_pk", F.from_json("body", BOX_DOC).alias("doc"))
-    side = lambda s: F.struct(F.lit(s).alias("side"), F.col(f"doc.teams.{s}.team.id").alias("team_id"),
-                              F.col(f"doc.teams.{s}.players").alias("players"))
-    sides = doc.select("game_pk", F.inline(F.array(side("home"), side("away"))))
-    return sides.select("game_pk", "side", "team_id", F.explode("players").alias("entry_key", "p"))
+def _roster(row: Callable[[dict[str, Column]], Column], where: Callable[[Column], Column] | None = None) -> Column:
+    """``row`` of every entry (side, team_id, key, value) of both players maps of ``doc``."""
+    def side(name: str) -> Column:
+        team = F.col(f"doc.teams.{name}")
+        entries = F.coalesce(F.map_entries(team["players"]), F.array())
+        if where is not None:
+            entries = F.filter(entries, lambda e: where(e["value"]))
+        return F.transform(entries, lambda e: row({"side": F.lit(name), "team_id": team["team"]["id"], "key": e["key"], "value": e["value"]}))
+    return F.concat(side("home"), side("away"))
 
 
-def _nonempty(m):
-    return F.coalesce(F.when(m.isNotNull(), F.size(m) > 0), F.lit(False))
+def _identity(p: Column) -> list[Column]:
+    return [p["person"]["id"].alias("player_id"), p["person"]["fullName"].alias("player_name"),
+            p["position"]["abbreviation"].alias("position")]
 
 
-def explode_players(chosen: DataFrame) -> DataFrame:
-    """Identity fields of every roster entry, with flags for non-empty stat blocks."""
-    e = roster_entries(chosen)
-    return e.select(
-        "game_pk", "side", "entry_key", "team_id",
-        F.col("p.person.id").alias("player_id"), F.col("p.person.fullName").alias("player_name"),
-        F.col("p.position.abbreviation").alias("position"), F.col("p.battingOrder").alias("batting_order"),
-        _nonempty(F.col("p.stats.batting")).alias("has_batting"),
-        _nonempty(F.col("p.stats.pitching")).alias("has_pitching"))
+def roster_rows() -> Column:
+    """Identity fields of every roster entry of ``doc``, with flags for non-empty statistics."""
+    return _roster(lambda e: F.struct(
+        e["side"].alias("side"), e["key"].alias("entry_key"), e["team_id"].alias("team_id"), *_identity(e["value"]),
+        e["value"]["battingOrder"].alias("batting_order"), _nonempty(e["value"]["stats"]["batting"]).alias("has_batting"),
+        _nonempty(e["value"]["stats"]["pitching"]).alias("has_pitching")))
 
 
-def _stat(block: str, key: str):
+def _stat(block: Column, key: str) -> Column:
     """A statistic by exact key; an absent key gives NULL."""
-    return F.try_element_at(F.col(f"p.stats.{block}"), F.lit(key)).cast("int")
+    return F.try_element_at(block, F.lit(key))
+
+
+def batting_rows() -> Column:
+    """A line per player of ``doc`` whose batting block has at least one key."""
+    return _roster(lambda e: F.struct(
+        e["team_id"].alias("team_id"), *_identity(e["value"]), e["value"]["battingOrder"].alias("batting_order"),
+        *[_stat(e["value"]["stats"]["batting"], f).cast("int").alias(f) for f in BATTING_FIELDS]),
+        where=lambda p: _nonempty(p["stats"]["batting"]))
 
 
-def batting_lines(chosen: DataFrame) -> DataFrame:
-    """A batting line per player whose batting block has at least one key."""
-    e = roster_entries(chosen).where(_nonempty(F.col("p.stats.batting")))
-    return e.select(
-        "game_pk", "team_id", F.col("p.person.id").alias("player_id"),
-        F.col("p.person.fullName").alias("player_name"), F.col("p.position.abbreviation").alias("position"),
-        F.col("p.battingOrder").alias("batting_order"),
-        *[_stat("batting", f).alias(f) for f in BATTING_FIELDS])
+def pitching_rows() -> Column:
+    """A line per player of ``doc`` whose pitching block has at least one key."""
+    return _roster(lambda e: F.struct(
+        e["team_id"].alias("team_id"), *_identity(e["value"]),
+        _stat(e["value"]["stats"]["pitching"], "inningsPitched").alias("inningsPitched"),
+        *[_stat(e["value"]["stats"]["pitching"], f).cast("int").alias(f) for f in PITCHING_FIELDS[1:]]),
+        where=lambda p: _nonempty(p["stats"]["pitching"]))
 
 
-def pitching_lines(chosen: DataFrame) -> DataFrame:
-    """A pitching line per player whose pitching block has at least one key."""
-    e = roster_entries(chosen).where(_nonempty(F.col("p.stats.pitching")))
-    return e.select(
-        "game_pk", "team_id", F.col("p.person.id").alias("player_id"),
-        F.col("p.person.fullName").alias("player_name"), F.col("p.position.abbreviation").alias("position"),
-        F.try_element_at(F.col("p.stats.pitching"), F.lit("inningsPitched")).alias("inningsPitched"),
-        *[_stat("pitching", f).alias(f) for f in PITCHING_FIELDS[1:]])
+def _chosen_rows(boxscore_files: DataFrame, rows: Column) -> DataFrame:
+    return boxscore_choice(boxscore_files, rows=rows).select("game_pk", F.inline("rows"))
+
+
+def explode_players(boxscore_files: DataFrame) -> DataFrame:
+    """Every roster entry of each game's chosen box score."""
+    return _chosen_rows(boxscore_files, roster_rows())
+
+
+def batting_lines(boxscore_files: DataFrame) -> DataFrame:
+    """The batting lines of each game's chosen box score."""
+    return _chosen_rows(boxscore_files, batting_rows())
+
+
+def pitching_lines(boxscore_files: DataFrame) -> DataFrame:
+    """The pitching lines of each game's chosen box score."""
+    return _chosen_rows(boxscore_files, pitching_rows())
 
 
 REVISION_STATS = ["atBats", "runs", "hits", "doubles", "triples", "homeRuns", "rbi",
@@ -244,7 +274,7 @@ def boxscore_revisions(boxscore_files: DataFrame) -> DataFrame:
     those of the fetch before it (a game has only a handful of fetches).  A
     player listed twice in one body keeps one block.
     """
-    doc = valid_bodies(boxscore_files).select("game_pk", "path", F.from_json("body", BOX_DOC).alias("doc"))
+    doc = boxscore_files.select("game_pk", "path", usable_doc(BOX_DOC).alias("doc")).where("doc is not null")
     blocks = F.flatten(F.array_compact(F.array(*[F.map_values(f"doc.teams.{s}.players") for s in ("home", "away")])))
     batted = F.filter(blocks, lambda p: _nonempty(p["stats"]["batting"]) & p["person"]["id"].isNotNull())
     stats = F.transform(batted, lambda p: F.struct(p["person"]["id"].alias("player_id"), *[
@@ -260,3 +290,25 @@ def boxscore_revisions(boxscore_files: DataFrame) -> DataFrame:
         F.struct(F.lit(f).alias("stat"), F.col(f"o.{f}").alias("old_value"), F.col(f"n.{f}").alias("new_value"))
         for f in REVISION_STATS])))
     return diffs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def stat_field_drift(boxscore_files: DataFrame) -> DataFrame:
+    """How many statistics blocks of each month carry each field.
+
+    Covers the fields that are loaded, found or not, and all others found in
+    the blocks.  A field that the source renames drops to zero ``present`` and
+    its new name appears with ``is_loaded`` false.
+    """
+    loaded = {"batting": BATTING_FIELDS, "pitching": PITCHING_FIELDS}
+    blocks = _roster(lambda e: F.array(*[
+        F.struct(F.lit(kind).alias("block"), e["value"]["stats"][kind].alias("fields")) for kind in loaded]))
+    found = (boxscore_files.select(F.trunc("fetched_at", "month").alias("month"), usable_doc(BOX_DOC).alias("doc"))
+             .where("doc is not null").select("month", F.inline(F.flatten(blocks))).where(_nonempty(F.col("fields"))))
+    expected = F.create_map(*[x for kind, fields in loaded.items() for x in (F.lit(kind), F.array(*map(F.lit, fields)))])
+    every = F.concat(
+        F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("field"), e["value"].isNotNull().cast("int").alias("present"))),
+        F.transform(expected[F.col("block")], lambda f: F.struct(f.alias("field"), F.lit(0).alias("present"))))
+    counts = found.select("month", "block", F.inline(every)).groupBy("month", "block", "field").agg(F.sum("present").alias("present"))
+    totals = found.groupBy("month", "block").agg(F.count(F.lit(1)).alias("blocks"))
+    return counts.join(totals, ["month", "block"]).select(
+        "month", "block", "field", F.array_contains(expected[F.col("block")], F.col("field")).alias("is_loaded"), "blocks", "present")

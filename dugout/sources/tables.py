@@ -51,6 +51,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def read_bodies(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table of JSON bodies, in at least as many partitions as there are cores.
+
+    Bodies compress so well that one piece of a file can hold minutes of
+    parsing.  A table of enough pieces is read as it is, without a shuffle.
+    """
+    table, cores = read_table(spark, root, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def high_water_mark(raw_games: DataFrame) -> DataFrame:
     """One row: the greatest loaded ``official_date``, compared as ISO text.
 

@@ -1,21 +1,20 @@
 """The ingest run as a stream over landed schedule files.
 
-Schedule files arrive in a landing folder (one JSON body per file, names
-sorting in fetch order).  The file source hands them to ``foreachBatch`` a
-few at a time; each micro-batch is one ordinary ingest run over its own
-files, with box scores read as a batch from the box-score landing table.
-Progress lives in the checkpoint: a stopped stream restarts after the last
-committed micro-batch, and a micro-batch that failed (for example a game
-without a usable box score) is replayed.  The run is idempotent, so a
-replay after a crash in the middle of its writes redoes the same work.
-
-There is no event-time watermark: the high-water mark of the raw games
-table, re-read by every micro-batch, decides which entries are loaded.
+Each micro-batch is one ordinary ingest run over its own files, with box scores
+read as a batch from where they land.  Progress lives in the checkpoint: a
+stopped stream goes on after the last finished micro-batch, and one that failed
+(for example for a game without a usable box score) has changed nothing and is
+replayed.
+
+There is no event-time watermark.  Each micro-batch loads games from the latest
+loaded day on, or from ``params.since``; with the latter, files may be cut into
+micro-batches anywhere and give the same tables as one batch run over them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from dugout.operators.ingest import IngestParams
 from dugout.plans.ingest_run import run_ingest
 
 
-def landed_schedule_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
+def landed_schedule_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 50) -> DataFrame:
     """Landed schedule files as a stream of (path, fetched_at, body) rows.
 
     ``fetched_at`` is the file's modification time; the file source takes
@@ -41,35 +40,22 @@ def landed_schedule_stream(spark: SparkSession, landing_dir: str, max_files_per_
                       F.col("value").alias("body"))
 
 
-def start_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: str,
-                        read_boxscores: Callable[[], DataFrame],
-                        params: IngestParams, checkpoint: str, runs_dir: str,
-                        max_files_per_trigger: int = 50, bucket_width: int = 1000,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start the streaming ingest; each micro-batch is one ingest run.
+def start_ingest_stream(files: DataFrame, warehouse: str, read_boxscores: Callable[[], DataFrame],
+                        params: IngestParams, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the streaming ingest of a stream of landed schedules (path, fetched_at, body).
 
     ``read_boxscores`` is called in every micro-batch, so box scores that
     landed after the start are seen.  With ``available_now`` off the stream
     goes on running, and each micro-batch takes games up to its own day
-    instead of ``params.as_of``.  ``params.run_ts`` is replaced by the micro-batch's own start time, so a
-    row's ``loaded_at`` tells which micro-batch last loaded it.
+    instead of ``params.as_of``.  ``params.run_ts`` is replaced by the
+    micro-batch's own start time, so a row's ``loaded_at`` tells which
+    micro-batch last loaded it.
     """
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        files = batch.persist()
-        try:
-            if files.isEmpty():
-                return
-            now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-            batch_params = IngestParams(as_of=params.as_of if available_now else f"{now:%Y-%m-%d}", run_ts=now, season_start=params.season_start,
-                                        lookback_days=params.lookback_days, state=params.state,
-                                        game_type=params.game_type)
-            run_ingest(spark, warehouse, files, read_boxscores(), batch_params, bucket_width=bucket_width,
-                       run_dir=f"{runs_dir}/batch-{batch_id:06d}-{now:%Y%m%dT%H%M%S}")
-        finally:
-            files.unpersist()
+        now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+        own = replace(params, run_ts=now, as_of=params.as_of if available_now else f"{now:%Y-%m-%d}")
+        run_ingest(batch.sparkSession, warehouse, batch, read_boxscores(), own)
 
-    writer = (landed_schedule_stream(spark, landing_dir, max_files_per_trigger)
-              .writeStream.foreachBatch(ingest_batch)
-              .option("checkpointLocation", checkpoint))
+    writer = files.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

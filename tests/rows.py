@@ -9,22 +9,22 @@ import datetime as dt
 
 from dugout.schemas import BATTING_FIELDS, PITCHING_FIELDS, RAW_BATTING, RAW_GAMES, RAW_PITCHING, PLAYER_VERSIONS
 
-LOADED = dt.datetime(2026, 6, 2, 12, 0, 0)
+LOADED = dt.datetime(2026, 8, 20, 6, 30, 0)
 
 
 def games(spark, rows):
     """rows: dicts with any raw_games columns; the rest default."""
-    base = {"game_pk": None, "official_date": "2026-06-01", "season": "2026", "game_type": "R",
-            "status": "Final", "away_team_id": 147, "away_team_name": "Away Club", "away_score": 3,
-            "home_team_id": 116, "home_team_name": "Home Club", "home_score": 5, "loaded_at": LOADED}
+    base = {"game_pk": None, "official_date": "2026-08-19", "season": "2026", "game_type": "R",
+            "status": "Final", "away_team_id": 31, "away_team_name": "Gravel Pit Owls", "away_score": 11,
+            "home_team_id": 32, "home_team_name": "Ferry Road Nine", "home_score": 8, "loaded_at": LOADED}
     return spark.createDataFrame([tuple({**base, **r}[c] for c in RAW_GAMES.fieldNames()) for r in rows],
                                  RAW_GAMES)
 
 
 def batting(spark, rows):
     base = {c: None for c in RAW_BATTING.fieldNames()}
-    base.update({"game_pk": 1001, "official_date": "2026-06-01", "team_id": 116, "position": "SS",
-                 "batting_order": "100", "loaded_at": LOADED, "player_name": "Test Player"})
+    base.update({"game_pk": 70, "official_date": "2026-08-19", "team_id": 32, "position": "LF",
+                 "batting_order": "600", "loaded_at": LOADED, "player_name": "Invented Hitter"})
     for f in BATTING_FIELDS:
         base[f] = 0
     return spark.createDataFrame([tuple({**base, **r}[c] for c in RAW_BATTING.fieldNames()) for r in rows],
@@ -33,8 +33,8 @@ def batting(spark, rows):
 
 def pitching(spark, rows):
     base = {c: None for c in RAW_PITCHING.fieldNames()}
-    base.update({"game_pk": 1001, "official_date": "2026-06-01", "team_id": 116, "position": "P",
-                 "inningsPitched": "0.0", "loaded_at": LOADED, "player_name": "Test Pitcher"})
+    base.update({"game_pk": 70, "official_date": "2026-08-19", "team_id": 32, "position": "P",
+                 "inningsPitched": "0.0", "loaded_at": LOADED, "player_name": "Invented Pitcher"})
     for f in PITCHING_FIELDS[1:]:
         base[f] = 0
     return spark.createDataFrame([tuple({**base, **r}[c] for c in RAW_PITCHING.fieldNames()) for r in rows],

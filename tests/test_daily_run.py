@@ -24,7 +24,7 @@ def _run(spark, root, run_ts, games, boxes):
     schedules = spark.createDataFrame([(f"s{g}", at, _schedule(g, day)) for g, day in games], SCHEDULE_FILES)
     fetched = spark.createDataFrame([(f"b{g}", g, at, body) for g, body in boxes], BOXSCORE_FILES)
     params = IngestParams(as_of=run_ts.date().isoformat(), run_ts=run_ts)
-    return daily_run(spark, root, schedules, fetched, params, 116)
+    return daily_run(spark, root, schedules, fetched, params, 32)
 
 
 def test_two_runs_extend_one_history(spark):
@@ -49,9 +49,9 @@ def test_skipped_model_keeps_its_version(spark):
     raw = {"raw_games": R.games(spark, [{"game_pk": 1}]), "raw_batting": R.batting(spark, [dict(game_pk=1, player_id=1)]),
            "raw_pitching": R.pitching(spark, [dict(game_pk=1, player_id=2)])}
     assert warehouse.latest_version(spark, out, "dim_game") is None
-    warehouse.build_next(spark, raw, out, DAY_1, 116)
+    warehouse.build_next(spark, raw, out, DAY_1, 32)
     twice = raw | {"raw_games": raw["raw_games"].unionAll(raw["raw_games"])}
-    second = warehouse.build_next(spark, twice, out, DAY_2, 116)
+    second = warehouse.build_next(spark, twice, out, DAY_2, 32)
     assert {r.model: r.status for r in second.models.collect()}["dim_game"] == "skipped"
     assert warehouse.latest_label(spark, out, "dim_game").startswith("20260402")
     assert warehouse.latest_version(spark, out, "dim_game").count() == 1

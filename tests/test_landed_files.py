@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from dugout.sources import landing
 
 
@@ -34,8 +36,21 @@ def test_only_one_strict_json_object_is_usable(spark):
     from dugout.sources.landing import body_reason
     game = '{"dates":[]}'
     bodies = {game: None, f" {game}\n": None, '{"a":1,"a":2}': None, "{}": "error_envelope", '{"message":"x"}': "error_envelope",
-              game + game: "unparseable", game + "," + game: "unparseable", game + ",0": "unparseable", '{"a":1} }': "unparseable",
+              game + game: "unparseable", game + "," + game: "unparseable", game + ",0": "unparseable", game + ",0]": "unparseable", game + ",0] more": "unparseable", game + "]": "unparseable", '{"a":1} }': "unparseable",
               "{'a':1}": "unparseable", '{"a":"x\ny"}': "unparseable", "[]": "unparseable", "": "unparseable",
               '{"a":': "unparseable", None: "unparseable"}
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r.body: r.reason for r in df.select("body", body_reason().alias("reason")).collect()} == bodies
+
+
+def test_scores_given_as_text_are_read_and_broken_ones_fail(spark):
+    # Made-up schedule bodies.
+    def entries(*scores):
+        games = [{"gamePk": i, "teams": {"away": {"score": s}}} for i, s in enumerate(scores)]
+        files = spark.createDataFrame([("a", None, json.dumps({"dates": [{"games": games}]}))], "path string, fetched_at timestamp, body string")
+        return landing.schedule_entries(files).orderBy("game_pk").collect()
+
+    assert [r.away_score for r in entries(7, "12", None)] == [7, 12, None]
+    for broken in (5.5, "5.5", "many"):
+        with pytest.raises(Exception, match="cannot read integer"):
+            entries(broken)

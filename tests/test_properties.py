@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dugout import jobs
 from dugout.functions.expressions import innings_to_outs, outs_to_innings
-from dugout.plans.ingest_run import adopt_tables, read_raw, run_ingest
+from dugout.plans.ingest_run import run_ingest
+from dugout.plans.raw_store import read_raw, rewrite_tables
 from tests.compare import canon_rows, spark_rows
 
 
@@ -31,7 +32,7 @@ def test_two_incremental_runs_equal_one_run(spark, data_dir):
 
     def warehouse():
         wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp") + "/raw"
-        adopt_tables(spark, wh, {t: jobs._t(spark, root, t) for t in jobs.RAW_TABLES})
+        rewrite_tables(spark, wh, {t: jobs._t(spark, root, t) for t in jobs.RAW_TABLES})
         return wh
 
     once = warehouse()

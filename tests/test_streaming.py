@@ -34,14 +34,14 @@ def test_ingest_stream_replays_a_failed_micro_batch(spark, tmp_path):
     import pytest
     from pyspark.errors import StreamingQueryException
     from dugout.operators.ingest import IngestParams
-    from dugout.plans.ingest_run import adopt_tables, read_raw
+    from dugout.plans.raw_store import read_raw, rewrite_tables
     from dugout.schemas import BOXSCORE_FILES
-    from dugout.streaming.ingest_stream import start_ingest_stream
+    from dugout.streaming.ingest_stream import landed_schedule_stream, start_ingest_stream
     from tests import rows as R
     from tests.test_ingest_runs import _box, _schedule
 
     wh = str(tmp_path / "raw")
-    adopt_tables(spark, wh, {"raw_games": R.games(spark, [{"game_pk": 5, "official_date": "2026-08-30"}]),
+    rewrite_tables(spark, wh, {"raw_games": R.games(spark, [{"game_pk": 5, "official_date": "2026-08-30"}]),
                              "raw_batting": R.batting(spark, [dict(game_pk=5, player_id=1)]),
                              "raw_pitching": R.pitching(spark, [dict(game_pk=5, player_id=9)])})
     landing = tmp_path / "landing"
@@ -50,14 +50,14 @@ def test_ingest_stream_replays_a_failed_micro_batch(spark, tmp_path):
     (landing / "20260902-a.json").write_text(_schedule(6, "2026-09-01"))
     params = IngestParams(as_of="2026-10-01", run_ts=dt.datetime(2026, 10, 1, 12))
     no_box = spark.createDataFrame([], BOXSCORE_FILES)
-    args = dict(checkpoint=str(tmp_path / "ck"), runs_dir=str(tmp_path / "runs"), max_files_per_trigger=1)
-    q = start_ingest_stream(spark, str(landing), wh, lambda: no_box, params, **args)
+    files = landed_schedule_stream(spark, str(landing), max_files_per_trigger=1)
+    q = start_ingest_stream(files, wh, lambda: no_box, params, str(tmp_path / "ck"))
     with pytest.raises(StreamingQueryException):
         q.awaitTermination()
     assert sorted(r.game_pk for r in read_raw(spark, wh, "raw_games").collect()) == [5]
     box = spark.createDataFrame([("b/game_pk=6/1.json", 6, dt.datetime(2026, 9, 2),
                                   _box([(3, {"atBats": 4})], []))], BOXSCORE_FILES)
-    q = start_ingest_stream(spark, str(landing), wh, lambda: box, params, **args)
+    q = start_ingest_stream(files, wh, lambda: box, params, str(tmp_path / "ck"))
     q.awaitTermination()
     assert sorted(r.game_pk for r in read_raw(spark, wh, "raw_games").collect()) == [5, 6]
     assert sorted(r.player_id for r in read_raw(spark, wh, "raw_batting").collect()) == [1, 3]

@@ -13,10 +13,10 @@ RUN = dt.datetime(2026, 10, 1, 12)
 
 
 def _raw(spark, duplicate_game=False, null_player=False):
-    games = [{"game_pk": 1001}] + ([{"game_pk": 1001}] if duplicate_game else [])
+    games = [{"game_pk": 70}] + ([{"game_pk": 70}] if duplicate_game else [])
     return {
         "raw_games": R.games(spark, games),
-        "raw_batting": R.batting(spark, [dict(player_id=None if null_player else 1), dict(player_id=2, team_id=147)]),
+        "raw_batting": R.batting(spark, [dict(player_id=None if null_player else 1), dict(player_id=2, team_id=31)]),
         "raw_pitching": R.pitching(spark, [dict(player_id=3)]),
         "player_versions": R.versions(spark, []),
     }
@@ -24,7 +24,7 @@ def _raw(spark, duplicate_game=False, null_player=False):
 
 def _build(spark, raw):
     out = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
-    result = warehouse.build_warehouse(spark, raw, out, RUN, 116, run_label="r1")
+    result = warehouse.build_warehouse(spark, raw, out, RUN, 32, run_label="r1")
     return {r.model: (r.status, r.rows) for r in result.models.collect()}, result
 
 
@@ -53,7 +53,7 @@ def test_failed_check_skips_everything_downstream(spark):
 
 def test_quality_report_counts_failures(spark):
     rep = {(r.model, r.check_type, r.column_name): r.failures
-           for r in warehouse.quality_report(_raw(spark, duplicate_game=True, null_player=True), RUN, 116).collect()}
+           for r in warehouse.quality_report(_raw(spark, duplicate_game=True, null_player=True), RUN, 32).collect()}
     assert len(rep) == 36
     assert rep[("stg_games", "unique", "game_pk")] == 1
     assert rep[("dim_game", "unique", "game_pk")] == 1
