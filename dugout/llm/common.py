@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dugout.session import new_run_dir
 
 SHINGLE_WORDS = 5
+BROADCAST_ROWS = 1_000_000
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
@@ -45,6 +46,21 @@ def numbered(docs: DataFrame, label: str = "documents") -> DataFrame:
     return saved(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc")), label)
 
 
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcasts a stored table of short rows when it is small enough; a larger one is left to a shuffle join."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The numbered rows whose row_id is among stored ``ids``; texts are not shuffled for up to a million ids."""
+    return rows.join(bounded_broadcast(ids.select("row_id")), "row_id", "left_semi")
+
+
+def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The numbered rows whose row_id is not among stored ``ids``; see :func:`only`."""
+    return rows.join(bounded_broadcast(ids.select("row_id")), "row_id", "left_anti")
+
+
 def filled(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import filled, numbered, saved
+from dugout.llm.common import discard, filled, numbered, only, saved, without
 from dugout.sources.tables import read_table
 
 FIRST_DIGIT_BYTES = 64
@@ -30,11 +30,9 @@ def _bytes(text: str = "text") -> Column:
 
 def split_by_first_digit(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents whose first bytes no other document has, and all others with row numbers."""
-    begun = docs.withColumn("first digit", F.substring(_bytes(), 1, FIRST_DIGIT_BYTES))
-    groups = begun.groupBy("first digit").agg(F.count(F.lit(1)).alias("rows so far"))
-    counted = begun.join(groups, "first digit")
-    alone = counted.where(F.col("rows so far") == 1).select(*docs.columns)
-    return alone, numbered(counted.where(F.col("rows so far") > 1).select(*docs.columns))
+    begun = docs.select(F.struct("*").alias("doc"), F.substring(_bytes(), 1, FIRST_DIGIT_BYTES).alias("digit"))
+    counted = begun.join(begun.groupBy("digit").agg(F.count(F.lit(1)).alias("n")), "digit")
+    return counted.where("n = 1").select("doc.*"), numbered(counted.where("n > 1").select("doc.*"))
 
 
 def exact_groups(rows: DataFrame) -> DataFrame:
@@ -69,9 +67,18 @@ def exact_groups(rows: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without repeated texts, all columns kept; of equal texts the greatest doc_id stays."""
-    alone, rows = split_by_first_digit(docs)
-    return alone.unionAll(rows.join(exact_groups(rows).where("kept"), "row_id", "left_semi").select("doc.*"))
+    """The documents without repeated texts, all columns kept; of equal texts the greatest doc_id stays.
+
+    Only the first bytes of all documents are shuffled, and then the texts of
+    those that share them with others.
+    """
+    rows = numbered(docs)
+    begun = rows.select("row_id", F.substring(_bytes("doc.text"), 1, FIRST_DIGIT_BYTES).alias("digit"))
+    shared = saved(begun.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit"), "shared-beginnings")
+    alike = saved(only(rows, saved(begun.join(shared, "digit", "left_semi").select("row_id"), "alike")), "alike-documents")
+    dropped = saved(exact_groups(alike).where("not kept").select("row_id"), "copies")
+    discard(alike)
+    return without(rows, dropped).select("doc.*")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

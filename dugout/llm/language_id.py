@@ -140,10 +140,8 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], column
                  pa.array(np.concatenate(known))],
                 names=[*[c for c in batch.schema.names if c != "text"], "lang_pred", "score", "known"])
 
-    given = docs.select(*columns)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema)
-    return (docs.select(*columns, filled(F.col("text")).alias("text"))
-            .mapInArrow(compare, f"{schema}, lang_pred string, score double, known boolean"))
+    schema = docs.select(*columns).schema.add("lang_pred", "string").add("score", "double").add("known", "boolean")
+    return docs.select(*columns, filled(F.col("text")).alias("text")).mapInArrow(compare, schema)
 
 
 def fold(parts: int) -> Column:

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import numbered, saved, shingles, word_hashes
+from dugout.llm.common import discard, numbered, only, saved, shingles, without, word_hashes
 from dugout.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -113,8 +113,8 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def shingle_sets(ids: DataFrame, rows: DataFrame) -> DataFrame:
-    """row_id and ``held``, the different shingles of its text, for the given rows."""
-    return saved(rows.join(ids, "row_id", "left_semi").select("row_id", word_hashes(F.col("doc.text")).alias("hashes"))
+    """row_id and ``held``, the different shingles of its text, for the rows with the given stored ids."""
+    return saved(only(rows, ids).select("row_id", word_hashes(F.col("doc.text")).alias("hashes"))
                  .select("row_id", F.array_distinct(shingles(F.col("hashes"))).alias("held")), "shingle-sets")
 
 
@@ -127,25 +127,31 @@ def alike(a: Column, b: Column) -> Column:
 
 def similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are alike."""
-    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct(), rows)
-    return (pairs.join(sets.select(F.col("row_id").alias("a"), F.col("held").alias("of_a")), "a")
-            .join(sets.select(F.col("row_id").alias("b"), F.col("held").alias("of_b")), "b")
-            .where(alike(F.col("of_a"), F.col("of_b"))).select("a", "b"))
+    sets = shingle_sets(saved(pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct(), "paired"), rows)
+    found = saved(pairs.join(sets.select(F.col("row_id").alias("a"), F.col("held").alias("of_a")), "a")
+                  .join(sets.select(F.col("row_id").alias("b"), F.col("held").alias("of_b")), "b")
+                  .where(alike(F.col("of_a"), F.col("of_b"))).select("a", "b"), "links")
+    discard(sets)
+    return found
 
 
 def links_across(open_rows: DataFrame, sets: DataFrame, bands: DataFrame) -> DataFrame:
-    """Links (a, b) between different classes among rows (band, key, row_id, class_id) that share a band.
+    """Links (a, b) between different classes among rows (band, key, row_id, class_id, main) that share a band.
 
-    A pair is compared in the first band that it shares.
+    ``main`` is the class with the most rows in the band.  Every link between
+    classes has a row outside it, so only these rows are compared with all
+    others.  A pair is compared in the first band that it shares.
     """
     full = open_rows.join(sets, "row_id").join(bands, "row_id")
-    left, right = (full.select("band", "key", *[F.col(c).alias(f"{c}_{side}") for c in ("row_id", "class_id", "held", "bands")])
+    left, right = (full.select("band", "key", *[F.col(c).alias(f"{c}_{side}") for c in ("row_id", "class_id", "held", "bands", "main")])
                    for side in "ab")
     first_shared = F.array_position(F.zip_with("bands_a", "bands_b", lambda a, b: a == b), True) == left["band"] + 1
-    return (left.join(right, (left["band"] == right["band"]) & (left["key"] == right["key"])
-                      & (F.col("class_id_a") < F.col("class_id_b")) & first_shared
+    once = (F.col("class_id_b") == F.col("main_b")) | (F.col("class_id_a") < F.col("class_id_b"))
+    return (left.where("class_id_a != main_a")
+            .join(right, (left["band"] == right["band"]) & (left["key"] == right["key"])
+                      & (F.col("class_id_a") != F.col("class_id_b")) & once & first_shared
                       & alike(F.col("held_a"), F.col("held_b")))
-            .select(F.col("row_id_a").alias("a"), F.col("row_id_b").alias("b")))
+            .select(F.least("row_id_a", "row_id_b").alias("a"), F.greatest("row_id_a", "row_id_b").alias("b")))
 
 
 def near_duplicate_classes(rows: DataFrame) -> DataFrame:
@@ -159,7 +165,7 @@ def near_duplicate_classes(rows: DataFrame) -> DataFrame:
     texts = saved(worded.select("row_id", same), "texts")
     firsts = texts.groupBy("words").agg(F.min("row_id").alias("first"))
     member = saved(texts.join(firsts, "words").select("row_id", "first"), "members")
-    chosen = worded.join(member.where("row_id = first"), "row_id", "left_semi")
+    chosen = without(worded, saved(member.where("row_id != first").select("row_id"), "same-words"))
     bands = saved(band_keys(chosen.select("row_id", shingles(F.col("hashes")).alias("shingles"))), "bands")
     keyed = bands.select("row_id", F.posexplode("bands").alias("band", "key"))
     sizes = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -169,23 +175,35 @@ def near_duplicate_classes(rows: DataFrame) -> DataFrame:
                .agg(F.max(F.struct("weight", "row_id"))["row_id"].alias("a")))
     led = shared.join(leaders, ["band", "key"])
     pair = F.least("a", "row_id").alias("a"), F.greatest("a", "row_id").alias("b")
-    links = saved(similar(saved(led.where("a != row_id").select(*pair).distinct(), "pairs"), rows), "links")
+    links = similar(saved(led.where("a != row_id").select(*pair).distinct(), "pairs"), rows)
     classes = saved(connected(bands, links), "classes")
 
     placed = saved(shared.select("band", "key", "row_id").join(classes, "row_id"), "placed")
-    mixed = (placed.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-             .where("low < high").select("band", "key"))
+    mixed = saved(placed.groupBy("band", "key", "class_id").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("band", "key").agg(F.count(F.lit(1)).alias("classes"), F.max(F.struct("n", "class_id"))["class_id"].alias("main"))
+                  .where("classes > 1").select("band", "key", "main"), "mixed-bands")
     open_rows = saved(placed.join(mixed, ["band", "key"]), "open-bands")
-    more = saved(links_across(open_rows, shingle_sets(open_rows.select("row_id").distinct(), rows), bands), "links")
+    sets = shingle_sets(saved(open_rows.select("row_id").distinct(), "open-documents"), rows)
+    more = saved(links_across(open_rows, sets, bands), "links")
+    discard(sets)
     final = connected(bands, links.unionAll(more)).withColumnRenamed("row_id", "first")
     return (member.join(final, "first", "left")
             .select("row_id", F.coalesce("class_id", "first").alias("class_id")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate class, all columns kept."""
+    """One document of each near-duplicate class, all columns kept: the one with the greatest doc_id.
+
+    Null ids are the least; of rows that share the greatest id one stays.
+    """
     rows = numbered(docs)
-    return rows.join(near_duplicate_classes(rows).where("row_id = class_id"), "row_id", "left_semi").select("doc.*")
+    classes = saved(near_duplicate_classes(rows), "classes")
+    several = saved(classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("class_id"), "large-classes")
+    members = saved(classes.join(several, "class_id"), "class-members")
+    known = only(rows.select("row_id", F.col("doc.doc_id").alias("doc_id")), members).join(members, "row_id")
+    stay = known.groupBy("class_id").agg(F.max(F.struct("doc_id", "row_id"))["row_id"].alias("row_id"))
+    dropped = saved(members.join(stay, ["class_id", "row_id"], "left_anti").select("row_id"), "near-copies")
+    return without(rows, dropped).select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

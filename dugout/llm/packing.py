@@ -133,14 +133,18 @@ def pack_histogram(counts: dict[int, int], sequence_tokens: int = SEQUENCE_TOKEN
             while fill + length <= sequence_tokens and not open_packs.get(fill):
                 fill += 1
             if fill + length > sequence_tokens:
-                first, n, used = sequences, left, 0
-                sequences += n
-            else:
-                first, n = open_packs[fill].pop()
-                used = fill
-                if n > left:
-                    open_packs[fill].append((first + left, n - left))
-                    n = left
+                # New packs take as many pieces of this length as fit, the last one the rest.
+                n = min(left, sequence_tokens // length)
+                packs = left // n
+                runs += [(length, rank + i * packs, sequences, i * length) for i in range(n)]
+                open_packs.setdefault(n * length, []).append((sequences, packs))
+                sequences, rank, left = sequences + packs, rank + n * packs, left - n * packs
+                continue
+            first, n = open_packs[fill].pop()
+            used = fill
+            if n > left:
+                open_packs[fill].append((first + left, n - left))
+                n = left
             runs.append((length, rank, first, used))
             open_packs.setdefault(used + length, []).append((first, n))
             rank, left = rank + n, left - n

@@ -116,11 +116,15 @@ def surrogate(entity: Column, attempt: Column, given_attempt: Column, key: str)
 
     def of(hexes: Column) -> Column:
         local = like_for_like(F.substring_index(entity, "@", 1), hexes)
-        email = F.concat(local, F.lit("@mail"), F.pmod(_number(hexes, 3), F.lit(100)).cast("string"), F.lit(".example."),
+        # From the fourth attempt on hosts and family names grow, so that they never run out.
+        longer = F.greatest(attempt - 2, F.lit(0))
+        email = F.concat(local, F.lit("@mail"), F.pmod(_number(hexes, 3), F.lit(100)).cast("string"),
+                         F.substr(hexes, F.lit(20), F.least(longer * 3, F.lit(40))), F.lit(".example."),
                          F.get(F.array(*map(F.lit, ["com", "net", "org"])), F.pmod(_number(hexes, 11), F.lit(3))))
         octets = F.array_join(F.array(*[F.lit(1) + F.pmod(_number(hexes, 4 * i), F.lit(223)) for i in range(4)]).cast("array<string>"), ".")
         parts = F.split(entity, " ")
-        family = like_for_like(F.element_at(parts, -1), hexes)
+        family = F.element_at(parts, -1)
+        family = like_for_like(F.concat(family, F.repeat(F.lower(family), longer)), hexes)
         given = F.when(F.size(parts) > 2, given_name(person_key(entity), given_attempt, key))
         name = F.concat_ws(" ", F.get(parts, F.lit(0)), given, family)
         prefix = F.regexp_extract(

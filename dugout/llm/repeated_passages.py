@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import filled, numbered, saved, text_slices
+from dugout.llm.common import filled, numbered, only, saved, text_slices, without
 from dugout.llm.near_dedup import _mixed
 from dugout.sources.tables import read_table
 
@@ -195,7 +195,8 @@ def repeated_stretches(rows: DataFrame) -> DataFrame:
     def passages(anchors: DataFrame) -> DataFrame:
         wanted = (kinds.join(anchors.select("anchor"), "anchor").select("one.*", "anchor")
                   .groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")))
-        return texts.join(wanted, "row_id").mapInArrow(_cut_runs, "row_id bigint, start bigint, anchor bigint, passage binary")
+        wanted = saved(wanted, "wanted-runs")
+        return only(texts, wanted).join(wanted, "row_id").mapInArrow(_cut_runs, "row_id bigint, start bigint, anchor bigint, passage binary")
 
     mixed = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-anchors")
     some = (passages(mixed.where(F.col("kinds") <= RUNS_A_TASK)).repartition("anchor").sortWithinPartitions("anchor")
@@ -227,8 +228,10 @@ def remove_repeats(rows: DataFrame) -> DataFrame:
                             "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())})
             yield pa.RecordBatch.from_pylist(out)
 
-    return (rows.select("row_id", filled(F.col("doc.text")).alias("text"))
-            .join(saved(repeated_stretches(rows), "repeated-stretches"), "row_id", "left")
+    texts = rows.select("row_id", filled(F.col("doc.text")).alias("text"))
+    stretches = saved(repeated_stretches(rows), "repeated-stretches")
+    none = F.lit(None).cast(stretches.schema["found"].dataType)
+    return (without(texts, stretches).withColumn("found", none).unionAll(only(texts, stretches).join(stretches, "row_id"))
             .mapInArrow(remove, "row_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"))
 
 

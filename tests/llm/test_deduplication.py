@@ -55,6 +55,25 @@ def test_a_large_group_of_different_copies_is_one_class(spark):
     assert drop_near_duplicates(documents(spark, texts)).count() == 1
 
 
+def test_classes_equal_brute_force_with_outsiders_in_a_large_band(spark):
+    base = prose(20, 100)
+    # Many copies of one text, and some that differ from it enough to be a class of their own.
+    texts = [edited(base, i % 100) for i in range(60)] + [edited(base, *range(0, 96, 8), i) for i in range(3)] + [prose(21 + i) for i in range(5)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    least = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if len(a & b) >= 0.8 * len(a | b):
+                    least[i] = min(least[i], least[j])
+    rows = numbered(documents(spark, texts))
+    classes = {}
+    for r in near_duplicate_classes(rows).join(rows.select("row_id", "doc.doc_id"), "row_id").collect():
+        classes.setdefault(r.class_id, []).append(r.doc_id)
+    assert sorted(map(sorted, classes.values())) == sorted([i for i, x in enumerate(least) if x == c] for c in set(least))
+    assert {r.doc_id for r in drop_near_duplicates(documents(spark, texts)).collect()} == {max(c) for c in classes.values()}
+
+
 def check_repeats(spark, texts):
     rows = numbered(documents(spark, texts))
     got = {r.doc_id: r for r in remove_repeats(rows).join(rows.select("row_id", "doc.doc_id"), "row_id").collect()}

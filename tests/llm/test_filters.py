@@ -6,6 +6,7 @@ from datetime import datetime
 import numpy as np
 
 import corpus_pipeline
+from dugout.llm.common import numbered
 from dugout.llm.decontamination import benchmark_matches, drop_contaminated
 from dugout.llm.language_id import identify_language, language_prototypes
 from dugout.llm.pii import replace_personal_data
@@ -70,11 +71,22 @@ def test_short_items_are_found_in_long_documents(spark):
     half = " ".join(words[:10])
     docs = documents(spark, [prose(2, 5000) + " " + item + " " + prose(3, 5000), changed.upper(), half, None, "", prose(4)])
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, prose(9, 30)), (1, item)], "item_id bigint, text string")
-    found = {(r.doc_id, r.item_id): r.containment for r in benchmark_matches(docs, benchmark).collect()}
+    rows = numbered(docs)
+    matches = benchmark_matches(rows, benchmark).join(rows.select("row_id", "doc.doc_id"), "row_id")
+    found = {(r.doc_id, r.item_id): r.containment for r in matches.collect()}
     assert found == {(0, 1): 1.0, (1, 1): 15 / 16}
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [2, 3, 4, 5]
-    assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
+    assert benchmark_matches(rows, benchmark.limit(0)).count() == 0
+
+
+def test_items_and_documents_need_no_ids_of_their_own(spark):
+    items = [prose(i, 20) for i in range(1, 4)]
+    docs = spark.createDataFrame([(None, f"a {items[0]} b", 1), (None, prose(8), 2), (5, f"{items[1]} c", 3), (5, f"{items[2]} d", 4)],
+                                 "doc_id bigint, text string, id int")
+    benchmark = spark.createDataFrame([(None, items[0]), (7, items[1]), (7, items[2])], "item_id bigint, text string")
+    assert sorted(r.item_id or 0 for r in benchmark_matches(numbered(docs), benchmark).collect()) == [0, 7, 7]
+    assert [r.id for r in drop_contaminated(docs, benchmark).collect()] == [2]
 
 
 def test_url_lists_hold_from_their_date(spark):
@@ -119,6 +131,13 @@ def test_surrogates_keep_type_and_stay_apart(spark):
     assert replace_personal_data(spark.createDataFrame([], SCHEMA), "key").count() == 0
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up addresses that leave hardly any choice in their own letters.
+    texts = [f"a@site{i}.example.org" for i in range(1600)] + [f"Frau {a}{b}" for a in "ABCDEF" for b in "aeiou"]
+    found = [r.text for r in replace_personal_data(documents(spark, texts), "key").collect()]
+    assert len(set(found)) == len(texts) and not set(found) & set(texts)
+
+
 def test_one_entity_has_one_surrogate_however_it_is_written(spark):
     # All personal data here is made up for the test.
     texts = ["Frau Anna Weber; Frau Weber; Frau Clara Weber", "Jo.Doe@Mail.example.org; jo.doe@mail.example.org",

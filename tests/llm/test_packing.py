@@ -28,6 +28,15 @@ def test_plan_fills_sequences_without_gaps(counts):
             at += length
         assert at <= 32
     assert sum(map(len, fill.values())) == sum(counts.values())
+    # At most one sequence of those that hold only short pieces is half empty.
+    short = [p for p in fill.values() if max(length for _, length in p) <= 16]
+    assert sum(sum(length for _, length in p) <= 16 for p in short) <= 1
+
+
+def test_equal_lengths_share_sequences():
+    plan = pack_histogram({100: 1000})
+    # Forty runs, one for each place, over the same 25 sequences.
+    assert set(plan["sequence"]) == {0} and plan["rank"].tolist() == list(range(0, 1000, 25)) and plan["offset"].max() == 3900
 
 
 def test_all_ids_come_back_from_the_sequences(spark):
