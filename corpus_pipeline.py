@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dugout.llm.common import numbered, saved
+from dugout.llm.common import saved
 from dugout.llm.decontamination import drop_contaminated
 from dugout.llm.exact_dedup import drop_exact_copies
 from dugout.llm.language_id import identify_language, language_prototypes
@@ -21,10 +22,8 @@ from dugout.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no known language: those without a letter or unlike every language learned."""
-    rows = numbered(docs)
-    found = identify_language(rows.select("row_id", "doc.text"), language_prototypes(docs), ["row_id"])
-    known = saved(found.where("known").select("row_id"), "known-languages")
-    return rows.join(known, "row_id", "left_semi").select("doc.*")
+    found = identify_language(docs.select(F.struct("*").alias("doc"), "text"), language_prototypes(docs), ["doc"])
+    return found.where("known").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
