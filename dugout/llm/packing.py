@@ -19,8 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from dugout.llm.common import filled, saved, text_slices
+from dugout.llm.common import bounded_broadcast, filled, saved, text_slices
 from dugout.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -164,24 +165,36 @@ def _finder(plan: pd.DataFrame) -> Callable[[DataFrame], DataFrame]:
     return place
 
 
+def _number_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``within``: how many pieces of the same length the task has seen before."""
+    seen: dict[int, int] = {}
+    for batch in batches:
+        lengths = batch.column("length").to_numpy()
+        order = np.argsort(lengths, kind="stable")
+        each, start, count = np.unique(lengths[order], return_index=True, return_counts=True)
+        before = np.array([seen.get(length, 0) for length in each.tolist()], dtype=np.int64)
+        within = np.empty(len(lengths), dtype=np.int64)
+        within[order] = np.arange(len(lengths)) + np.repeat(before - start, count)
+        seen.update(zip(each.tolist(), (before + count).tolist(), strict=True))
+        yield batch.append_column("within", pa.array(within))
+
+
 def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds sequence_id and offset to pieces that have a ``length`` column; other columns pass through.
 
-    Pieces of one length are spread over as many groups as there are shuffle
-    partitions, so a length shared by many documents is ranked in parallel.
-    Only the histogram, at most ``sequence_tokens`` rows, reaches the driver.
+    Every task numbers its own pieces of each length while they are stored, so
+    a piece's rank is its number plus the pieces of earlier tasks, and pieces
+    are not sorted.  Only the histogram, at most ``sequence_tokens`` rows,
+    reaches the driver.
     """
-    spread = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = saved(pieces.select(F.col("length"), F.monotonically_increasing_id().alias("piece"),
-                                 F.struct("*").alias("kept")), "pieces")
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("piece"), F.lit(spread)))
+    given = pieces.select(F.col("length").cast("bigint").alias("length"), F.spark_partition_id().alias("part"), F.struct("*").alias("kept"))
+    pieces = saved(given.mapInArrow(_number_by_length, StructType([*given.schema, StructField("within", LongType())])), "pieces")
     parts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = parts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     place = _finder(pack_histogram(counts, sequence_tokens))
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("piece")) - 1
-    return (pieces.withColumn("within", within).join(first, ["length", "part"])
+    return (pieces.join(bounded_broadcast(saved(first, "first-ranks")), ["length", "part"])
             .select("kept.*", place("length", F.col("first") + F.col("within")).alias("placed"))
             .select("*", "placed.*").drop("placed"))
 
