@@ -28,6 +28,8 @@ DIMENSIONS = 1024
 SYMBOLS = 64
 UNKNOWN = "und"
 TEXTS_AT_ONCE = 256
+TRIGRAMS_AT_ONCE = 4096
+SLICE_BYTES = 1 << 20
 # Of labelled texts of 128 characters or more, 99 % have a cosine above 0.37 with their nearest
 # prototype; with their own language left out, 95 % stay below 0.34.  Shorter texts have smaller ones.
 LEAST_LIKENESS = 0.35
@@ -69,9 +71,14 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     seen = np.flatnonzero(np.bincount(trigrams, minlength=1))
     place = np.zeros(SYMBOLS ** 3, dtype=np.int64)
     place[seen] = np.arange(len(seen))
-    counts = np.bincount(owner * len(seen) + place[trigrams], minlength=len(texts) * len(seen))
-    counts = counts.reshape(len(texts), len(seen)).astype(np.float32)
-    return counts @ trigram_vectors(seen), counts.any(axis=1)
+    vectors, place = np.zeros((len(texts), DIMENSIONS), dtype=np.float32), place[trigrams]
+    # Sums of whole numbers are exact, so working in blocks bounds the memory and changes no result.
+    for first in range(0, len(seen), TRIGRAMS_AT_ONCE):
+        block = seen[first:first + TRIGRAMS_AT_ONCE]
+        here = (place >= first) & (place < first + len(block))
+        counts = np.bincount(owner[here] * len(block) + place[here] - first, minlength=len(texts) * len(block))
+        vectors += counts.reshape(len(texts), len(block)).astype(np.float32) @ trigram_vectors(block)
+    return vectors, np.bincount(owner, minlength=len(texts)) > 0
 
 
 def _groups(texts: list[str]) -> Iterator[slice]:
@@ -87,7 +94,7 @@ def language_prototypes(known: DataFrame) -> dict[str, np.ndarray]:
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             texts, langs = batch.column("text").to_pylist(), np.array(batch.column("lang").to_pylist())
             for part in _groups(texts):
                 vectors, _ = text_vectors(texts[part])
@@ -121,7 +128,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], column
     names = np.array([*langs, UNKNOWN], dtype=object)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             texts, preds, scores, known = batch.column("text").to_pylist(), [], [], []
             for part in _groups(texts):
                 vectors, lettered = text_vectors(texts[part])

@@ -33,7 +33,7 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 4
 REGISTERS = BANDS * BAND_REGISTERS
-SHINGLES_AT_ONCE = 1_000_000
+SHINGLES_AT_ONCE = 250_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
