@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from dugout.llm.common import bounded_broadcast, filled, saved, text_slices
 from dugout.sources.tables import read_table
@@ -29,7 +28,7 @@ END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 CACHED_CHUNKS = 1_000_000
 CHUNKS_A_LINE = 100
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 # One token of its own in the vocabulary, and rare in texts.
 SEPARATOR = "•"
 # A single stop or comma after a letter or digit, at the end of a chunk.
@@ -95,7 +94,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
     """Documents as pieces of at most ``sequence_tokens`` ids.
 
     Returns doc_id, start (ids of the document before the piece), length,
-    doc_tokens and ids (binary, little-endian unsigned 32-bit).  Every document
+    doc_tokens, ids (binary, little-endian unsigned 32-bit) and within (how many
+    pieces of the same length the task cut before).  Every document
     ends with the end id, so null and empty texts give one piece of one id.
     """
 
@@ -117,7 +117,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", filled(F.col("text")).alias("text")).mapInArrow(
-        cut, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, ids binary")
+        lambda batches: _number_by_length(cut(batches)),
+        f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, ids binary, within bigint")
 
 
 def pack_histogram(counts: dict[int, int], sequence_tokens: int = SEQUENCE_TOKENS) -> pd.DataFrame:
@@ -180,15 +181,14 @@ def _number_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Adds sequence_id and offset to pieces that have a ``length`` column; other columns pass through.
+    """Adds sequence_id and offset to the pieces of :func:`token_pieces`; other columns pass through.
 
-    Every task numbers its own pieces of each length while they are stored, so
-    a piece's rank is its number plus the pieces of earlier tasks, and pieces
-    are not sorted.  Only the histogram, at most ``sequence_tokens`` rows,
+    Every task has numbered its own pieces of each length, so a piece's rank is
+    its number plus the pieces of earlier tasks, and pieces are not sorted.  Only the histogram, at most ``sequence_tokens`` rows,
     reaches the driver.
     """
-    given = pieces.select(F.col("length").cast("bigint").alias("length"), F.spark_partition_id().alias("part"), F.struct("*").alias("kept"))
-    pieces = saved(given.mapInArrow(_number_by_length, StructType([*given.schema, StructField("within", LongType())])), "pieces")
+    pieces = saved(pieces.select("length", "within", F.spark_partition_id().alias("part"),
+                                 F.struct(*[c for c in pieces.columns if c != "within"]).alias("kept")), "pieces")
     parts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = parts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
