@@ -1,22 +1,25 @@
 """Removes every passage of 200 bytes or more that also occurs elsewhere.
 
-A window is the first 200 bytes of a suffix of a document.  Suffixes are
-compared by polynomial hashes taken from prefix sums, so comparing any two
-stretches costs the same however long they are.  Instead of sorting all
-suffixes of the corpus in one place, windows are dealt out by content: each
+A window is the first 200 bytes of a suffix of a document.  Instead of sorting
+all suffixes of the corpus in one place, windows are dealt out by content: each
 belongs to its anchor, the least-hashed short string inside it, and equal
 windows have equal anchors.  Neighbouring windows with one anchor form a run.
 
-Runs whose anchor occurs nowhere else are unique.  Runs equal as a whole are
-repeated as a whole.  Only one copy of each remaining run is sent, as text, to
-the task of its anchor, which sorts the runs' suffixes by their hashes and
-verifies the bytes of neighbours in that order.  An anchor with more different
+Runs whose anchor occurs nowhere else are unique.  Runs equal as a whole, by a
+128-bit digest, are repeated as a whole.  Only one copy of each remaining run is
+sent, as text, to the task of its anchor.  There, the suffixes that begin at the
+anchors are sorted, and so are the texts before the anchors, read backwards.
+Both are merge sorts in which a binary search over prefix hashes finds how far
+two suffixes agree, so a comparison takes a few steps however long they are.
+Finished orders are verified by their bytes.  Two windows are equal when they
+agree far enough on both sides of their anchors.  An anchor with more different
 runs than a task should hold has its windows dealt out by their own hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ PASSAGE_BYTES = 200
 ANCHOR_BYTES = 40
 RUNS_A_TASK = 10_000
 SLICE_BYTES = 2 << 20
+# Holds any place in a slice; the same for all slices, so that equal windows have equal anchors.
+PLACE_BITS = np.uint64(22)
 BYTE_VALUES = np.random.default_rng(11).integers(1, 2 ** 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2 ** 64)
@@ -63,17 +68,22 @@ def _least_in_windows(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def anchored_runs(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of windows with one anchor, over texts laid end to end: text, start, windows, anchor, digest."""
-    none = {k: np.empty(0, dtype=np.int64) for k in ("text", "start", "windows", "anchor", "digest")}
+def anchored_runs(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray | list[bytes]]:
+    """Runs of windows with one anchor, over texts laid end to end.
+
+    Returns text, start, windows, anchor (its hash), lead (bytes of the run
+    before the anchor) and digest (of the run's bytes).  The data must be
+    shorter than 2 ** PLACE_BITS.
+    """
+    none = {k: np.empty(0, dtype=np.int64) for k in ("text", "start", "windows", "anchor", "lead")} | {"digest": []}
     if len(data) < PASSAGE_BYTES:
         return none
     hashes = PrefixHashes(data)
     last = len(data) - ANCHOR_BYTES + 1
     keys = hashes.of(slice(0, last), slice(ANCHOR_BYTES, None))
-    place = np.uint64(int(len(data)).bit_length())
-    ranked = (keys >> place << place) | np.arange(last, dtype=np.uint64)
-    anchor = (_least_in_windows(ranked, PASSAGE_BYTES - ANCHOR_BYTES + 1) & ((np.uint64(1) << place) - np.uint64(1))).astype(np.int64)
+    ranked = (keys >> PLACE_BITS << PLACE_BITS) | np.arange(last, dtype=np.uint64)
+    places = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
+    anchor = (_least_in_windows(ranked, PASSAGE_BYTES - ANCHOR_BYTES + 1) & places).astype(np.int64)
     ends = np.cumsum(sizes)
     text = np.repeat(np.arange(len(sizes)), sizes)[:len(anchor)]
     inside = np.flatnonzero(np.arange(len(anchor)) + PASSAGE_BYTES <= ends[text])
@@ -82,9 +92,11 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     new = np.append(True, (anchor[inside][1:] != anchor[inside][:-1]) | (text[inside][1:] != text[inside][:-1]))
     first = inside[new]
     windows = np.diff(np.append(np.flatnonzero(new), len(inside)))
+    held = memoryview(data)
+    stretches = zip(first.tolist(), (first + windows + PASSAGE_BYTES - 1).tolist(), strict=True)
     return {"text": text[first], "start": first - (ends - sizes)[text[first]], "windows": windows,
-            "anchor": keys[anchor[first]].view(np.int64),
-            "digest": hashes.of(first, first + windows + PASSAGE_BYTES - 1).view(np.int64)}
+            "anchor": keys[anchor[first]].view(np.int64), "lead": anchor[first] - first,
+            "digest": [blake2b(held[i:j], digest_size=16).digest() for i, j in stretches]}
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +106,15 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-        runs = anchored_runs(*_bytes_of(batch.column("text")))
-        row = batch.column("row_id").take(pa.array(runs.pop("text")))
-        yield pa.RecordBatch.from_pydict({"row_id": row, **{k: v.astype(np.int64) for k, v in runs.items()}})
+        data, sizes = _bytes_of(batch.column("text"))
+        # Only a single text can be longer than a slice; its parts overlap, so that each window is whole in one of them.
+        for begin in range(0, max(len(data), 1), SLICE_BYTES):
+            part = data[begin:begin + SLICE_BYTES + PASSAGE_BYTES - 1]
+            runs = anchored_runs(part, sizes if len(data) <= SLICE_BYTES else np.array([len(part)]))
+            row = batch.column("row_id").take(pa.array(runs.pop("text")))
+            runs["start"] = runs["start"] + begin
+            yield pa.RecordBatch.from_arrays([row, *map(pa.array, runs.values())], names=["row_id", *runs]).cast(
+                pa.schema([("row_id", pa.int64()), *[(k, pa.binary() if k == "digest" else pa.int64()) for k in runs]]))
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +124,7 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = text.encode("utf-8", "surrogatepass")
             rows += [{"row_id": row, **r, "passage": data[r["start"]:r["start"] + r["windows"] + PASSAGE_BYTES - 1]} for r in runs]
         if rows:
-            yield pa.RecordBatch.from_pylist(rows).select(["row_id", "start", "anchor", "passage"])
+            yield pa.RecordBatch.from_pylist(rows).select(["row_id", "start", "anchor", "lead", "passage"])
 
 
 def hashed_windows(passages: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -120,23 +138,110 @@ def hashed_windows(passages: list[bytes]) -> tuple[np.ndarray, ...]:
     return data, owner, offset, start, PrefixHashes(data).of(start, start + PASSAGE_BYTES)
 
 
-def repeated_windows(passages: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, offset) of every window that occurs twice or more among the passages."""
-    data, owner, offset, start, hashed = hashed_windows(passages)
-    order = np.argsort(hashed, kind="stable")
-    close = np.flatnonzero(hashed[order][1:] == hashed[order][:-1])
-    views = np.lib.stride_tricks.sliding_window_view(data, PASSAGE_BYTES)
-    same = np.concatenate([np.empty(0, dtype=bool), *[
-        (views[start[order[c]]] == views[start[order[c + 1]]]).all(axis=1) for c in np.array_split(close, len(close) // 20000 + 1)]])
-    found = np.unique(np.concatenate([order[close[same]], order[close[same] + 1]]))
-    return owner[found], offset[found]
+def _common_lengths(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many bytes from ``a`` and from ``b`` on agree, ``most`` at most, by binary search."""
+    sums, sums_a, sums_b, back_a, back_b = hashes.sums, hashes.sums[a], hashes.sums[b], hashes.back[a], hashes.back[b]
+    low, high = np.zeros_like(most), most
+    for _ in range(PASSAGE_BYTES.bit_length()):
+        middle = (low + high + 1) // 2
+        same = (sums[a + middle] - sums_a) * back_a == (sums[b + middle] - sums_b) * back_b
+        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    return low
+
+
+def merge_sorted(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The order of the suffixes data[start:start + size], by their hashes.
+
+    Sorted stretches of 1, 2, 4 ... suffixes are merged in pairs, all pairs at
+    once: every suffix finds its place in the other stretch by binary search.
+    """
+    hashes, data = PrefixHashes(data), np.append(data, 0).astype(np.int16)
+
+    def compared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        most = np.minimum(size[a], size[b])
+        common = _common_lengths(hashes, start[a], start[b], most)
+        return np.sign(np.where(common == most, size[a] - size[b], data[start[a] + common] - data[start[b] + common]))
+
+    n, width = len(start), 1
+    order, place = np.arange(n), np.arange(n)
+    while width < n:
+        own = place // width
+        other = np.minimum((own ^ 1) * width, n)
+        low, high = other.copy(), np.minimum(other + width, n)
+        while len(still := np.flatnonzero(low < high)):
+            middle = (low[still] + high[still]) // 2
+            # Of equal suffixes, those of the first stretch stay first.
+            ahead = compared(order[middle], order[still]) < own[still] % 2
+            low[still] = np.where(ahead, middle + 1, low[still])
+            high[still] = np.where(ahead, high[still], middle)
+        merged = np.zeros_like(order)
+        merged[own // 2 * 2 * width + place - own * width + low - other] = order
+        order, width = merged, 2 * width
+    return order
+
+
+def sorted_suffixes(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes' order, and how many bytes each shares with the next; sizes are ``PASSAGE_BYTES`` at most.
+
+    Bytes decide: an order that unequal texts with equal hashes have spoilt is made anew without hashes.
+    """
+    views = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(PASSAGE_BYTES, dtype=np.uint8)), PASSAGE_BYTES)
+
+    def neighbours(order: np.ndarray) -> tuple[np.ndarray, bool]:
+        texts, sizes = views[start[order]], size[order]
+        differs = texts[1:] != texts[:-1]
+        first = np.where(differs.any(axis=1), differs.argmax(axis=1), PASSAGE_BYTES)
+        shorter = np.minimum(sizes[1:], sizes[:-1])
+        each, at = np.arange(len(first)), np.minimum(first, PASSAGE_BYTES - 1)
+        rising = np.where(first >= shorter, sizes[:-1] <= sizes[1:], texts[:-1][each, at] < texts[1:][each, at])
+        return np.minimum(first, shorter), bool(rising.all())
+
+    order = merge_sorted(data, start, size)
+    common, right = neighbours(order)
+    if not right or not np.bincount(order, minlength=len(start)).all():
+        texts = [data[i:i + n].tobytes() for i, n in zip(start.tolist(), size.tolist(), strict=True)]
+        order = np.array(sorted(range(len(texts)), key=texts.__getitem__))
+        common, _ = neighbours(order)
+    return order, common
+
+
+def repeated_windows(passages: list[bytes], leads: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """(passage, offset) of every window that occurs twice or more among the passages.
+
+    ``leads`` says how many bytes of a passage lie before its anchor.  Equal
+    windows have their anchors at the same place, so they agree from the anchor
+    on and, backwards, before it.
+    """
+    data = np.frombuffer(b"".join(passages), dtype=np.uint8)
+    sizes = np.fromiter(map(len, passages), dtype=np.int64, count=len(passages))
+    lead = np.array(leads, dtype=np.int64)
+    rest, anchor = sizes - lead, np.cumsum(sizes) - sizes + lead
+    after = sorted_suffixes(data, anchor, np.minimum(rest, PASSAGE_BYTES))
+    before = sorted_suffixes(data[::-1], len(data) - anchor, np.minimum(lead, PASSAGE_BYTES))
+
+    def classes(order: np.ndarray, common: np.ndarray, length: int) -> np.ndarray:
+        """One number for all suffixes that share their first ``length`` bytes."""
+        of = np.empty(len(order), dtype=np.int64)
+        of[order] = np.append(0, np.cumsum(common < length))
+        return of
+
+    found = np.zeros((len(sizes), PASSAGE_BYTES - ANCHOR_BYTES + 1), dtype=bool)
+    for ahead in range(PASSAGE_BYTES - ANCHOR_BYTES + 1):
+        fits = np.flatnonzero((lead >= ahead) & (rest >= PASSAGE_BYTES - ahead))
+        if len(fits) > 1:
+            kind = (classes(*after, PASSAGE_BYTES - ahead) * len(sizes) + classes(*before, ahead))[fits]
+            order = np.argsort(kind)
+            same = kind[order][1:] == kind[order][:-1]
+            again = fits[order[np.append(same, False) | np.append(False, same)]]
+            found[again, lead[again] - ahead] = True
+    return np.nonzero(found)
 
 
 def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive ordered by anchor; whole groups are judged together, many small ones at once."""
 
     def judged(rows: list[tuple]) -> pa.RecordBatch:
-        owner, offset = repeated_windows([r[2] for r in rows])
+        owner, offset = repeated_windows([r[2] for r in rows], [r[4] for r in rows])
         new = np.append(True, (np.diff(owner) != 0) | (np.diff(offset) != 1))[:len(owner)]
         first = np.flatnonzero(new)
         of = owner[first]
@@ -147,7 +252,7 @@ def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[tuple] = []
     for batch in batches:
-        for r in zip(*(batch.column(c).to_pylist() for c in ("row_id", "start", "passage", "anchor")), strict=True):
+        for r in zip(*(batch.column(c).to_pylist() for c in ("row_id", "start", "passage", "anchor", "lead")), strict=True):
             if len(held) >= 5000 and r[3] != held[-1][3]:
                 yield judged(held)
                 held = []
@@ -184,19 +289,19 @@ def repeated_stretches(rows: DataFrame) -> DataFrame:
     """row_id and ``found``: where windows that also occur elsewhere start (start, windows), over numbered rows."""
     texts = rows.select("row_id", filled(F.col("doc.text")).alias("text"))
     runs = saved(texts.where(F.octet_length("text") >= PASSAGE_BYTES).mapInArrow(
-        _find_runs, "row_id bigint, start bigint, windows bigint, anchor bigint, digest bigint"), "runs")
+        _find_runs, "row_id bigint, start bigint, windows bigint, anchor bigint, lead bigint, digest binary"), "runs")
     # Keys are stored before they are joined: only then does Spark split a frequent key over several tasks.
     anchors = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     shared = saved(runs.join(anchors, "anchor"), "shared-runs")
     kinds = saved(shared.groupBy("anchor", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_id", "start", "windows")).alias("one")), "kinds-of-runs")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_id", "start", "windows", "lead")).alias("one")), "kinds-of-runs")
     whole = shared.join(kinds.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select("row_id", "start", "windows")
 
     def passages(anchors: DataFrame) -> DataFrame:
         wanted = (kinds.join(anchors.select("anchor"), "anchor").select("one.*", "anchor")
-                  .groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")))
+                  .groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "lead")).alias("runs")))
         wanted = saved(wanted, "wanted-runs")
-        return only(texts, wanted).join(wanted, "row_id").mapInArrow(_cut_runs, "row_id bigint, start bigint, anchor bigint, passage binary")
+        return only(texts, wanted).join(wanted, "row_id").mapInArrow(_cut_runs, "row_id bigint, start bigint, anchor bigint, lead bigint, passage binary")
 
     mixed = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-anchors")
     some = (passages(mixed.where(F.col("kinds") <= RUNS_A_TASK)).repartition("anchor").sortWithinPartitions("anchor")

@@ -1,7 +1,10 @@
 """Exact copies, near duplicates and repeated passages against brute force on built rows."""
 
 from collections import Counter
+from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from dugout.llm import repeated_passages
@@ -108,3 +111,47 @@ def test_no_task_holds_all_passages_of_a_frequent_line(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "_judge_runs", judge_few)
     line, longer = prose(12, 27)[:150], prose(13, 60)[:205]
     check_repeats(spark, [f"{prose(100 + i, 40)} {line if i % 2 else longer} {prose(300 + i % 70, 40)}" for i in range(120)])
+
+
+def judged_and_expected(texts):
+    data, sizes = repeated_passages._bytes_of(pa.array(texts))
+    runs = repeated_passages.anchored_runs(data, sizes)
+    passages = [texts[t].encode()[i:i + n + PASSAGE_BYTES - 1] for t, i, n in zip(runs["text"], runs["start"], runs["windows"])]
+    owner, offset = repeated_passages.repeated_windows(passages, runs["lead"].tolist())
+    seen = Counter(p[i:i + PASSAGE_BYTES] for p in passages for i in range(len(p) - PASSAGE_BYTES + 1))
+    expected = {(k, i) for k, p in enumerate(passages) for i in range(len(p) - PASSAGE_BYTES + 1) if seen[p[i:i + PASSAGE_BYTES]] > 1}
+    return set(zip(owner.tolist(), offset.tolist(), strict=True)), expected
+
+
+@pytest.mark.parametrize("weak", [False, True])
+def test_bytes_decide_where_hashes_of_different_passages_are_equal(monkeypatch, weak):
+    passage = prose(40, 60)
+    texts = [prose(41) + passage + prose(42), passage + "x" + prose(43), prose(44) + passage[30:290], "ab" * 200, "ab" * 150 + "c"]
+    if weak:
+        monkeypatch.setattr(repeated_passages, "BYTE_VALUES", np.arange(256, dtype=np.uint64) // 16 + 1)
+    found, expected = judged_and_expected(texts)
+    assert found == expected and len(found) > 100
+
+
+def test_suffixes_are_sorted_and_know_their_common_length():
+    data = np.frombuffer(("abracadabra " * 9 + prose(45, 40) + "\0\0").encode(), dtype=np.uint8)
+    start = np.arange(len(data))
+    size = np.minimum(len(data) - start, PASSAGE_BYTES)
+    order, common = repeated_passages.sorted_suffixes(data, start, size)
+    texts = [data[i:i + PASSAGE_BYTES].tobytes() for i in order]
+    assert texts == sorted(texts)
+    assert common.tolist() == [len(commonprefix([a, b])) for a, b in zip(texts, texts[1:])]
+
+
+def test_texts_longer_than_a_slice_are_searched_in_parts(spark, monkeypatch):
+    passage = prose(46, 50)
+    found = []
+    for size in (repeated_passages.SLICE_BYTES, 1000):
+        monkeypatch.setattr(repeated_passages, "SLICE_BYTES", size)
+        batch = pa.RecordBatch.from_pydict({"row_id": [7], "text": [prose(47, 700) + passage + prose(48, 300)]})
+        windows = {}
+        for runs in repeated_passages._find_runs([batch]):
+            for r in runs.to_pylist():
+                windows |= {r["start"] + i: (r["anchor"], r["lead"] - i) for i in range(r["windows"])}
+        found.append(windows)
+    assert found[0] == found[1]
