@@ -26,9 +26,9 @@ from dugout.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 300_000
 CHUNKS_A_LINE = 100
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # One token of its own in the vocabulary, and rare in texts.
 SEPARATOR = "•"
 # A single stop or comma after a letter or digit, at the end of a chunk.
