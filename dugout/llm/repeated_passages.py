@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import filled, numbered, only, saved, text_slices, without
+from dugout.llm.common import discard, filled, numbered, only, saved, text_slices, without
 from dugout.llm.near_dedup import _mixed
 from dugout.sources.tables import read_table
 
@@ -286,30 +286,43 @@ def windows_repeated_anywhere(passages: DataFrame) -> DataFrame:
 
 
 def repeated_stretches(rows: DataFrame) -> DataFrame:
-    """row_id and ``found``: where windows that also occur elsewhere start (start, windows), over numbered rows."""
+    """row_id and ``found``: where windows that also occur elsewhere start (start, windows), over numbered rows.
+
+    The result is stored, and the working tables behind it are deleted.
+    """
+    working: list[DataFrame] = []
+
+    def kept(table: DataFrame, label: str) -> DataFrame:
+        working.append(saved(table, label))
+        return working[-1]
+
     texts = rows.select("row_id", filled(F.col("doc.text")).alias("text"))
     runs = saved(texts.where(F.octet_length("text") >= PASSAGE_BYTES).mapInArrow(
         _find_runs, "row_id bigint, start bigint, windows bigint, anchor bigint, lead bigint, digest binary"), "runs")
     # Keys are stored before they are joined: only then does Spark split a frequent key over several tasks.
     anchors = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    shared = saved(runs.join(anchors, "anchor"), "shared-runs")
-    kinds = saved(shared.groupBy("anchor", "digest").agg(
+    shared = kept(runs.join(anchors, "anchor"), "shared-runs")
+    discard(runs, anchors)
+    kinds = kept(shared.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_id", "start", "windows", "lead")).alias("one")), "kinds-of-runs")
     whole = shared.join(kinds.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select("row_id", "start", "windows")
 
     def passages(anchors: DataFrame) -> DataFrame:
         wanted = (kinds.join(anchors.select("anchor"), "anchor").select("one.*", "anchor")
                   .groupBy("row_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "lead")).alias("runs")))
-        wanted = saved(wanted, "wanted-runs")
+        wanted = kept(wanted, "wanted-runs")
         return only(texts, wanted).join(wanted, "row_id").mapInArrow(_cut_runs, "row_id bigint, start bigint, anchor bigint, lead bigint, passage binary")
 
-    mixed = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-anchors")
+    mixed = kept(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-anchors")
     some = (passages(mixed.where(F.col("kinds") <= RUNS_A_TASK)).repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(_judge_runs, "row_id bigint, start bigint, windows bigint"))
     frequent = mixed.where(F.col("kinds") > RUNS_A_TASK)
     if not frequent.isEmpty():
-        some = some.unionAll(windows_repeated_anywhere(saved(passages(frequent), "frequent-passages")))
-    return whole.unionAll(some).groupBy("row_id").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+        some = some.unionAll(windows_repeated_anywhere(kept(passages(frequent), "frequent-passages")))
+    found = whole.unionAll(some).groupBy("row_id").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+    found = saved(found, "repeated-stretches")
+    discard(*working)
+    return found
 
 
 def remove_repeats(rows: DataFrame) -> DataFrame:
@@ -334,7 +347,7 @@ def remove_repeats(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(out)
 
     texts = rows.select("row_id", filled(F.col("doc.text")).alias("text"))
-    stretches = saved(repeated_stretches(rows), "repeated-stretches")
+    stretches = repeated_stretches(rows)
     none = F.lit(None).cast(stretches.schema["found"].dataType)
     return (without(texts, stretches).withColumn("found", none).unionAll(only(texts, stretches).join(stretches, "row_id"))
             .mapInArrow(remove, "row_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"))
