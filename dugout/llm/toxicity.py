@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -118,10 +119,26 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _of_each_class(labelled: DataFrame) -> DataFrame:
+    """The first ``EVIDENCE_DOCUMENTS`` labelled rows of each class, in the order of the hashes of their ids."""
+    return reduce(DataFrame.unionAll, [labelled.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).limit(EVIDENCE_DOCUMENTS)
+                                       for kind in (1, 0)])
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with their labels (doc_id, toxic), as far as a field learns from them.
+
+    They are chosen by id, and only then are the texts of these few looked up,
+    so the join of all documents with all labels shuffles no text.
+    """
+    chosen = F.broadcast(_of_each_class(docs.select("doc_id").join(labels, "doc_id")).select("doc_id").distinct())
+    return saved(docs.join(chosen, "doc_id", "left_semi").join(labels.join(chosen, "doc_id", "left_semi"), "doc_id")
+                 .withColumn("text", filled(F.col("text"))), "labelled-texts")
+
+
 def learn_field(labelled: DataFrame) -> Field:
     """Learns from rows of text and toxic (0 or 1), of which a bounded sample is used."""
-    chosen = saved(labelled.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(EVIDENCE_DOCUMENTS).unionAll(
-        labelled.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(EVIDENCE_DOCUMENTS)), "labelled-documents")
+    chosen = saved(_of_each_class(labelled), "labelled-documents")
     texts = chosen.dropDuplicates(["text"])
     totals = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     seen = (texts.select("toxic", F.explode(F.array_distinct(words(F.col("text")))).alias("word")).groupBy("word")
@@ -207,7 +224,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score and spans of every document, learned from the labels of four fifths of them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").where((fold(5) != 0) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    field = learn_field(docs.join(labels, "doc_id").withColumn("text", filled(F.col("text"))))
+    field = learn_field(labelled_documents(docs, labels))
     return tag_toxic_spans(docs, field).select(
         "doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

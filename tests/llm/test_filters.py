@@ -4,8 +4,10 @@ import re
 from datetime import datetime
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dugout.llm import toxicity
 from dugout.llm.common import numbered
 from dugout.llm.decontamination import benchmark_matches, drop_contaminated
 from dugout.llm.language_id import identify_language, language_prototypes
@@ -50,6 +52,16 @@ def test_marginals_match_the_sum_over_all_taggings():
     np.testing.assert_allclose(toxic_marginals(emission, first, weights), toxic / total)
 
 
+def test_only_the_texts_that_are_learned_from_meet_their_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "EVIDENCE_DOCUMENTS", 5)
+    docs = documents(spark, [f"text {i}" for i in range(100)]).select("doc_id", "text")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20, 120)], "doc_id bigint, toxic int")
+    found = toxicity.labelled_documents(docs, labels)
+    joined = docs.join(labels, "doc_id")
+    expected = [r for kind in (0, 1) for r in joined.where(joined.toxic == kind).orderBy(F.xxhash64("doc_id")).limit(5).collect()]
+    assert sorted(found.select("doc_id", "text", "toxic").collect()) == sorted(expected)
+
+
 def test_toxic_words_are_learned_and_located(spark):
     # Made-up labelled texts: "vile" marks the toxic ones.
     rows = [(i, prose(i, 30) + (" vile " if i % 2 else " mild ") + prose(1000 + i, 5), i % 2) for i in range(120)]
