@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout.functions import pieces
-from dugout.operators import marts
+from dugout.operators import marts, reports
 from dugout.sources.tables import read_table
 
 
@@ -15,14 +15,14 @@ def tables(spark, data_dir):
     return [read_table(spark, str(data_dir / "sf0.001"), name) for name in ("raw_batting", "raw_games")]
 
 
-@pytest.mark.parametrize("query", [marts.with_season, marts.batting_by_team_season])
+@pytest.mark.parametrize("query", [marts.with_season, marts.batting_by_team_season, reports.player_game_log])
 def test_pieces_change_no_result(query, tables, monkeypatch):
     whole = sorted(map(str, query(*tables).collect()))
     monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 200)
     assert sorted(map(str, query(*tables).collect())) == whole
 
 
-@pytest.mark.parametrize("query", [marts.with_season])
+@pytest.mark.parametrize("query", [marts.with_season, reports.player_game_log])
 def test_no_task_gets_many_times_its_share(query, tables, monkeypatch):
     monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 200)
     sizes = query(*tables).groupBy(F.spark_partition_id().alias("piece")).count()

@@ -25,6 +25,13 @@ def test_running_by_day_equals_window(spark):
         sorted(map(tuple, want.collect()), key=str)
 
 
+def test_running_by_day_in_pieces(spark):
+    rows = [(g, dt.date(2026, 4, 1 + i % 9), i) for i in range(90) for g in (None, 1, 2)]
+    df = spark.createDataFrame(rows, "g int, d date, k int")
+    whole, dealt = [running_by_day(df, ["g"], "d", ["k"], {"s": F.col("k")}, pieces=n).collect() for n in (1, 7)]
+    assert len(whole) == len(rows) and sorted(map(str, whole)) == sorted(map(str, dealt))
+
+
 def test_running_by_day_without_groups(spark):
     df = spark.createDataFrame([(dt.date(2026, 4, d % 5 + 1), d) for d in range(20)], "d date, k int")
     got = {r.k: r.pos for r in running_by_day(df, [], "d", ["k"], {}).collect()}
