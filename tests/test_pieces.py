@@ -6,24 +6,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout.functions import pieces
-from dugout.operators import marts, reports
-from dugout.sources.tables import read_table
+from dugout.operators import marts, reports, season_marts
+from tests.rows import batting, games
 
 
 @pytest.fixture
-def tables(spark, data_dir):
-    return [read_table(spark, str(data_dir / "sf0.001"), name) for name in ("raw_batting", "raw_games")]
+def tables(spark):
+    """Made-up lines of 12 players in 100 games, some loaded twice, and the games but for the last ten."""
+    lines = [{"game_pk": g, "player_id": p or None, "team_id": 31 + p % 2, "official_date": f"2026-{4 + g // 25:02}-{1 + g % 25:02}",
+              "atBats": 4, "hits": (g * p) % 5, "totalBases": (g * p) % 7}
+             for g in range(100) for p in range(12) for _ in range(1 + (g % 9 == 0))]
+    return batting(spark, lines), games(spark, [{"game_pk": g, "season": str(2025 + g % 2)} for g in range(90)])
 
 
-@pytest.mark.parametrize("query", [marts.with_season, marts.batting_by_team_season, reports.player_game_log])
+@pytest.mark.parametrize("query", [marts.with_season, marts.batting_by_team_season, season_marts.batting_state, reports.player_game_log])
 def test_pieces_change_no_result(query, tables, monkeypatch):
     whole = sorted(map(str, query(*tables).collect()))
-    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 200)
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 100)
     assert sorted(map(str, query(*tables).collect())) == whole
 
 
 @pytest.mark.parametrize("query", [marts.with_season, reports.player_game_log])
 def test_no_task_gets_many_times_its_share(query, tables, monkeypatch):
-    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 200)
+    monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 100)
     sizes = query(*tables).groupBy(F.spark_partition_id().alias("piece")).count()
-    assert sizes.agg(F.max("count")).first()[0] < 5 * 200
+    assert sizes.agg(F.max("count")).first()[0] < 5 * 100
