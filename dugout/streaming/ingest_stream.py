@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dugout.operators.ingest import IngestParams
 from dugout.plans.ingest_run import run_ingest
+from dugout.sources.tables import over_all_cores
 
 
 def landed_schedule_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 50) -> DataFrame:
@@ -54,7 +55,7 @@ def start_ingest_stream(files: DataFrame, warehouse: str, read_boxscores: Callab
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         own = replace(params, run_ts=now, as_of=params.as_of if available_now else f"{now:%Y-%m-%d}")
-        run_ingest(batch.sparkSession, warehouse, batch, read_boxscores(), own)
+        run_ingest(batch.sparkSession, warehouse, over_all_cores(batch), read_boxscores(), own)
 
     writer = files.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -8,9 +8,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dugout import jobs
 from dugout.operators import marts
+from dugout.sources import landing
+from dugout.sources.tables import over_all_cores
+from tests.test_ingest_runs import _box, _files, _schedule
 
 ROW_JOBS = ["batting_totals", "pitching_totals", "batting_by_team_season", "standings_by_season",
             "stg_player_current", "join_current_player", "score_reconciliation", "rolling_ops",
@@ -53,3 +57,18 @@ def test_one_player_page_pushes_the_player_filter(spark, data_dir):
     assert "EqualTo(player_id,7)" in scan
     for unused in ("doubles", "caughtStealing", "player_name", "loaded_at"):
         assert unused not in scan.split("ReadSchema")[1]
+
+
+def test_rejected_bodies_are_looked_for_among_the_chosen_files_only(spark):
+    schedules, files = _files(spark, [], [("b/1.json", 1, _box([], []))])
+    chosen = files.join(spark.range(5).select(F.col("id").alias("game_pk")), "game_pk", "left_semi")
+    plan = landing.quarantine_payloads(schedules, chosen)._jdf.queryExecution().optimizedPlan().toString()
+    after_choice, before_choice = plan.split("Join LeftSemi")
+    assert "xxhash64(body" in after_choice and "xxhash64(body" not in before_choice
+
+
+def test_bodies_in_one_piece_are_dealt_to_all_cores(spark):
+    files = _files(spark, [(f"s/{pk}.json", _schedule(pk, "2026-04-01")) for pk in range(20)], [])[0].coalesce(1)
+    spread = over_all_cores(files)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(spread.collect()) == sorted(files.collect())
