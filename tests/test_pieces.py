@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout.functions import pieces
-from dugout.operators import marts, reports, season_marts
+from dugout.operators import ingest, marts, reports, season_marts
 from tests.rows import batting, games
 
 
@@ -31,3 +31,22 @@ def test_no_task_gets_many_times_its_share(query, tables, monkeypatch):
     monkeypatch.setattr(pieces, "ROWS_PER_PIECE", 100)
     sizes = query(*tables).groupBy(F.spark_partition_id().alias("piece")).count()
     assert sizes.agg(F.max("count")).first()[0] < 5 * 100
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_replacing_games_sorts_no_old_lines(spark, tables, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(pieces, "BROADCAST_KEYS", broadcast_keys)
+    old, _ = tables
+    batch = batting(spark, [{"game_pk": g, "hits": 9} for g in (3, 3, 5, 200)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the batch were large
+    try:
+        now = ingest.replace_by_key(old, batch, 3)
+        assert "SortMergeJoin" not in now._jdf.queryExecution().executedPlan().toString()
+        found = sorted(map(str, now.collect()))
+        replaced = ingest.replaced_rows({"raw_batting": old}, {"raw_batting": batch}, 3)
+        assert "SortMergeJoin" not in replaced._jdf.queryExecution().executedPlan().toString()
+        assert [r.rows_replaced for r in replaced.collect()] == [24]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == sorted(map(str, [r for r in old.collect() if r.game_pk not in (3, 5)] + batch.collect()))
