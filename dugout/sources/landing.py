stat_field_drift: count fields and blocks in one pass over the bodies

Symptom: stat_field_drift spent 4217 CPU seconds per GB on 13,386 landed box scores, nearly all of it parsing JSON.
Evidence: the plan scanned the files twice, once for the fields and once for the number of blocks, and each scan parsed every body in a filter and again in the projection (26,772 rows read; two stages of 63 and 65 task seconds).
Fix: fields and blocks are counted in the same aggregate, rejected bodies drop out when their empty roster is exploded, and loaded fields that were not found are added to the few totals instead of to every block.
Effect: at 1 GB of input CPU 1390 -> 481 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.30 GB, longest task 75 -> 37 s, peak JVM execution memory of a task 67 -> 68 MB; at 6 GB of input CPU 6597 -> 2029 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.82 GB, longest task 130 -> 84 s, peak JVM execution memory of a task 67 -> 68 MB; with hot keys, at 1 GB of input CPU 1359 -> 552 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.30 GB, longest task 62 -> 44 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -306,13 +306,17 @@ def stat_field_drift(boxscore_files: DataFrame) -> DataFrame:
     loaded = {"batting": BATTING_FIELDS, "pitching": PITCHING_FIELDS}
     blocks = _roster(lambda e: F.array(*[
         F.struct(F.lit(kind).alias("block"), e["value"]["stats"][kind].alias("fields")) for kind in loaded]))
-    found = (boxscore_files.select(F.trunc("fetched_at", "month").alias("month"), usable_doc(BOX_DOC).alias("doc"))
-             .where("doc is not null").select("month", F.inline(F.flatten(blocks))).where(_nonempty(F.col("fields"))))
+    # A rejected body has no roster, so no filter on the parsed body is needed; it would parse every body again.
+    found = (boxscore_files.where("fetched_at is not null")
+             .select(F.trunc("fetched_at", "month").alias("month"), usable_doc(BOX_DOC).alias("doc"))
+             .select("month", F.inline(F.flatten(blocks))).where(_nonempty(F.col("fields"))))
+    # Every block has one first entry, so one pass over the bodies counts both the fields and the blocks.
+    counts = (found.select("month", "block", F.posexplode("fields").alias("place", "field", "value")).groupBy("month", "block", "field")
+              .agg(F.count("value").alias("present"), F.count_if(F.col("place") == 0).alias("first")))
+    blocks_of_month = F.sum("first").over(Window.partitionBy("month", "block"))
     expected = F.create_map(*[x for kind, fields in loaded.items() for x in (F.lit(kind), F.array(*map(F.lit, fields)))])
-    every = F.concat(
-        F.transform(F.map_entries("fields"), lambda e: F.struct(e["key"].alias("field"), e["value"].isNotNull().cast("int").alias("present"))),
-        F.transform(expected[F.col("block")], lambda f: F.struct(f.alias("field"), F.lit(0).alias("present"))))
-    counts = found.select("month", "block", F.inline(every)).groupBy("month", "block", "field").agg(F.sum("present").alias("present"))
-    totals = found.groupBy("month", "block").agg(F.count(F.lit(1)).alias("blocks"))
-    return counts.join(totals, ["month", "block"]).select(
-        "month", "block", "field", F.array_contains(expected[F.col("block")], F.col("field")).alias("is_loaded"), "blocks", "present")
+    every = F.concat(F.array(F.struct("field", "present")), F.transform(
+        expected[F.col("block")], lambda f: F.struct(f.alias("field"), F.lit(0).cast("bigint").alias("present"))))
+    return (counts.withColumn("blocks", blocks_of_month).select("month", "block", "blocks", F.inline(every))
+            .groupBy("month", "block", "field", "blocks").agg(F.sum("present").alias("present"))
+            .select("month", "block", "field", F.array_contains(expected[F.col("block")], F.col("field")).alias("is_loaded"), "blocks", "present"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import defaultdict
 
 import pytest
@@ -14,6 +15,8 @@ from dugout.plans.ingest_run import run_ingest
 from dugout.plans.mart_refresh import read_mart, refresh_season_marts
 from dugout.plans.raw_store import commits, read_raw, read_raw_tables, rewrite_tables
 from dugout.plans.repair_run import FailedChecks, fill_player_ids, reload_corrected_games, repair_raw_tables
+from dugout.schemas import BATTING_FIELDS, BOXSCORE_FILES
+from dugout.sources import landing
 from tests import brute_force as ref
 from tests import rows as R
 from tests.compare import canon_rows, spark_rows
@@ -140,6 +143,24 @@ def test_stat_field_drift_counts_every_block(spark, data_dir):
     assert {tuple(r) for r in jobs.stat_field_drift(spark, folder).collect()} == wanted
 
 
+def test_stat_field_drift_parses_each_body_once(spark, data_dir):
+    plan = jobs.stat_field_drift(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("parseJson") == 1
+
+
+def test_stat_field_drift_on_odd_files(spark):
+    # Made-up fetches: repeated, without a time or a body, an error answer, an empty block, a null value, a field that is not loaded.
+    march, april = dt.datetime(2026, 3, 31, 23), dt.datetime(2026, 4, 1)
+    body = json.dumps({"teams": {"home": {"players": {
+        "ID1": {"stats": {"batting": {"hits": 1, "runs": None, "newStat": 2}, "pitching": {}}}, "ID2": {"stats": {"batting": {"hits": 0}}}, "ID3": {}}}}})
+    files = spark.createDataFrame([
+        ("a", 1, march, body), ("a", 1, march, body), ("b", None, None, body), ("c", 2, april, None),
+        ("d", 3, april, '{"message": "not found"}'), ("e", 4, april, body + "x"), ("f", 5, april, "{\"teams\": {}, \"copyright\": \"\"}")], BOXSCORE_FILES)
+    rows = {r.field: (r.month, r.block, r.is_loaded, r.blocks, r.present) for r in landing.stat_field_drift(files).collect()}
+    present = {"hits": 4, "newStat": 2}
+    assert rows == {f: (march.date().replace(day=1), "batting", f != "newStat", 4, present.get(f, 0)) for f in [*BATTING_FIELDS, "newStat"]}
+
+
 def test_ratings_hold_for_all_teams_at_once(spark):
     games = R.games(spark, [
         dict(game_pk=1, home_team_id=1, away_team_id=2, home_score=6, away_score=4),
