op9_pii: rule out most places in a text before trying the forms

Symptom: replacing personal data spent 1615 task CPU seconds on 0.51 GB of documents and 255 on 0.10 GB, nearly all in two stages that search the texts.
Evidence: every one of eight forms was tried at every character, and an unbroken run of letters was read again from each of its letters in search of an at sign, so the work grew with the square of its length.
Fix: an e-mail address is tried only where its local part can begin, and the other forms only at a capital, digit, plus or bracket, with which all of them begin. The mentions found are the same.
Effect: at 0.6 GB of input CPU 684 -> 372 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6273 -> 2525 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 78 -> 31 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 0.6 GB of input CPU 288 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -23,7 +23,8 @@ from dugout.sources.tables import read_table
 KEY = "replace this key in production"
 
 # The forms of personal data that are recognised, tried in this order at each place.
-EMAIL = r"[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+"
+LOCAL_PART = r"[\p{L}\p{M}\p{N}._%+-]"
+EMAIL = LOCAL_PART + r"++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+"
 IBAN = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 SOCIAL = r"\b\d{3}-\d{2}-\d{4}\b"
@@ -32,7 +33,10 @@ PHONE = r"(?<!\w)(?:\+1[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
 # A plus and 8 to 15 digits, however they are grouped.
 INTERNATIONAL = r"(?<!\w)\+\d(?:(?:[ .-]?\(|\)[ .-]?|[ .\u00a0/-])?\d){7,14}(?!\w)"
 NAME = r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
-PATTERN = "|".join([EMAIL, IBAN, ADDRESS, SOCIAL, CARD, PHONE, INTERNATIONAL, NAME])
+OTHERS = "|".join([IBAN, ADDRESS, SOCIAL, CARD, PHONE, INTERNATIONAL, NAME])
+# An address is looked for only where its local part can begin: at the start of a run of its characters, or right after
+# the mention before.  All others begin with a capital, a digit, a plus or a bracket, which rules out most places at once.
+PATTERN = rf"(?:(?<!{LOCAL_PART})|\G){EMAIL}|(?=[A-Z0-9+(])(?:{OTHERS})"
 
 # The calling codes of countries have one to three digits.
 CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dugout.llm import toxicity
+from dugout.llm import pii, toxicity
 from dugout.llm.common import numbered
 from dugout.llm.decontamination import benchmark_matches, drop_contaminated
 from dugout.llm.language_id import identify_language, language_prototypes
@@ -143,6 +143,19 @@ def test_surrogates_keep_type_and_stay_apart(spark):
     assert replace_personal_data(spark.createDataFrame([], SCHEMA), "key").count() == 0
 
 
+def test_forms_are_found_wherever_they_begin(spark, data_dir):
+    # All personal data here is made up for the test; most mentions begin right where another ends.
+    texts = ["469 555 0100ümit@mail.example.org", "Frau Weber.x@mail.example.org", "a@b.example.org@c.example.org", "(a@b@c.example.org)", "xFrau Weber, Frau Weber",
+             "10.0.0.1+4930123456789", "x+4930123456789 +4930123456789", "(469) 555-0100,078-05-1120", "DE89 3704 0044 0532 0130 00é@mail.example.org",
+             "é4000 0000 0000 0002", "王" * 500 + "@mail.example.org", "\U0001d4d0@mail.example.org \U0001d4d0b", "@", "", None]
+    plain = "|".join([pii.EMAIL, pii.IBAN, pii.ADDRESS, pii.SOCIAL, pii.CARD, pii.PHONE, pii.INTERNATIONAL, pii.NAME])
+    docs = documents(spark, texts).select("text").unionAll(spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).select("text"))
+    found = docs.select(pii.found_entities(F.col("text")).alias("found"), F.regexp_extract_all("text", F.lit(plain), F.lit(0)).alias("wanted"),
+                        F.split("text", pii.PATTERN, -1).alias("between"), F.split("text", plain, -1).alias("rest")).collect()
+    assert [len(r.found) for r in found[:4]] == [2, 2, 1, 1]
+    assert all(r.found == r.wanted and r.between == r.rest for r in found)
+
+
 def test_surrogates_never_run_out(spark):
     # Made-up addresses that leave hardly any choice in their own letters.
     texts = [f"a@site{i}.example.org" for i in range(1600)] + [f"Frau {a}{b}" for a in "ABCDEF" for b in "aeiou"]
